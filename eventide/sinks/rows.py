@@ -25,6 +25,20 @@ def _log_partition(rows):
         log.info("%s", row)
 
 
+def _emit_batches(target: str):
+    """A mapInPandas function that prints or logs each Arrow batch, then drops it."""
+    def emit(batches):
+        log = logging.getLogger(LOGGER_NAME)
+        for pdf in batches:
+            for row in pdf.itertuples(index=False, name=None):
+                if target == "console":
+                    print(row)
+                else:
+                    log.info("%s", row)
+            yield pdf.iloc[0:0]
+    return emit
+
+
 def send_rows(df: DataFrame, target: str) -> int:
     """Send every row of a batch DataFrame to ``target``; return the row count.
 
@@ -36,12 +50,9 @@ def send_rows(df: DataFrame, target: str) -> int:
         raise ValueError(f"unknown sink target {target!r}; choose one of {TARGETS}")
     obs = Observation("rows_sent")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if target == "discard":
-        observed.write.format("noop").mode("overwrite").save()
-    elif target == "console":
-        observed.foreachPartition(_print_partition)
-    else:
-        observed.foreachPartition(_log_partition)
+    if target != "discard":
+        observed = observed.mapInPandas(_emit_batches(target), observed.schema)
+    observed.write.format("noop").mode("overwrite").save()
     return int(obs.get["rows"])
 
 

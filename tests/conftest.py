@@ -4,6 +4,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers started by Spark import the package from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,3 +38,11 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables")
     return path
+
+
+@pytest.fixture()
+def scratch(spark):
+    """A new folder below the shared folder for one test."""
+    import uuid
+    root = spark.sparkContext.getCheckpointDir().rstrip("/")
+    return f"{root}/test-{uuid.uuid4().hex[:10]}"
