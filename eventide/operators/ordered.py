@@ -119,8 +119,10 @@ def gap_runs(df: DataFrame, by: list[str], time_col: str, gap: int,
     prev = F.lag(t).over(w)
     marked = with_b.withColumn(
         "_start", F.when(prev.isNotNull() & (t - prev > gap), 1).otherwise(0))
+    # A range frame gives rows with equal times the same run number whatever
+    # order the sort leaves them in.
     local = marked.withColumn(
-        "_inner", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        "_inner", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, 0)))
     summary = marked.groupBy(*by, BUCKET).agg(
         F.min(t).alias("_lo"), F.max(t).alias("_hi"), F.sum("_start").alias("_ns"))
     kw = Window.partitionBy(*by).orderBy(BUCKET)

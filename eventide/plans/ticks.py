@@ -53,7 +53,7 @@ SELECT key, min(ts_ms) AS first_ts_ms, max(ts_ms) + 3 AS session_end_ms, sum(v):
        count(*) AS n
 FROM (
   SELECT key, ts_ms, v, sum(new) OVER (PARTITION BY key ORDER BY ts_ms
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM (SELECT key, ts_ms, v,
                CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY key ORDER BY ts_ms) <= 3 THEN 0 ELSE 1 END
                  AS new

@@ -322,7 +322,7 @@ SELECT key, make_timestamp(min(event_ms) * 1000) AS session_start,
        make_timestamp((max(event_ms) + 3000) * 1000) AS session_end, count(*) AS n
 FROM (
   SELECT key, event_ms, sum(new) OVER (PARTITION BY key ORDER BY event_ms
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM (SELECT key, event_ms,
                CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY key ORDER BY event_ms) <= 3000
                     THEN 0 ELSE 1 END AS new
