@@ -12,6 +12,17 @@ from pyspark.sql import Column, functions as F
 _DIGITS = r"^[0-9]+$"
 
 
+def _field(value: Column, sep: str, index: int) -> Column:
+    """Field ``index`` (0 or 1) of ``value`` split at ``sep``.
+
+    Only the text up to the wanted field is scanned, so long trailing notes
+    are never split into arrays.
+    """
+    if index == 0:
+        return F.substring_index(value, sep, 1)
+    return F.substring_index(F.substring_index(value, sep, 2), sep, -1)
+
+
 def purchase_fields(value: Column) -> tuple[Column, Column, Column]:
     """(user_id, product_id, ok) of a purchase line.
 
@@ -19,10 +30,9 @@ def purchase_fields(value: Column) -> tuple[Column, Column, Column]:
     fields, field 0 is non-empty and field 1 is non-empty ASCII digits;
     further fields are ignored.
     """
-    parts = F.split(value, ",", -1)
-    user = F.get(parts, 0)
-    product = F.get(parts, 1)
-    ok = (F.size(parts) >= 2) & (F.length(user) > 0) & product.rlike(_DIGITS)
+    user = _field(value, ",", 0)
+    product = _field(value, ",", 1)
+    ok = (F.instr(value, ",") > 0) & (F.length(user) > 0) & product.rlike(_DIGITS)
     return user, product, F.coalesce(ok, F.lit(False))
 
 
@@ -32,9 +42,8 @@ def timed_fields(value: Column) -> tuple[Column, Column, Column]:
     The line is split at every single space. Token 0 must be an unsigned
     base-10 integer that fits in 64 bits and token 1 must be non-empty.
     """
-    parts = F.split(value, " ", -1)
-    t0 = F.get(parts, 0)
-    key = F.get(parts, 1)
+    t0 = _field(value, " ", 0)
+    key = F.when(F.instr(value, " ") > 0, _field(value, " ", 1))
     event_ms = F.when(t0.rlike(_DIGITS), t0.try_cast("bigint"))
     ok = event_ms.isNotNull() & (F.length(key) > 0)
     return event_ms, key, F.coalesce(ok, F.lit(False))

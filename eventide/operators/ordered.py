@@ -57,15 +57,20 @@ def _join_small(big: DataFrame, small: DataFrame, keys: list[str], broadcast: bo
 
 def ordinal(df: DataFrame, order_by: list, bucket_on, by: list[str] | None = None,
             name: str = "ordinal", total: str | None = None,
-            buckets: int | None = None) -> DataFrame:
+            buckets: int | None = None, materialize: bool = False) -> DataFrame:
     """Add the 1-based position of each row within ``by`` in ``order_by`` order.
 
     ``bucket_on`` is a numeric column that never decreases along
     ``order_by`` (for example its first column). ``order_by`` should be
     unique within ``by`` for a deterministic result. ``total``, if given,
-    names a column with the group's row count.
+    names a column with the group's row count. ``materialize`` writes a
+    derived input once to the checkpoint folder, since the ranking reads it
+    three times (its range, the ranks, the counts); leave it off for inputs
+    that are plain table scans.
     """
     by = list(by or [])
+    if materialize:
+        df = df.checkpoint(eager=True)
     order = [_as_col(c) for c in order_by]
     b = bucket_column(df, bucket_on, buckets)
     with_b = df.withColumn(BUCKET, b)

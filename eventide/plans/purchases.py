@@ -54,21 +54,22 @@ def bad_purchases(lines: DataFrame) -> DataFrame:
     return parse_purchases(lines).where(~F.col("ok")).select("seq", "arrived_at", "value")
 
 
-def _dimension_side(dim: DataFrame) -> DataFrame:
-    side = dim.select(F.col("product_id").alias("_pid"),
-                      *[F.col(a).cast("string").alias(a) for a in PRODUCT_ATTRS])
+def _dimension_side(dim: DataFrame, as_text: bool) -> DataFrame:
+    attrs = [F.col(a).cast("string").alias(a) if as_text else F.col(a) for a in PRODUCT_ATTRS]
+    side = dim.select(F.col("product_id").alias("_pid"), *attrs)
     side, _ = bounded_broadcast(side)
     return side
 
 
-def enrich(purchases: DataFrame, dim: DataFrame) -> DataFrame:
+def enrich(purchases: DataFrame, dim: DataFrame, as_text: bool = True) -> DataFrame:
     """Join parsed purchases to the dimension; unknown products are left out.
 
     The product field is matched as canonical decimal text of the id, turned
     into an int on the fact side so the join hashes integers. The dimension
-    is broadcast only after its row count is checked.
+    is broadcast only after its row count is checked. With ``as_text`` the
+    attributes come back as text, otherwise in their stored type.
     """
-    side = _dimension_side(dim)
+    side = _dimension_side(dim, as_text)
     facts = purchases.withColumn("_pid", decimal_int(F.col("product_id")))
     return facts.join(side, "_pid", "inner").select(
         "seq", "arrived_at", "user_id", "product_id", *PRODUCT_ATTRS)
@@ -82,30 +83,42 @@ def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def window_features(enriched: DataFrame, keys: list[str] | None = None,
-                    window: str = PREFERENCE_WINDOW) -> DataFrame:
+                    window: str = PREFERENCE_WINDOW,
+                    attrs: list[str] | None = None) -> DataFrame:
     """Per user and arrival window: purchase count and feature string.
 
     Each purchase becomes one count marker plus one entry per non-null
-    attribute; a partial aggregation per (user, window, attr, value) runs
-    before the shuffle, so a user with many purchases costs one row per
-    distinct value, and the per-window list handed to the encoder is bounded
-    by the attribute domains.
+    attribute, keyed by the attribute's position and its value in the stored
+    type (cheap to hash). A partial aggregation per (user, window, attribute,
+    value) runs before the shuffle, so a busy user costs one row per distinct
+    value, and the per-window list handed to the encoder is bounded by the
+    attribute domains. Values become text only for the feature string.
     """
     keys = keys or ["user_id"]
+    attrs = attrs or PRODUCT_ATTRS
+    value_type = enriched.schema[attrs[0]].dataType
     win = F.window("arrived_at", window)
-    marker = F.struct(F.lit(None).cast("string").alias("attr"),
-                      F.lit(None).cast("string").alias("value"))
-    entries = F.array(marker, *[F.struct(F.lit(a).alias("attr"), F.col(a).alias("value"))
-                                for a in PRODUCT_ATTRS])
-    long = (enriched.select(*keys, win.start.alias("window_start"),
-                            win.end.alias("window_end"), F.inline(entries))
-            .where(F.col("attr").isNull() | F.col("value").isNotNull()))
-    counted = long.groupBy(*keys, "window_start", "window_end", "attr", "value").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    entry = F.when(F.col("attr").isNotNull(), F.struct("attr", "value", "cnt"))
-    return counted.groupBy(*keys, "window_start", "window_end").agg(
-        F.sum(F.when(F.col("attr").isNull(), F.col("cnt"))).cast("long").alias("n_purchases"),
-        encode_histogram(F.collect_list(entry)).alias("features"))
+    marker = F.struct(F.lit(0).alias("a"), F.lit(None).cast(value_type).alias("v"))
+    entries = F.array(marker, *[F.struct(F.lit(i + 1).alias("a"), F.col(c).cast(value_type).alias("v"))
+                                for i, c in enumerate(attrs)])
+    long = (enriched.select(*keys, win.start.alias("window_start"), F.inline(entries))
+            .where((F.col("a") == 0) | F.col("v").isNotNull()))
+    counted = long.groupBy(*keys, "window_start", "a", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    names = F.array(*[F.lit(c) for c in attrs])
+    entry = F.when(F.col("a") > 0, F.struct(F.element_at(names, F.col("a")).alias("attr"),
+                                            F.col("v").cast("string").alias("value"), "cnt"))
+    size = F.make_dt_interval(secs=F.lit(_seconds(window)))
+    return counted.groupBy(*keys, "window_start").agg(
+        F.sum(F.when(F.col("a") == 0, F.col("cnt"))).cast("long").alias("n_purchases"),
+        encode_histogram(F.collect_list(entry)).alias("features")).select(
+        *keys, "window_start", (F.col("window_start") + size).alias("window_end"),
+        "n_purchases", "features")
+
+
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+    return int(amount) * scale[unit]
 
 
 def latest_per_user(features: DataFrame) -> DataFrame:
@@ -125,8 +138,8 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_dimension(read_table(spark, data_dir, "product_rows"))
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(good_purchases(_lines(spark, data_dir)), _dimension(spark, data_dir))
+def _enriched(spark: SparkSession, data_dir: str, as_text: bool = True) -> DataFrame:
+    return enrich(good_purchases(_lines(spark, data_dir)), _dimension(spark, data_dir), as_text)
 
 
 def parse_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,19 +178,19 @@ def arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_preference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and 2-second window: purchase count and feature string."""
-    return window_features(_enriched(spark, data_dir)).select(
+    return window_features(_enriched(spark, data_dir, as_text=False)).select(
         "user_id", "window_start", "window_end", "n_purchases", "features")
 
 
 def anonymous_window_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user window feature strings without the user, as a bag."""
-    return window_features(_enriched(spark, data_dir)).select(
+    return window_features(_enriched(spark, data_dir, as_text=False)).select(
         "window_start", "window_end", "features")
 
 
 def user_preference_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final store contents: each user's features from their latest window."""
-    return latest_per_user(window_features(_enriched(spark, data_dir)))
+    return latest_per_user(window_features(_enriched(spark, data_dir, as_text=False)))
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -107,8 +107,10 @@ def complete_rows(union: DataFrame) -> DataFrame:
     """Regroup tagged counts per key and end; keep rows holding every tag."""
     aggs = [F.max(F.when(F.col("tag") == tag, F.col("n"))).cast("long").alias(f"n_{tag}s")
             for tag in HORIZONS]
+    # A tag occurs at most once per key and window end, so counting rows
+    # counts tags.
     grouped = union.groupBy("key", "window_end").agg(
-        F.count_distinct("tag").alias("_tags"), *aggs)
+        F.count(F.lit(1)).alias("_tags"), *aggs)
     return grouped.where(F.col("_tags") == len(HORIZONS)).drop("_tags")
 
 
@@ -119,7 +121,8 @@ def tag_bundles(union: DataFrame, size: int = TRIPLE) -> DataFrame:
     of fewer records is dropped. One row per group and tag.
     """
     ranked = ordinal(union, ["window_end", "tag", "key"],
-                     F.unix_seconds(F.col("window_end")), name="_pos", total="_total")
+                     F.unix_seconds(F.col("window_end")), name="_pos", total="_total",
+                     materialize=True)
     full = ranked.where(F.col("_pos") <= F.floor(F.col("_total") / size) * size)
     grouped = full.groupBy(F.floor((F.col("_pos") - 1) / size).alias("group_no"), "tag")
     return grouped.agg(F.max_by(F.struct("key", "n"), "_pos").alias("_w")).select(
