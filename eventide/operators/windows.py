@@ -56,6 +56,20 @@ def horizon_counts(df: DataFrame, keys: list[str], time_col: str,
     return grouped.select(*keys, F.col("window.end").alias("window_end"), *horizons.keys())
 
 
+def stream_tumbling(df: DataFrame, keys: list[str], time_col: str, size: str, delay: str,
+                    aggs: list[Column]) -> DataFrame:
+    """Tumbling windows under Spark's watermark, for append output on streams.
+
+    The watermark is the largest event time seen in earlier micro-batches
+    minus ``delay``; a window is emitted once, when the watermark passes its
+    end, and rows for windows already closed are dropped (Spark reports them
+    as ``numRowsDroppedByWatermark``). Use the per-line rule in
+    ``eventide.plans.timed`` where the result must not depend on batching.
+    """
+    grouped = df.withWatermark(time_col, delay).groupBy(*keys, F.window(time_col, size)).agg(*aggs)
+    return _flat(grouped, keys)
+
+
 def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int,
              aggs: list[Column]) -> DataFrame:
     """Aggregate per key and gap session over an epoch-millisecond column.

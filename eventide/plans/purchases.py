@@ -61,18 +61,32 @@ def _dimension_side(dim: DataFrame, as_text: bool) -> DataFrame:
     return side
 
 
-def enrich(purchases: DataFrame, dim: DataFrame, as_text: bool = True) -> DataFrame:
-    """Join parsed purchases to the dimension; unknown products are left out.
+MISSING_POLICIES = ("drop", "keep", "error")
+
+
+def enrich(purchases: DataFrame, dim: DataFrame, as_text: bool = True,
+           on_missing: str = "drop") -> DataFrame:
+    """Join parsed purchases to the dimension.
 
     The product field is matched as canonical decimal text of the id, turned
     into an int on the fact side so the join hashes integers. The dimension
     is broadcast only after its row count is checked. With ``as_text`` the
     attributes come back as text, otherwise in their stored type.
+
+    ``on_missing`` decides what happens to a purchase of an unknown product:
+    ``"drop"`` leaves it out (see :func:`unknown_products` for the
+    quarantine), ``"keep"`` keeps it with null attributes, and ``"error"``
+    stops the job.
     """
-    side = _dimension_side(dim, as_text)
+    if on_missing not in MISSING_POLICIES:
+        raise ValueError(f"on_missing must be one of {MISSING_POLICIES}")
+    side = _dimension_side(dim, as_text).withColumn("_known", F.lit(True))
     facts = purchases.withColumn("_pid", decimal_int(F.col("product_id")))
-    return facts.join(side, "_pid", "inner").select(
-        "seq", "arrived_at", "user_id", "product_id", *PRODUCT_ATTRS)
+    joined = facts.join(side, "_pid", "inner" if on_missing == "drop" else "left")
+    if on_missing == "error":
+        joined = joined.where(F.when(F.col("_known").isNull(), F.raise_error(
+            F.concat(F.lit("unknown product "), F.col("product_id")))).otherwise(F.lit(True)))
+    return joined.select("seq", "arrived_at", "user_id", "product_id", *PRODUCT_ATTRS)
 
 
 def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:

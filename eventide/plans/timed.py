@@ -95,6 +95,14 @@ def horizon_table(good: DataFrame) -> DataFrame:
     return W.horizon_counts(good, ["key"], "arrived_at", HORIZON_COLUMNS)
 
 
+def union_streams(*tagged: DataFrame) -> DataFrame:
+    """Bag union of streams or tables with the same columns; repeats are kept."""
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def tagged_union(horizons: DataFrame) -> DataFrame:
     """The horizon streams as one bag of ``(key, window_end, tag, n)`` with n > 0."""
     tagged = F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(f"n_{tag}s").alias("n"))

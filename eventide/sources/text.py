@@ -27,6 +27,15 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.text(path)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP socket (column ``value``); not replayable, for trials only.
+
+    Production jobs read a replayable source instead (a landing folder with
+    :func:`stream_lines`, or a topic), so a restart can resume.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, mode: str = "FAILFAST") -> DataFrame:
     """Headerless comma-separated files with a fixed schema, nothing inferred.
 

@@ -54,6 +54,18 @@ def word_rows_stream(tally: DataFrame, store: KeyedStore, checkpoint: str) -> St
     return keyed_counts(counts, store, checkpoint)
 
 
+def running_counts_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,
+                          key: str = "value") -> StreamingQuery:
+    """Running count per whole line: each batch upserts the changed totals.
+
+    Spark's update mode emits a key's new total once per micro-batch, not
+    once per line; the totals after each batch equal the per-line running
+    counts at that point.
+    """
+    counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    return keyed_counts(counts, store, checkpoint)
+
+
 def topic_word_counts_stream(records: DataFrame, store: KeyedStore, checkpoint: str) -> StreamingQuery:
     """Running word counts over topic records; redelivered records count once.
 

@@ -230,3 +230,17 @@ def test_row_sinks(spark):
     assert send_rows(df, "log") == 17
     with pytest.raises(ValueError):
         send_rows(df, "nowhere")
+
+
+def test_missing_product_policies(spark):
+    products = spark.createDataFrame([(1, "a", 5, 2)],
+                                      "product_id int, product_name string, aisle_id int, department_id int")
+    good = purchases.good_purchases(_purchases(spark, ["u,1", "u,2"]))
+    dim = purchases.product_dimension(products)
+    assert purchases.enrich(good, dim).count() == 1
+    kept = sorted((r.seq, r.aisle_id) for r in purchases.enrich(good, dim, on_missing="keep").collect())
+    assert kept == [(0, "5"), (1, None)]
+    with pytest.raises(Exception):
+        purchases.enrich(good, dim, on_missing="error").collect()
+    with pytest.raises(ValueError):
+        purchases.enrich(good, dim, on_missing="ignore")

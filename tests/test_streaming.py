@@ -119,3 +119,43 @@ def test_topic_decode_brute_force(spark, odd_dir):
             for r in pdf.itertuples(index=False)}
     for r in got.itertuples(index=False):
         assert want[(r.partition, r.offset)] == (r.line, r.key_text)
+
+
+def test_native_watermark_stream(spark, scratch):
+    import datetime as dt
+    from eventide.operators.windows import stream_tumbling
+    schema = "line_no long, arrived_at timestamp, value string"
+    now = dt.datetime(2026, 3, 2)
+    batches = [["1000 k", "2000 k", "9000 k"], ["4000 k"], ["1500 k"], ["30000 k"]]
+    n = 0
+    for i, lines in enumerate(batches):
+        rows = [(n + j, now, v) for j, v in enumerate(lines)]
+        n += len(lines)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
+    stream = stream_folder(spark, f"{scratch}/in/b*", spark.createDataFrame([], schema).schema,
+                           max_files_per_trigger=1)
+    counts = stream_tumbling(timed.good_timed(stream), ["key"], "event_time", "3 seconds", "5 seconds",
+                             [F.count(F.lit(1)).alias("n")])
+    q = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    totals = run_available(q)
+    got = sorted((r.window_start.second, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
+    # After the first batch the watermark is 4 s. Spark filters late rows with
+    # the watermark of one batch earlier, so the 1.5 s line, arriving two
+    # batches later, finds [0,3) closed and is dropped. The 30 s line lifts the
+    # watermark to 25 s, closing the other windows; [30,33) stays open.
+    assert got == [(0, 2), (3, 1), (9, 1)]
+    assert totals["rows_dropped_by_watermark"] == 1
+
+
+def test_running_totals_stream(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "timed_lines", ["line_no", "arrived_at", "value"])
+    store = KeyedStore(f"{scratch}/store", ["value"])
+
+    def start():
+        stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema, max_files_per_trigger=1)
+        return [jobs.running_counts_stream(stream, store, f"{scratch}/ckpt")]
+
+    _restart_twice(spark, lines, "line_no", scratch, start)
+    assert spark_rows(store.read(spark).select("value", "total")) == spark_rows(
+        timed.line_totals(spark, small_dir))
