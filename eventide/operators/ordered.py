@@ -97,15 +97,15 @@ def max_before(df: DataFrame, order_by: list, bucket_on, value, name: str,
     order = [_as_col(c) for c in order_by]
     val = _as_col(value)
     b = bucket_column(df, bucket_on, buckets)
-    with_b = df.withColumn(BUCKET, b).withColumn("_v", val)
+    with_b = df.withColumn(BUCKET, b).withColumn("__mb_v", val)
     inside = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_b.withColumn("_inner", F.max("_v").over(inside))
-    maxima = with_b.groupBy(BUCKET).agg(F.max("_v").alias("_bmax"))
+    local = with_b.withColumn("__mb_inner", F.max("__mb_v").over(inside))
+    maxima = with_b.groupBy(BUCKET).agg(F.max("__mb_v").alias("__mb_bmax"))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = maxima.select(BUCKET, F.max("_bmax").over(earlier).alias("_prior"))
+    prior = maxima.select(BUCKET, F.max("__mb_bmax").over(earlier).alias("__mb_prior"))
     out = _join_small(local, prior, [], broadcast=True)
-    best = F.greatest(F.col("_inner"), F.col("_prior"))
-    return out.withColumn(name, best).drop("_inner", "_prior", "_v", BUCKET)
+    best = F.greatest(F.col("__mb_inner"), F.col("__mb_prior"))
+    return out.withColumn(name, best).drop("__mb_inner", "__mb_prior", "__mb_v", BUCKET)
 
 
 def gap_runs(df: DataFrame, by: list[str], time_col: str, gap: int,

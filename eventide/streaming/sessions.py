@@ -19,10 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
-
 from eventide.operators.ordered import max_before
 from eventide.plans import timed
+from eventide.streaming.versioned import latest_version, write_version
 
 _STATE_SCHEMA = "kind string, key string, first_ms long, last_ms long, n long, max_ms long"
 _OUT_COLUMNS = ["key", "session_start", "session_end", "n"]
@@ -39,18 +38,9 @@ class EventTimeSessions:
 
     # ------------------------------------------------------------ state
     def _latest_state(self, spark: SparkSession, before: int | None) -> tuple[int | None, DataFrame]:
-        empty = spark.createDataFrame([], _STATE_SCHEMA)
-        try:
-            stored = spark.read.schema(_STATE_SCHEMA + ", version long").parquet(self.state)
-        except AnalysisException:
-            return None, empty
-        versions = stored.select("version").distinct()
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        latest = versions.agg(F.max("version")).first()[0]
-        if latest is None:
-            return None, empty
-        rows = stored.where(F.col("version") == latest).drop("version")
+        rows = latest_version(spark, self.state, _STATE_SCHEMA, before)
+        if rows is None:
+            return None, spark.createDataFrame([], _STATE_SCHEMA)
         carried = rows.where(F.col("kind") == "max").agg(F.max("max_ms")).first()[0]
         return carried, rows.where(F.col("kind") == "open")
 
@@ -100,7 +90,7 @@ class EventTimeSessions:
         state = still_open.select(F.lit("open").alias("kind"), "key", "first_ms", "last_ms", "n",
                                   F.lit(None).cast("long").alias("max_ms"))
         marker = spark.createDataFrame([("max", None, None, None, None, new_max)], _STATE_SCHEMA)
-        self._write(state.unionByName(marker), f"{self.state}/version={batch_id}")
+        write_version(state.unionByName(marker), self.state, batch_id)
         sessions.unpersist()
         good.unpersist()
 

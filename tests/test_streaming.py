@@ -159,3 +159,18 @@ def test_running_totals_stream(spark, small_dir, scratch):
     _restart_twice(spark, lines, "line_no", scratch, start)
     assert spark_rows(store.read(spark).select("value", "total")) == spark_rows(
         timed.line_totals(spark, small_dir))
+
+
+def test_watermarked_tumbling_restart(spark, small_dir, scratch):
+    from eventide.streaming.tumbling import WatermarkedTumbling
+    lines = read_table(spark, small_dir, "timed_lines", ["line_no", "arrived_at", "value"])
+    job = WatermarkedTumbling(f"{scratch}/job", f"{scratch}/ckpt")
+
+    def start():
+        stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema, max_files_per_trigger=1)
+        return [job.start(stream)]
+
+    _restart_twice(spark, lines, "line_no", scratch, start, chunks=8)
+    job.flush(spark)
+    assert spark_rows(job.windows(spark)) == spark_rows(timed.timed_tumbling_watermark(spark, small_dir))
+    assert spark_rows(job.late_lines(spark)) == spark_rows(timed.timed_late_lines(spark, small_dir))
