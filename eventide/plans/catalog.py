@@ -87,9 +87,8 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products table after the catalog load, one row per product id."""
-    loaded = catalog_load(spark, data_dir).select(*PRODUCT_COLUMNS)
-    table = _products(spark, data_dir).unionByName(loaded)
+    """Load the catalog into a fresh products table, then snapshot it per product id."""
+    table = catalog_append_db(spark, data_dir)
     return one_row_per_key(table, "product_id", ["aisle_id", "department_id", "product_name"]).select(
         *PRODUCT_COLUMNS)
 

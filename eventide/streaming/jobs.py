@@ -130,7 +130,8 @@ def _advance_user(key, batches, state):
 
 
 def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
-                      checkpoint: str, side_target: str | None = "log") -> list[StreamingQuery]:
+                      checkpoint: str, side_target: str | None = "log",
+                      quarantine: str | None = None) -> list[StreamingQuery]:
     """The user preference job on a stream of purchase lines.
 
     Lines are parsed, enriched from a dimension snapshot (broadcast after a
@@ -138,7 +139,8 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     keyed state per user holding that user's latest window. Each batch
     upserts the changed users' feature strings into ``store``. With
     ``side_target`` a second query sends the enriched rows to a console or
-    log sink. Restarting from ``checkpoint`` resumes after the last committed
+    log sink; with ``quarantine`` (a folder) unparsable lines and lines naming
+    an unknown product are appended below it. Restarting from ``checkpoint`` resumes after the last committed
     batch; replaying a batch rewrites the same store values.
     """
     enriched = purchases.enrich(purchases.good_purchases(lines), dimension)
@@ -153,6 +155,11 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
 
     queries = [state.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/store")
                .foreachBatch(publish).trigger(availableNow=True).start()]
+    if quarantine:
+        bad = purchases.bad_purchases(lines)
+        unknown = purchases.unknown_products(purchases.good_purchases(lines), dimension)
+        queries.append(to_folder(bad, f"{quarantine}/bad_lines", f"{checkpoint}/bad"))
+        queries.append(to_folder(unknown, f"{quarantine}/unknown_products", f"{checkpoint}/unknown"))
     if side_target:
         from eventide.sinks.rows import stream_rows
         queries.append(stream_rows(enriched, side_target, f"{checkpoint}/side",

@@ -244,3 +244,17 @@ def test_missing_product_policies(spark):
         purchases.enrich(good, dim, on_missing="error").collect()
     with pytest.raises(ValueError):
         purchases.enrich(good, dim, on_missing="ignore")
+
+
+def test_publish_profiles(spark, scratch):
+    from eventide.plans.profiles import profile_entries, publish_profiles
+    from eventide.streaming.store import KeyedStore
+    merged = spark.createDataFrame([("u", "aisle_id", "3", 2), ("u", "department_id", "9", 1),
+                                    ("v", "aisle_id", "4", 5)], "user_id string, attr string, value string, cnt long")
+    store = KeyedStore(f"{scratch}/store", ["user_id"])
+    publish_profiles(merged, "2026-03-03", f"{scratch}/profiles", store, batch_id=1)
+    publish_profiles(merged, "2026-03-03", f"{scratch}/again", store, batch_id=1)
+    got = {r.user_id: r.features for r in store.read(spark).collect()}
+    assert got == {"u": f"aisle_id|3_2{SOH}department_id|9_1", "v": "aisle_id|4_5"}
+    back = profile_entries(spark.read.parquet(f"{scratch}/profiles"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in merged.collect())

@@ -174,3 +174,52 @@ def test_watermarked_tumbling_restart(spark, small_dir, scratch):
     job.flush(spark)
     assert spark_rows(job.windows(spark)) == spark_rows(timed.timed_tumbling_watermark(spark, small_dir))
     assert spark_rows(job.late_lines(spark)) == spark_rows(timed.timed_late_lines(spark, small_dir))
+
+
+def test_global_groups_restart(spark, small_dir, scratch):
+    from eventide.streaming.groups import GlobalGroups
+    lines = read_table(spark, small_dir, "timed_lines", ["line_no", "arrived_at", "value"])
+    job = GlobalGroups(f"{scratch}/job", f"{scratch}/ckpt")
+
+    def start():
+        stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema, max_files_per_trigger=1)
+        return [job.start(stream)]
+
+    _restart_twice(spark, lines, "line_no", scratch, start, chunks=7)
+    assert spark_rows(job.groups(spark)) == spark_rows(timed.timed_global_triples(spark, small_dir))
+
+
+def test_preference_quarantine(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "purchase_lines", ["seq", "arrived_at", "value"])
+    dim = purchases.product_dimension(read_table(spark, small_dir, "product_rows")).persist()
+    store = KeyedStore(f"{scratch}/store", ["user_id"])
+    lines.write.parquet(f"{scratch}/landing/chunk-000")
+    stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema)
+    for q in jobs.preference_stream(stream, dim, store, f"{scratch}/ckpt", side_target=None,
+                                    quarantine=f"{scratch}/q"):
+        run_available(q)
+    bad = spark.read.parquet(f"{scratch}/q/bad_lines")
+    unknown = spark.read.parquet(f"{scratch}/q/unknown_products")
+    assert spark_rows(bad) == spark_rows(purchases.bad_purchase_lines(spark, small_dir))
+    assert spark_rows(unknown) == spark_rows(purchases.unknown_product_lines(spark, small_dir))
+
+
+def test_word_join_folder_restart(spark, small_dir, scratch):
+    from eventide.plans import words
+    tally = read_table(spark, small_dir, "word_tally")
+    codes = read_table(spark, small_dir, "word_codes")
+    tally.limit(1000).write.parquet(f"{scratch}/t/a")
+    codes.write.parquet(f"{scratch}/c/a")
+
+    def run():
+        t = stream_folder(spark, f"{scratch}/t/*", tally.schema)
+        c = stream_folder(spark, f"{scratch}/c/*", codes.schema)
+        run_available(jobs.word_join_stream(t, c, f"{scratch}/out", f"{scratch}/ckpt", changelog=False))
+
+    run()
+    # A restart with new rows on one side: earlier matches are not written again.
+    codes.write.parquet(f"{scratch}/c/b")
+    run()
+    got = spark.read.parquet(f"{scratch}/out")
+    want = words.word_join(spark.read.parquet(f"{scratch}/t/*"), spark.read.parquet(f"{scratch}/c/*"))
+    assert spark_rows(got) == spark_rows(want)
