@@ -8,6 +8,10 @@ third of the data would run in one task. Here the order is cut into ranges
 processed on its own, and a small table with one row per (key, bucket)
 carries what earlier buckets contribute: their row counts or maxima. The big
 side is shuffled once; only the small table is ranked as a whole.
+
+The per-bucket tables have one row per bucket (or per key and bucket), so
+their size is set by the bucket count, not by the data; the keyless ones
+are broadcast.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ def bucket_column(df: DataFrame, bucket_on, buckets: int | None = None,
     """Bucket number of each row: equal-width ranges of ``bucket_on``.
 
     The range of ``bucket_on`` is read once (two numbers come back to the
-    driver) and cut into ``buckets`` pieces, by default four per core of the
-    cluster, each at least ``min_width`` wide.
+    driver) and cut into ``buckets`` pieces, each at least ``min_width``
+    wide. By default there are as many buckets as shuffle partitions, and at
+    least four per core, so bucket size follows the partition size the
+    session is tuned for.
     """
     col = _as_col(bucket_on)
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
@@ -37,7 +43,9 @@ def bucket_column(df: DataFrame, bucket_on, buckets: int | None = None,
     if lo is None:
         return F.lit(0).cast("long")
     if buckets is None:
-        buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+        spark = df.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(partitions, 4 * spark.sparkContext.defaultParallelism)
     width = max(int(min_width), int(math.ceil((hi - lo + 1) / max(1, buckets))), 1)
     return F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``). Jobs that cut lineage, keep streaming
     state or write intermediate tables put their files below it, so every
-    executor can reach them and they survive the loss of an executor.
+    executor can reach them and they survive the loss of an executor. On a
+    cluster it must be set. In local mode, where driver and executors share
+    one machine, an unset folder is replaced by a new temporary one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
