@@ -14,17 +14,6 @@ TARGETS = ("console", "log", "discard")
 LOGGER_NAME = "eventide.rows"
 
 
-def _print_partition(rows):
-    for row in rows:
-        print(row)
-
-
-def _log_partition(rows):
-    log = logging.getLogger(LOGGER_NAME)
-    for row in rows:
-        log.info("%s", row)
-
-
 def _emit_batches(target: str):
     """A mapInPandas function that prints or logs each Arrow batch, then drops it."""
     def emit(batches):
@@ -67,4 +56,9 @@ def stream_rows(df: DataFrame, target: str, checkpoint: str, trigger: dict | Non
         return writer.format("noop").start()
     if target == "console":
         return writer.format("console").option("truncate", "false").start()
-    return writer.foreachBatch(lambda batch, _id: batch.foreachPartition(_log_partition)).start()
+
+    def log_batch(batch: DataFrame, _batch_id: int) -> None:
+        (batch.mapInPandas(_emit_batches("log"), batch.schema)
+         .write.format("noop").mode("overwrite").save())
+
+    return writer.foreachBatch(log_batch).start()

@@ -7,6 +7,9 @@ again with the same checkpoint to resume where it stopped.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,31 +99,38 @@ def _advance_user(key, batches, state):
     A batch whose latest window is newer replaces the state, one with the
     same window adds to it, and rows of older windows cannot change what the
     store shows. The state is one window, at most one entry per distinct
-    attribute value.
+    attribute value. Plain arrays and counters keep the per-user cost low.
     """
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    starts, columns = [], {a: [] for a in purchases.PRODUCT_ATTRS}
+    for b in batches:
+        if len(b):
+            starts.append(b["window_start"].to_numpy())
+            for a in columns:
+                columns[a].append(b[a].to_numpy())
+    if not starts:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    newest = rows["window_start"].max()
+    ws = np.concatenate(starts)
+    newest = pd.Timestamp(ws.max())
     if state.exists:
         start, n, attrs, vals, cnts = state.get
         start = pd.Timestamp(start)
-        if start.tzinfo is None and newest.tzinfo is not None:
-            start = start.tz_localize(newest.tzinfo)
+        if start.tzinfo is not None:
+            start = start.tz_convert(None)
+        if newest.tzinfo is not None:
+            newest = newest.tz_convert(None)
     else:
         start, n, attrs, vals, cnts = None, 0, [], [], []
     if start is not None and newest < start:
         return
     if start is None or newest > start:
-        start, n, hist = newest, 0, {}
+        start, n, hist = newest, 0, Counter()
     else:
-        hist = {(a, v): c for a, v, c in zip(attrs, vals, cnts)}
-    current = rows[rows["window_start"] == newest]
-    n += len(current)
-    for attr in purchases.PRODUCT_ATTRS:
-        for value, cnt in current[attr].dropna().value_counts().items():
-            hist[(attr, value)] = hist.get((attr, value), 0) + int(cnt)
+        hist = Counter(dict(zip(zip(attrs, vals), cnts)))
+    mask = ws == ws.max()
+    n += int(mask.sum())
+    for a, parts in columns.items():
+        values = np.concatenate(parts)[mask]
+        hist.update((a, v) for v in values if v is not None and v == v)
     keys = sorted(hist)
     state.update((start.to_pydatetime(), int(n), [k[0] for k in keys], [k[1] for k in keys],
                   [int(hist[k]) for k in keys]))
