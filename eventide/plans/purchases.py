@@ -90,8 +90,12 @@ def enrich(purchases: DataFrame, dim: DataFrame, as_text: bool = True,
 
 
 def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:
-    """Parsed purchases whose product id is not in the dimension."""
-    ids = dim.select(F.col("product_id").alias("_pid"))
+    """Parsed purchases whose product id is not in the dimension.
+
+    The id list is broadcast after a size check, so a product that a third
+    of all lines name causes no skewed shuffle partition.
+    """
+    ids, _ = bounded_broadcast(dim.select(F.col("product_id").alias("_pid")))
     facts = purchases.withColumn("_pid", decimal_int(F.col("product_id")))
     return facts.join(ids, "_pid", "left_anti").select("seq", "user_id", "product_id")
 

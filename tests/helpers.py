@@ -1,4 +1,4 @@
-"""Shared test utilities: DuckDB reference runs and order-insensitive comparison."""
+"""Shared test utilities: running SQL on DuckDB and order-insensitive comparison."""
 
 from __future__ import annotations
 
@@ -66,9 +66,9 @@ def pandas_rows(pdf: pd.DataFrame) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-def assert_same(spark_df, oracle: pd.DataFrame):
-    assert list(spark_df.columns) == list(oracle.columns), (spark_df.columns, list(oracle.columns))
-    got, want = spark_rows(spark_df), pandas_rows(oracle)
+def assert_same(spark_df, expected: pd.DataFrame):
+    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
+    got, want = spark_rows(spark_df), pandas_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)

@@ -24,7 +24,7 @@ def _purchases(spark, rows):
     return spark.createDataFrame(data, "seq long, arrived_at timestamp, value string")
 
 
-# Stand-in products reproducing four users' recorded preference counts.
+# Made-up products whose aisles and departments give four users known counts.
 STAND_IN = {
     "99623": "11266/117/19 196/77/7 19660/115/7",
     "189408": "21616/123/4 24799/120/16 28465/120/16 508/50/19 10246/83/4 21903/123/4 432/91/16 24852/24/4",
