@@ -117,37 +117,40 @@ def max_before(df: DataFrame, order_by: list, bucket_on, value, name: str,
 
 
 def gap_runs(df: DataFrame, by: list[str], time_col: str, gap: int,
-             name: str = "run_no", buckets: int | None = None) -> DataFrame:
+             name: str = "run_no", buckets: int | None = None,
+             end_col: str | None = None) -> DataFrame:
     """Number the runs of each key: a run ends where the time gap exceeds ``gap``.
 
     Rows of a key are sorted by ``time_col`` (an integral time); a row starts
-    a new run when the previous row of its key is more than ``gap`` earlier,
-    so rows exactly ``gap`` apart share a run. Runs are numbered from 1 per
-    key. Buckets are time ranges; a run may span several of them.
+    a new run when it begins more than ``gap`` after the furthest point
+    reached by the key's earlier rows, so rows exactly ``gap`` apart share a
+    run. A row covers ``[time_col, end_col]`` when ``end_col`` is given (for
+    merging spans such as open sessions), else just its time. Runs are
+    numbered from 1 per key. Buckets are ranges of ``time_col``; a run may
+    span several of them.
     """
     t = F.col(time_col)
+    end = F.col(end_col) if end_col else t
     b = bucket_column(df, t, buckets, min_width=gap + 1)
-    with_b = df.withColumn(BUCKET, b)
+    with_b = df.withColumn(BUCKET, b).withColumn("__gr_end", end)
+    kw = Window.partitionBy(*by).orderBy(BUCKET)
+    earlier_buckets = kw.rowsBetween(Window.unboundedPreceding, -1)
+    # How far each key's rows in earlier buckets reach.
+    ends = with_b.groupBy(*by, BUCKET).agg(F.max("__gr_end").alias("_bhi"))
+    prior = ends.select(*by, BUCKET, F.max("_bhi").over(earlier_buckets).alias("_prior"))
+    rows = _join_small(with_b, prior, by, broadcast=False)
     w = Window.partitionBy(*by, BUCKET).orderBy(t)
-    prev = F.lag(t).over(w)
-    marked = with_b.withColumn(
-        "_start", F.when(prev.isNotNull() & (t - prev > gap), 1).otherwise(0))
+    inside = F.max("__gr_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.greatest(inside, F.col("_prior"))
+    marked = rows.withColumn("_start", F.when(reach.isNull() | (t - reach > gap), 1).otherwise(0))
     # A range frame gives rows with equal times the same run number whatever
     # order the sort leaves them in.
     local = marked.withColumn(
         "_inner", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-    summary = marked.groupBy(*by, BUCKET).agg(
-        F.min(t).alias("_lo"), F.max(t).alias("_hi"), F.sum("_start").alias("_ns"))
-    kw = Window.partitionBy(*by).orderBy(BUCKET)
-    prev_hi = F.lag("_hi").over(kw)
-    first = F.when(prev_hi.isNull() | (F.col("_lo") - prev_hi > gap), 1).otherwise(0)
-    summary = summary.withColumn("_first", first).withColumn(
-        "_starts", F.col("_first") + F.col("_ns"))
-    summary = summary.select(
-        *by, BUCKET, "_first",
-        F.coalesce(F.sum("_starts").over(kw.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    out = _join_small(local, summary, by, broadcast=False)
-    run = F.col("_offset") + F.col("_first") + F.col("_inner")
+    starts = marked.groupBy(*by, BUCKET).agg(F.sum("_start").alias("_ns"))
+    offsets = starts.select(*by, BUCKET, F.coalesce(F.sum("_ns").over(earlier_buckets),
+                                                    F.lit(0)).alias("_offset"))
+    out = _join_small(local, offsets, by, broadcast=False)
+    run = F.col("_offset") + F.col("_inner")
     return out.withColumn(name, run.cast("long")).drop(
-        "_offset", "_first", "_inner", "_start", BUCKET)
+        "_offset", "_inner", "_start", "_prior", "__gr_end", BUCKET)

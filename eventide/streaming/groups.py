@@ -1,10 +1,11 @@
-"""Global groups of consecutive lines on a stream, whatever their key.
+"""Consecutive groups of lines on a stream: per key (count windows) or global.
 
 Lines must arrive in line order (a later micro-batch holds later lines).
-Between batches the job carries the number of groups emitted so far and the
-fewer than ``size`` lines not yet in a group, as versioned state. Inside a
-batch, positions come from the range-bucketed ordinal, so no single task
-sorts the whole batch.
+Between batches the job carries, as versioned state, how many groups each
+key has completed and the fewer than ``size`` lines not yet in a group.
+Inside a batch, positions come from the range-bucketed ordinal, so a key
+holding a third of the lines is still spread over many tasks, and no Python
+runs per key.
 """
 
 from __future__ import annotations
@@ -16,45 +17,87 @@ from eventide.operators.ordered import ordinal
 from eventide.plans import timed
 from eventide.streaming.versioned import latest_version, write_version
 
-_STATE_SCHEMA = "kind string, line_no long, key string, groups long"
+_STATE_SCHEMA = "kind string, key string, line_no long, groups long"
 
 
-class GlobalGroups:
-    def __init__(self, folder: str, checkpoint: str, size: int = timed.TRIPLE):
+class ConsecutiveGroups:
+    """Groups of ``size`` consecutive good timed lines, per key or over all keys."""
+
+    def __init__(self, folder: str, checkpoint: str, size: int, per_key: bool):
         self.folder = folder.rstrip("/")
         self.checkpoint = checkpoint
         self.size = size
+        self.per_key = per_key
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = latest_version(spark, f"{self.folder}/state", _STATE_SCHEMA, batch_id)
         if state is None:
             state = spark.createDataFrame([], _STATE_SCHEMA)
-        done = state.where(F.col("kind") == "groups").agg(F.max("groups")).first()[0] or 0
+        state = state.persist()
+        by = ["key"] if self.per_key else []
+        done = state.where(F.col("kind") == "groups").select(
+            F.col("key") if self.per_key else F.lit(None).cast("string").alias("key"), "groups")
         leftover = state.where(F.col("kind") == "line").select("line_no", "key")
         lines = leftover.unionByName(timed.good_timed(batch).select("line_no", "key")).persist()
-        ranked = ordinal(lines, ["line_no"], "line_no", name="_pos", total="_total")
+        ranked = ordinal(lines, ["line_no"], "line_no", by=by, name="_pos", total="_total")
         cut = F.floor(F.col("_total") / self.size) * self.size
         ranked = ranked.withColumn("_full", F.col("_pos") <= cut).persist()
-        groups = (ranked.where("_full")
-                  .groupBy((F.lit(done) + F.floor((F.col("_pos") - 1) / self.size)).alias("group_no"))
-                  .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
-                       F.sort_array(F.collect_list(F.struct("line_no", "key"))).alias("_k"))
-                  .select(F.col("group_no").cast("long"), "first_line_no", "last_line_no",
-                          F.col("_k.key").alias("keys")))
-        groups.write.mode("overwrite").parquet(f"{self.folder}/groups/batch={batch_id}")
-        total = lines.count()
-        new_state = ranked.where(~F.col("_full")).select(
-            F.lit("line").alias("kind"), "line_no", "key", F.lit(None).cast("long").alias("groups"))
-        marker = spark.createDataFrame([("groups", None, None, done + total // self.size)], _STATE_SCHEMA)
-        write_version(new_state.unionByName(marker), f"{self.folder}/state", batch_id)
+        totals = ranked.select(*by, "_total").distinct() if by else None
+        if self.per_key:
+            offsets = done.withColumnRenamed("groups", "_done")
+            full = ranked.where("_full").join(offsets, "key", "left")
+        else:
+            full = ranked.where("_full").withColumn(
+                "_done", F.lit(done.agg(F.max("groups")).first()[0] or 0))
+        number = (F.coalesce(F.col("_done"), F.lit(0)) + F.floor((F.col("_pos") - 1) / self.size))
+        grouped = full.groupBy(*by, number.cast("long").alias("_g")).agg(
+            F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
+            F.count(F.lit(1)).alias("n"),
+            F.sort_array(F.collect_list(F.struct("line_no", "key"))).alias("_k"))
+        if self.per_key:
+            out = grouped.select("key", F.col("_g").alias("window_no"), "first_line_no",
+                                 "last_line_no", "n")
+        else:
+            out = grouped.select(F.col("_g").alias("group_no"), "first_line_no", "last_line_no",
+                                 F.col("_k.key").alias("keys"))
+        out.write.mode("overwrite").parquet(f"{self.folder}/groups/batch={batch_id}")
+        pending = ranked.where(~F.col("_full")).select(
+            F.lit("line").alias("kind"), "key", "line_no", F.lit(None).cast("long").alias("groups"))
+        if self.per_key:
+            added = totals.select("key", F.floor(F.col("_total") / self.size).alias("_add"))
+            counts = (done.join(added, "key", "full_outer")
+                      .select(F.lit("groups").alias("kind"), "key", F.lit(None).cast("long").alias("line_no"),
+                              (F.coalesce("groups", F.lit(0)) + F.coalesce("_add", F.lit(0)))
+                              .cast("long").alias("groups")))
+        else:
+            before = done.agg(F.max("groups")).first()[0] or 0
+            counts = spark.createDataFrame(
+                [("groups", None, None, before + lines.count() // self.size)], _STATE_SCHEMA)
+        write_version(pending.unionByName(counts), f"{self.folder}/state", batch_id)
         ranked.unpersist()
         lines.unpersist()
+        state.unpersist()
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         return (lines.writeStream.option("checkpointLocation", self.checkpoint)
                 .foreachBatch(self.process).trigger(availableNow=True).start())
 
     def groups(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/groups").select(
-            "group_no", "first_line_no", "last_line_no", "keys")
+        cols = (["key", "window_no", "first_line_no", "last_line_no", "n"] if self.per_key
+                else ["group_no", "first_line_no", "last_line_no", "keys"])
+        return spark.read.parquet(f"{self.folder}/groups").select(*cols)
+
+
+class GlobalGroups(ConsecutiveGroups):
+    """Every ``size`` consecutive good lines, whatever their key."""
+
+    def __init__(self, folder: str, checkpoint: str, size: int = timed.TRIPLE):
+        super().__init__(folder, checkpoint, size, per_key=False)
+
+
+class CountWindows(ConsecutiveGroups):
+    """Per key, every ``size`` consecutive good lines of that key."""
+
+    def __init__(self, folder: str, checkpoint: str, size: int = timed.COUNT_WINDOW):
+        super().__init__(folder, checkpoint, size, per_key=True)

@@ -179,37 +179,14 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
 
 # ---------------------------------------------------------------- count windows
 
-_CW_STATE = "next_window long, pending array<long>"
-_CW_OUT = "key string, window_no long, first_line_no long, last_line_no long, n long"
-
-
-def _count_windows_of(size: int):
-    def advance(key, batches, state):
-        """Cut a key's lines into groups of ``size`` in line order across batches."""
-        line_nos = [x for b in batches for x in b["line_no"].tolist()]
-        nxt, pending = (state.get if state.exists else (0, []))
-        ordered = sorted(list(pending) + line_nos)
-        full = len(ordered) // size * size
-        out = []
-        for i in range(0, full, size):
-            group = ordered[i:i + size]
-            out.append((key[0], nxt, group[0], group[-1], size))
-            nxt += 1
-        state.update((int(nxt), [int(x) for x in ordered[full:]]))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "window_no", "first_line_no", "last_line_no", "n"])
-    return advance
-
-
 def count_window_stream(lines: DataFrame, folder: str, checkpoint: str,
                         size: int = timed.COUNT_WINDOW) -> StreamingQuery:
-    """Per-key count windows on a stream of timed lines, appended to a folder.
+    """Per-key count windows on a stream of timed lines, written below ``folder``.
 
-    Each key keeps its window number and the fewer than ``size`` lines not
-    yet emitted in checkpointed state. Lines must arrive in line order (a
-    later batch holds later lines); within a batch they are sorted.
+    Each key's completed-window count and its fewer than ``size`` pending
+    lines are carried between micro-batches (see
+    :class:`eventide.streaming.groups.CountWindows`); read the result with
+    ``CountWindows(folder, checkpoint).groups(spark)``.
     """
-    good = timed.good_timed(lines).select("key", "line_no")
-    grouped = good.groupBy("key").applyInPandasWithState(
-        _count_windows_of(size), _CW_OUT, _CW_STATE, "append", GroupStateTimeout.NoTimeout)
-    return to_folder(grouped, folder, checkpoint)
+    from eventide.streaming.groups import CountWindows
+    return CountWindows(folder, checkpoint, size).start(lines)

@@ -17,9 +17,9 @@ batch id, replacing earlier attempts, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from eventide.operators.ordered import max_before
+from eventide.operators.ordered import gap_runs, max_before
 from eventide.plans import timed
 from eventide.streaming.versioned import latest_version, write_version
 
@@ -55,12 +55,12 @@ class EventTimeSessions:
 
     # ------------------------------------------------------------ one batch
     def _merge(self, items: DataFrame) -> DataFrame:
-        """Merge open sessions and new lines of each key into sessions."""
-        w = Window.partitionBy("key").orderBy("first_ms", "last_ms")
-        reach = F.max("last_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        starts = F.when(reach.isNull() | (F.col("first_ms") - reach > self.gap), 1).otherwise(0)
-        runs = items.withColumn("_new", starts).withColumn(
-            "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        """Merge open sessions and new lines of each key into sessions.
+
+        Items are spans ``[first_ms, last_ms]``; runs are found over time
+        ranges, so a busy key is spread over many tasks.
+        """
+        runs = gap_runs(items, ["key"], "first_ms", self.gap, name="_sid", end_col="last_ms")
         return runs.groupBy("key", "_sid").agg(
             F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
             F.sum("n").alias("n")).drop("_sid")

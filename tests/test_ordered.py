@@ -57,3 +57,29 @@ def test_gap_runs(spark, seed, buckets, gap):
             n += 1
         want.append((k, start, prev, n))
     assert sessions == sorted(want)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 8))
+def test_gap_runs_over_spans(spark, seed, buckets):
+    rnd = random.Random(seed)
+    spans = []
+    for i in range(150):
+        lo = rnd.randint(0, 3000)
+        spans.append((i, rnd.choice(["hot", "hot", "a", "b"]), lo, lo + rnd.choice([0, 0, 5, 400])))
+    df = spark.createDataFrame(spans, "i long, key string, lo long, hi long")
+    got = gap_runs(df, ["key"], "lo", 3, buckets=buckets, end_col="hi")
+    runs = sorted((r.key, r.a, r.b) for r in got.groupBy("key", "run_no").agg(
+        F.min("lo").alias("a"), F.max("hi").alias("b")).collect())
+    want = []
+    for k in sorted({s[1] for s in spans}):
+        items = sorted((lo, hi) for _, kk, lo, hi in spans if kk == k)
+        cur_lo, cur_hi = items[0]
+        for lo, hi in items[1:]:
+            if lo - cur_hi > 3:
+                want.append((k, cur_lo, cur_hi))
+                cur_lo, cur_hi = lo, hi
+            else:
+                cur_hi = max(cur_hi, hi)
+        want.append((k, cur_lo, cur_hi))
+    assert runs == sorted(want)

@@ -50,9 +50,9 @@ def test_count_window_stream_restart(spark, small_dir, scratch):
         stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema, max_files_per_trigger=1)
         return [jobs.count_window_stream(stream, f"{scratch}/out", f"{scratch}/ckpt")]
 
-    _restart_twice(spark, lines, "line_no", scratch, start)
-    got = spark.read.parquet(f"{scratch}/out").select(
-        "key", "window_no", "first_line_no", "last_line_no", "n")
+    _restart_twice(spark, lines, "line_no", scratch, start, chunks=7)
+    from eventide.streaming.groups import CountWindows
+    got = CountWindows(f"{scratch}/out", f"{scratch}/ckpt").groups(spark)
     assert spark_rows(got) == spark_rows(timed.timed_count_windows(spark, small_dir))
 
 
