@@ -195,3 +195,17 @@ SELECT CAST(product_id AS VARCHAR) AS product_id,
                         'department_id', CAST(department_id AS VARCHAR)) AS VARCHAR) AS json
 FROM dim
 """
+
+CATALOG_REJECTS_SQL = _CHECKED_CTE + """
+SELECT line_no, value,
+       CASE WHEN fs IS NULL THEN 'malformed quoting'
+            WHEN len(fs) <> 4 THEN 'expected 4 fields, found ' || len(fs)
+            WHEN NOT (regexp_full_match(fs[1], '[+-]?[0-9]+') AND TRY_CAST(fs[1] AS INTEGER) IS NOT NULL)
+              THEN 'product_id is not an integer'
+            WHEN NOT (regexp_full_match(fs[3], '[+-]?[0-9]+') AND TRY_CAST(fs[3] AS INTEGER) IS NOT NULL)
+              THEN 'aisle_id is not an integer'
+            WHEN NOT (regexp_full_match(fs[4], '[+-]?[0-9]+') AND TRY_CAST(fs[4] AS INTEGER) IS NOT NULL)
+              THEN 'department_id is not an integer'
+            ELSE 'product_name longer than 200 characters' END AS reason
+FROM checked WHERE NOT ok
+"""

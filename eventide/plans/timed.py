@@ -414,3 +414,18 @@ FROM timed_lines
 """
 
 LINE_TOTALS_SQL = "SELECT value, count(*) AS total FROM timed_lines GROUP BY value"
+
+HORIZON_BUNDLE_LITERAL_SQL = _HORIZONS_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY window_end, tag, key) AS rn, count(*) OVER () AS total
+  FROM tagged
+), bundles AS (
+  SELECT (rn - 1) // 3 AS group_no, tag, arg_max(key, rn) AS key, arg_max(n, rn) AS n
+  FROM ranked WHERE rn <= total // 3 * 3 GROUP BY ALL
+)
+SELECT group_no,
+       max(key) FILTER (WHERE tag = '1') AS key_1s, max(n) FILTER (WHERE tag = '1') AS n_1s,
+       max(key) FILTER (WHERE tag = '5') AS key_5s, max(n) FILTER (WHERE tag = '5') AS n_5s,
+       max(key) FILTER (WHERE tag = '10') AS key_10s, max(n) FILTER (WHERE tag = '10') AS n_10s
+FROM bundles GROUP BY group_no HAVING count(*) = 3
+"""

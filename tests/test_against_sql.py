@@ -32,6 +32,8 @@ CASES = [
     (timed.union_window_streams, timed.UNION_WINDOW_STREAMS_SQL),
     (timed.complete_horizon_rows, timed.MULTI_HORIZON_SQL),
     (timed.collect_by_tag, timed.COLLECT_BY_TAG_SQL),
+    (timed.horizon_bundle_literal, timed.HORIZON_BUNDLE_LITERAL_SQL),
+    (catalog.catalog_rejects, catalog.CATALOG_REJECTS_SQL),
     (timed.running_line_count, timed.RUNNING_LINE_COUNT_SQL),
     (timed.line_totals, timed.LINE_TOTALS_SQL),
     (orders.orders_per_user, orders.ORDERS_PER_USER_SQL),
