@@ -34,6 +34,18 @@ class KeyedStore:
         return stored.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession, path: str, batch_id: int) -> "KeyedStore":
+        """Write the current values once into a new store at ``path``.
+
+        Reading the new store touches one folder instead of one per batch.
+        Point the stream's sink at the returned store; ``batch_id`` should be
+        the last batch already applied, so later batches sort after it. The
+        old folders are left for the caller's retention policy.
+        """
+        compacted = KeyedStore(path, self.keys)
+        compacted.upsert(self.read(spark), batch_id)
+        return compacted
+
     @staticmethod
     def publish(df: DataFrame, open_client: Callable, write_row: Callable) -> None:
         """Send rows to an external store from the executors, one client per task.

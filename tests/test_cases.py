@@ -258,3 +258,17 @@ def test_publish_profiles(spark, scratch):
     assert got == {"u": f"aisle_id|3_2{SOH}department_id|9_1", "v": "aisle_id|4_5"}
     back = profile_entries(spark.read.parquet(f"{scratch}/profiles"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in merged.collect())
+
+
+def test_keyed_store_replay_and_compaction(spark, scratch):
+    from eventide.streaming.store import KeyedStore
+    schema = "user_id string, features string"
+    store = KeyedStore(f"{scratch}/store", ["user_id"])
+    store.upsert(spark.createDataFrame([("u", "a"), ("v", "b")], schema), 0)
+    store.upsert(spark.createDataFrame([("u", "c")], schema), 1)
+    store.upsert(spark.createDataFrame([("u", "c")], schema), 1)
+    want = {("u", "c"), ("v", "b")}
+    assert {tuple(r) for r in store.read(spark).collect()} == want
+    compacted = store.compact(spark, f"{scratch}/compacted", 1)
+    compacted.upsert(spark.createDataFrame([("v", "d")], schema), 2)
+    assert {tuple(r) for r in compacted.read(spark).collect()} == {("u", "c"), ("v", "d")}
