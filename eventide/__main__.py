@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from eventide.plans import catalog, orders, profiles, purchases, streams, ticks, timed, topic, words
 from eventide.session import build_session
 
@@ -47,9 +49,11 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not (args.data and args.out):
         parser.error("--data and --out are required")
-    spark = build_session(f"eventide-{args.job}", master=args.master)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(f"eventide-{args.job}", master=args.master)
     jobs[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -69,13 +69,23 @@ def running_counts_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,
     return keyed_counts(counts, store, checkpoint)
 
 
-def topic_word_counts_stream(records: DataFrame, store: KeyedStore, checkpoint: str) -> StreamingQuery:
+def topic_word_counts_stream(records: DataFrame, store: KeyedStore, checkpoint: str,
+                             redelivery_window: str | None = None) -> StreamingQuery:
     """Running word counts over topic records; redelivered records count once.
 
     Record ids (topic, partition, offset) are de-duplicated in checkpointed
-    state, then tokens are counted; each batch upserts changed counts.
+    state, then tokens are counted; each batch upserts changed counts. By
+    default every id seen stays in state, which is exact for any redelivery
+    delay. When copies are known to arrive within ``redelivery_window`` of
+    the record's timestamp (e.g. ``"10 minutes"``), ids are kept only that
+    long, so the state stays bounded.
     """
-    decoded = decode_records(records.dropDuplicates(RECORD_ID))
+    if redelivery_window:
+        unique = (records.withWatermark("timestamp", redelivery_window)
+                  .dropDuplicatesWithinWatermark(RECORD_ID))
+    else:
+        unique = records.dropDuplicates(RECORD_ID)
+    decoded = decode_records(unique)
     return keyed_counts(topic.word_counts(decoded), store, checkpoint)
 
 
