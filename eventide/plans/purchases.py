@@ -100,17 +100,14 @@ def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:
     return facts.join(ids, "_pid", "left_anti").select("seq", "user_id", "product_id")
 
 
-def window_features(enriched: DataFrame, keys: list[str] | None = None,
-                    window: str = PREFERENCE_WINDOW,
-                    attrs: list[str] | None = None) -> DataFrame:
-    """Per user and arrival window: purchase count and feature string.
-
-    Each purchase becomes one count marker plus one entry per non-null
-    attribute, keyed by the attribute's position and its value in the stored
-    type (cheap to hash). A partial aggregation per (user, window, attribute,
-    value) runs before the shuffle, so a busy user costs one row per distinct
-    value, and the per-window list handed to the encoder is bounded by the
-    attribute domains. Values become text only for the feature string.
+def window_counts(enriched: DataFrame, keys: list[str] | None = None,
+                  window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
+    """Long-form counts per (keys, window_start, a, v).
+
+    ``a`` is 0 for the purchase count marker and the 1-based position of the
+    attribute otherwise; ``v`` is the attribute value in its stored type.
+    Null attribute values are skipped. A partial aggregation runs before the
+    shuffle, so a busy user costs one row per distinct value.
     """
     keys = keys or ["user_id"]
     attrs = attrs or PRODUCT_ATTRS
@@ -121,7 +118,19 @@ def window_features(enriched: DataFrame, keys: list[str] | None = None,
                                 for i, c in enumerate(attrs)])
     long = (enriched.select(*keys, win.start.alias("window_start"), F.inline(entries))
             .where((F.col("a") == 0) | F.col("v").isNotNull()))
-    counted = long.groupBy(*keys, "window_start", "a", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    return long.groupBy(*keys, "window_start", "a", "v").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def encode_counts(counted: DataFrame, keys: list[str] | None = None,
+                  window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
+    """Purchase count and feature string per (keys, window) from long-form counts.
+
+    The list handed to the encoder holds at most one entry per distinct
+    attribute value, so its size is bounded by the attribute domains.
+    Values become text only here.
+    """
+    keys = keys or ["user_id"]
+    attrs = attrs or PRODUCT_ATTRS
     names = F.array(*[F.lit(c) for c in attrs])
     entry = F.when(F.col("a") > 0, F.struct(F.element_at(names, F.col("a")).alias("attr"),
                                             F.col("v").cast("string").alias("value"), "cnt"))
@@ -133,6 +142,18 @@ def window_features(enriched: DataFrame, keys: list[str] | None = None,
         "n_purchases", "features")
 
 
+def window_features(enriched: DataFrame, keys: list[str] | None = None,
+                    window: str = PREFERENCE_WINDOW,
+                    attrs: list[str] | None = None) -> DataFrame:
+    """Per user and arrival window: purchase count and feature string.
+
+    Each purchase becomes one count marker plus one entry per non-null
+    attribute, keyed by the attribute's position and its value in the stored
+    type (cheap to hash); see :func:`window_counts` and :func:`encode_counts`.
+    """
+    return encode_counts(window_counts(enriched, keys, window, attrs), keys, window, attrs)
+
+
 def _seconds(duration: str) -> int:
     amount, unit = duration.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}

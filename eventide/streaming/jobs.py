@@ -7,15 +7,9 @@ again with the same checkpoint to resume where it stopped.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.functions.features import encode_histogram
 from eventide.plans import purchases, timed, topic, words
 from eventide.sources.topic import RECORD_ID, decode_records
 from eventide.streaming.runs import to_folder
@@ -97,93 +91,36 @@ def line_ingest(lines: DataFrame, folder: str, checkpoint: str) -> StreamingQuer
 
 # ---------------------------------------------------------------- preferences
 
-_PREF_STATE = ("window_start timestamp, n long, attrs array<string>, vals array<string>, "
-               "cnts array<long>")
-_PREF_OUT = ("user_id string, window_start timestamp, n_purchases long, "
-             "entries array<struct<attr:string,value:string,cnt:long>>")
-
-
-def _advance_user(key, batches, state):
-    """Keep a user's latest arrival window and its histogram.
-
-    A batch whose latest window is newer replaces the state, one with the
-    same window adds to it, and rows of older windows cannot change what the
-    store shows. The state is one window, at most one entry per distinct
-    attribute value. Plain arrays and counters keep the per-user cost low.
-    """
-    starts, columns = [], {a: [] for a in purchases.PRODUCT_ATTRS}
-    for b in batches:
-        if len(b):
-            starts.append(b["window_start"].to_numpy())
-            for a in columns:
-                columns[a].append(b[a].to_numpy())
-    if not starts:
-        return
-    ws = np.concatenate(starts)
-    newest = pd.Timestamp(ws.max())
-    if state.exists:
-        start, n, attrs, vals, cnts = state.get
-        start = pd.Timestamp(start)
-        if start.tzinfo is not None:
-            start = start.tz_convert(None)
-        if newest.tzinfo is not None:
-            newest = newest.tz_convert(None)
-    else:
-        start, n, attrs, vals, cnts = None, 0, [], [], []
-    if start is not None and newest < start:
-        return
-    if start is None or newest > start:
-        start, n, hist = newest, 0, Counter()
-    else:
-        hist = Counter(dict(zip(zip(attrs, vals), cnts)))
-    mask = ws == ws.max()
-    n += int(mask.sum())
-    for a, parts in columns.items():
-        values = np.concatenate(parts)[mask]
-        hist.update((a, v) for v in values if v is not None and v == v)
-    keys = sorted(hist)
-    state.update((start.to_pydatetime(), int(n), [k[0] for k in keys], [k[1] for k in keys],
-                  [int(hist[k]) for k in keys]))
-    yield pd.DataFrame({
-        "user_id": [key[0]], "window_start": [start], "n_purchases": [int(n)],
-        "entries": [[{"attr": a, "value": v, "cnt": int(hist[(a, v)])} for a, v in keys]]})
-
-
 def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
                       checkpoint: str, side_target: str | None = "log",
                       quarantine: str | None = None) -> list[StreamingQuery]:
     """The user preference job on a stream of purchase lines.
 
     Lines are parsed, enriched from a dimension snapshot (broadcast after a
-    size check), assigned to 2-second arrival windows and folded into one
-    keyed state per user holding that user's latest window. Each batch
-    upserts the changed users' feature strings into ``store``. With
-    ``side_target`` a second query sends the enriched rows to a console or
-    log sink; with ``quarantine`` (a folder) unparsable lines and lines naming
-    an unknown product are appended below it. Restarting from ``checkpoint`` resumes after the last committed
-    batch; replaying a batch rewrites the same store values.
+    size check) and counted per user, 2-second arrival window, attribute and
+    value. Each micro-batch is merged with the carried state, which holds
+    every user's latest window (see :class:`eventide.streaming.preferences.
+    PreferenceState`), and the changed users' feature strings are upserted
+    into ``store``. With ``side_target`` a second query sends the enriched
+    rows to a console or log sink; with ``quarantine`` (a folder) unparsable
+    lines and lines naming an unknown product are appended below it.
+    Restarting from ``checkpoint`` resumes after the last committed batch;
+    replaying a batch rewrites the same state and store values.
     """
-    enriched = purchases.enrich(purchases.good_purchases(lines), dimension)
-    win = F.window("arrived_at", purchases.PREFERENCE_WINDOW)
-    windowed = enriched.select("user_id", win.start.alias("window_start"), *purchases.PRODUCT_ATTRS)
-    state = windowed.groupBy("user_id").applyInPandasWithState(
-        _advance_user, _PREF_OUT, _PREF_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.select("user_id", "window_start", "n_purchases",
-                                  encode_histogram(F.col("entries")).alias("features")), batch_id)
-
-    queries = [state.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/store")
-               .foreachBatch(publish).trigger(availableNow=True).start()]
+    from eventide.streaming.preferences import PreferenceState
+    job = PreferenceState(f"{checkpoint}/state", dimension, store)
+    queries = [lines.writeStream.option("checkpointLocation", f"{checkpoint}/store")
+               .foreachBatch(job.process).trigger(availableNow=True).start()]
+    if side_target:
+        from eventide.sinks.rows import stream_rows
+        enriched = purchases.enrich(purchases.good_purchases(lines), dimension)
+        queries.append(stream_rows(enriched, side_target, f"{checkpoint}/side",
+                                   trigger={"availableNow": True}))
     if quarantine:
         bad = purchases.bad_purchases(lines)
         unknown = purchases.unknown_products(purchases.good_purchases(lines), dimension)
         queries.append(to_folder(bad, f"{quarantine}/bad_lines", f"{checkpoint}/bad"))
         queries.append(to_folder(unknown, f"{quarantine}/unknown_products", f"{checkpoint}/unknown"))
-    if side_target:
-        from eventide.sinks.rows import stream_rows
-        queries.append(stream_rows(enriched, side_target, f"{checkpoint}/side",
-                                   trigger={"availableNow": True}))
     return queries
 
 
