@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.sinks.rows import send_rows
-from eventide.sources.tables import read_table
 from eventide.sources.text import ORDER_FIELDS, ORDER_SCHEMA
 
 ORDERS_PER_USER_QUERY = """
