@@ -83,3 +83,19 @@ def test_gap_runs_over_spans(spark, seed, buckets):
                 cur_hi = max(cur_hi, hi)
         want.append((k, cur_lo, cur_hi))
     assert runs == sorted(want)
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    # A third of the rows belong to one key; the ranking works on (key, bucket)
+    # groups, and none of them may hold more than a small share of the rows.
+    from eventide.operators.ordered import BUCKET, bucket_column
+    n = 30_000
+    df = spark.range(n).select(F.col("id").alias("pos"),
+                               F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                               .otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("key"))
+    groups = df.withColumn(BUCKET, bucket_column(df, "pos", buckets=32)).groupBy("key", BUCKET).count()
+    hot = groups.where("key = 'hot'")
+    assert hot.count() >= 30
+    assert groups.agg(F.max("count")).first()[0] <= n // 32
+    ranked = ordinal(df, ["pos"], "pos", by=["key"], name="r", buckets=32)
+    assert ranked.where("key = 'hot'").agg(F.max("r")).first()[0] == n // 3
