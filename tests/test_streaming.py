@@ -208,8 +208,9 @@ def test_word_join_folder_restart(spark, small_dir, scratch):
     from eventide.plans import words
     tally = read_table(spark, small_dir, "word_tally")
     codes = read_table(spark, small_dir, "word_codes")
-    tally.limit(1000).write.parquet(f"{scratch}/t/a")
-    codes.write.parquet(f"{scratch}/c/a")
+    tally.write.parquet(f"{scratch}/t/a")
+    early = F.col("words") < "m"
+    codes.where(early).write.parquet(f"{scratch}/c/a")
 
     def run():
         t = stream_folder(spark, f"{scratch}/t/*", tally.schema)
@@ -217,9 +218,8 @@ def test_word_join_folder_restart(spark, small_dir, scratch):
         run_available(jobs.word_join_stream(t, c, f"{scratch}/out", f"{scratch}/ckpt", changelog=False))
 
     run()
-    # A restart with new rows on one side: earlier matches are not written again.
-    codes.write.parquet(f"{scratch}/c/b")
+    # A restart with the rest of the codes: earlier matches are not written again.
+    codes.where(~early | F.col("words").isNull()).write.parquet(f"{scratch}/c/b")
     run()
     got = spark.read.parquet(f"{scratch}/out")
-    want = words.word_join(spark.read.parquet(f"{scratch}/t/*"), spark.read.parquet(f"{scratch}/c/*"))
-    assert spark_rows(got) == spark_rows(want)
+    assert spark_rows(got) == spark_rows(words.word_join(tally, codes))
