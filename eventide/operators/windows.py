@@ -70,6 +70,18 @@ def stream_tumbling(df: DataFrame, keys: list[str], time_col: str, size: str, de
     return _flat(grouped, keys)
 
 
+def stream_sliding(df: DataFrame, keys: list[str], time_col: str, size: str, slide: str,
+                   delay: str, aggs: list[Column]) -> DataFrame:
+    """Sliding windows under Spark's watermark, for append output on streams.
+
+    Each window is emitted once, after the watermark passes its end; rows
+    for closed windows are dropped and counted by Spark.
+    """
+    grouped = (df.withWatermark(time_col, delay)
+               .groupBy(*keys, F.window(time_col, size, slide)).agg(*aggs))
+    return _flat(grouped, keys)
+
+
 def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int,
              aggs: list[Column]) -> DataFrame:
     """Aggregate per key and gap session over an epoch-millisecond column.

@@ -223,3 +223,21 @@ def test_word_join_folder_restart(spark, small_dir, scratch):
     run()
     got = spark.read.parquet(f"{scratch}/out")
     assert spark_rows(got) == spark_rows(words.word_join(tally, codes))
+
+
+def test_native_sliding_stream(spark, small_dir, scratch):
+    from eventide.operators.windows import stream_sliding
+    lines = read_table(spark, small_dir, "timed_lines", ["line_no", "arrived_at", "value"])
+    lines.write.parquet(f"{scratch}/in/a")
+    stream = stream_folder(spark, f"{scratch}/in/*", lines.schema)
+    counts = stream_sliding(timed.good_timed(stream), ["key"], "event_time", "3 seconds", "1 second",
+                            "5 seconds", [F.count(F.lit(1)).alias("n")])
+    q = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    run_available(q)
+    got = spark.read.parquet(f"{scratch}/out")
+    # One micro-batch drops nothing; windows ending after the final watermark
+    # stay open, every emitted window equals the batch count.
+    batch = timed.timed_sliding_counts(spark, small_dir)
+    assert got.count() > 0
+    assert got.exceptAll(batch).count() == 0
