@@ -96,8 +96,8 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
                       quarantine: str | None = None) -> list[StreamingQuery]:
     """The user preference job on a stream of purchase lines.
 
-    Lines are parsed, enriched from a dimension snapshot (broadcast after a
-    size check) and counted per user, 2-second arrival window, attribute and
+    Lines are parsed, enriched from a dimension snapshot taken once at start
+    (checkpointed, then broadcast after a size check) and counted per user, 2-second arrival window, attribute and
     value. Each micro-batch is merged with the carried state, which holds
     every user's latest window (see :class:`eventide.streaming.preferences.
     PreferenceState`), and the changed users' feature strings are upserted
@@ -107,7 +107,12 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     Restarting from ``checkpoint`` resumes after the last committed batch;
     replaying a batch rewrites the same state and store values.
     """
+    from eventide.session import shared_dir
     from eventide.streaming.preferences import PreferenceState
+    # Snapshot the dimension once: every micro-batch (and the side and
+    # quarantine queries) reads the same checkpointed copy.
+    shared_dir(lines.sparkSession)
+    dimension = dimension.checkpoint(eager=True)
     job = PreferenceState(f"{checkpoint}/state", dimension, store)
     queries = [lines.writeStream.option("checkpointLocation", f"{checkpoint}/store")
                .foreachBatch(job.process).trigger(availableNow=True).start()]
