@@ -228,6 +228,7 @@ def test_row_sinks(spark):
     df = spark.range(17)
     assert send_rows(df, "discard") == 17
     assert send_rows(df, "log") == 17
+    assert send_rows(df, "console") == 17
     with pytest.raises(ValueError):
         send_rows(df, "nowhere")
 

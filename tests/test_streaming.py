@@ -241,3 +241,26 @@ def test_native_sliding_stream(spark, small_dir, scratch):
     batch = timed.timed_sliding_counts(spark, small_dir)
     assert got.count() > 0
     assert got.exceptAll(batch).count() == 0
+
+
+def test_line_ingest_restart(spark, small_dir, scratch):
+    from eventide.sources.text import stream_lines
+    lines = read_table(spark, small_dir, "purchase_lines", ["seq", "value"])
+    lo, hi = lines.agg(F.min("seq"), F.max("seq")).first()
+    mid = (lo + hi) // 2
+
+    def land(name, part):
+        part.orderBy("seq").select("value").coalesce(1).write.option("lineSep", "\n").text(
+            f"{scratch}/landing/{name}")
+
+    def run():
+        stream = stream_lines(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+        run_available(jobs.line_ingest(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+
+    land("a", lines.where(F.col("seq") <= mid))
+    run()
+    land("b", lines.where(F.col("seq") > mid))
+    run()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.where("received_at IS NULL").count() == 0
+    assert spark_rows(got.select("value")) == spark_rows(lines.select("value"))
