@@ -273,3 +273,29 @@ def test_keyed_store_replay_and_compaction(spark, scratch):
     compacted = store.compact(spark, f"{scratch}/compacted", 1)
     compacted.upsert(spark.createDataFrame([("v", "d")], schema), 2)
     assert {tuple(r) for r in compacted.read(spark).collect()} == {("u", "c"), ("v", "d")}
+
+
+class _FileClient:
+    """A made-up key-value client for the test: appends ``key<TAB>value`` lines to a file."""
+
+    def __init__(self, folder):
+        import uuid
+        self.handle = open(f"{folder}/part-{uuid.uuid4().hex}", "w")
+
+    def set(self, key, value):
+        self.handle.write(f"{key}\t{value}\n")
+
+    def close(self):
+        self.handle.close()
+
+
+def test_keyed_store_publish(spark, tmp_path):
+    from eventide.streaming.store import KeyedStore
+    folder = str(tmp_path)
+    df = spark.createDataFrame([(f"u{i}", f"f{i}") for i in range(50)], "user_id string, features string")
+    KeyedStore.publish(df.repartition(4), lambda: _FileClient(folder),
+                       lambda client, row: client.set(row.user_id, row.features))
+    got = set()
+    for path in tmp_path.iterdir():
+        got |= {tuple(line.rstrip("\n").split("\t")) for line in path.open()}
+    assert got == {(f"u{i}", f"f{i}") for i in range(50)}
