@@ -33,7 +33,7 @@ STAND_IN = {
 }
 
 
-def test_recorded_preferences(spark):
+def test_known_preferences(spark):
     lines, products = [], []
     for user, items in STAND_IN.items():
         for item in items.split():
