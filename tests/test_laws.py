@@ -58,3 +58,25 @@ def test_merge_is_associative_and_commutative(spark, a, b, c):
         if n is not None:
             want[(u, attr, v)] = want.get((u, attr, v), 0) + n
     assert sorted(spark_rows(left)) == sorted((u, attr, v, n) for (u, attr, v), n in want.items())
+
+
+_names = st.text(alphabet=st.sampled_from(list('ab ,"xé-') + ["ü", "9"]), min_size=0, max_size=12)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10_000), _names, st.integers(1, 134), st.integers(1, 21)),
+                min_size=1, max_size=20))
+def test_catalog_parse_round_trips_python_csv(spark, rows):
+    import csv
+    import io
+    from eventide.functions.catalog import catalog_parse
+    lines = []
+    for pid, name, aisle, dept in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([pid, name, aisle, dept])
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, value string")
+    parsed = df.select("line_no", *[c.alias(n) for n, c in catalog_parse(F.col("value")).items()])
+    got = {r.line_no: (r.product_id, r.product_name, r.aisle_id, r.department_id)
+           for r in parsed.where("reason IS NULL AND NOT skip").collect()}
+    assert got == {i: row for i, row in enumerate(rows)}
