@@ -24,11 +24,20 @@ PREFERENCE_WINDOW = "2 seconds"
 
 # ---------------------------------------------------------------- building blocks
 
-def product_dimension(products: DataFrame) -> DataFrame:
-    """One row per product id: the greatest (aisle_id, department_id, product_name)."""
+def product_dimension(products: DataFrame, version: str | None = None) -> DataFrame:
+    """One row per product id.
+
+    Without a ``version`` column the row with the greatest (aisle_id,
+    department_id, product_name), nulls lowest, is kept, which does not
+    depend on storage order. With one, the row with the greatest version
+    wins (ties fall back to the attributes).
+    """
     cols = ["product_id", "product_name", "aisle_id", "department_id"]
-    return one_row_per_key(products.select(*cols), "product_id",
-                           ["aisle_id", "department_id", "product_name"])
+    prefer = ["aisle_id", "department_id", "product_name"]
+    if version:
+        chosen = one_row_per_key(products.select(*cols, version), "product_id", [version, *prefer])
+        return chosen.select(*cols)
+    return one_row_per_key(products.select(*cols), "product_id", prefer)
 
 
 def parse_purchases(lines: DataFrame) -> DataFrame:

@@ -299,3 +299,14 @@ def test_keyed_store_publish(spark, tmp_path):
     for path in tmp_path.iterdir():
         got |= {tuple(line.rstrip("\n").split("\t")) for line in path.open()}
     assert got == {(f"u{i}", f"f{i}") for i in range(50)}
+
+
+def test_dimension_version_column(spark):
+    products = spark.createDataFrame(
+        [(1, "old", 9, 9, 1), (1, "new", 2, 3, 2), (2, "only", None, 4, 1)],
+        "product_id int, product_name string, aisle_id int, department_id int, updated long")
+    by_version = {r.product_id: r.product_name
+                  for r in purchases.product_dimension(products, version="updated").collect()}
+    by_attrs = {r.product_id: r.product_name for r in purchases.product_dimension(products).collect()}
+    assert by_version == {1: "new", 2: "only"}
+    assert by_attrs == {1: "old", 2: "only"}
