@@ -22,31 +22,51 @@ from tokenizers import Tokenizer
 from eventide.llm.storage import stored
 from eventide.sources.tables import read_table
 
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
+MARKS = b".,;:!?#$%&*|"
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    For tokenizers that never join characters across white space: each word is
-    encoded once and then remembered.
+    For tokenizers that lower-case and never join characters across white
+    space, nor letters with marks after them: each word is encoded once,
+    without its closing marks, and then remembered. Of the words seen, the
+    recent ones are kept.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._of: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        new = list({w for w in words if w not in self._of})
-        if len(self._of) + len(new) > KNOWN_WORDS:
-            self._of.clear()
-            new = list(set(words))
-        for found, word in zip(self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), new):
-            self._of[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self._of.__getitem__, words))
+        words = (text or "").encode().lower().split()
+        new = {w for w in words if w not in self._recent}
+        if new:
+            if len(self._recent) + len(new) > KNOWN_WORDS:
+                self._older, self._recent = self._recent, {}
+                new = set(words)
+            self._learn(new)
+        return b"".join(map(self._recent.__getitem__, words))
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            if word in self._older:
+                self._recent[word] = self._older[word]
+                continue
+            core = word.rstrip(MARKS)
+            # Only after an ASCII letter or digit is it certain that the marks stand alone.
+            parts[word] = (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
+        missing = [p for p in {p for pair in parts.values() for p in pair} if p and p not in self._recent]
+        found = self._tokenizer.encode_batch([p.decode() for p in missing], add_special_tokens=False)
+        self._recent.update((p, np.array(f.ids, dtype="<u4").tobytes()) for p, f in zip(missing, found))
+        for word, (core, marks) in parts.items():
+            if marks:
+                self._recent[word] = self._recent[core] + self._recent[marks]
 
 
 def cut_pieces(docs: DataFrame, keep: list[str], tokenizer_json: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
