@@ -47,7 +47,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         yield frame(seen)
 
     def frame(seen: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame({"word": list(seen), "n": np.fromiter(seen.values(), dtype=np.int64, count=len(seen))})
+        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": np.fromiter(seen.values(), dtype=np.int64, count=len(seen))})
 
     partial = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
@@ -127,7 +127,7 @@ class Model:
         return ahead[:, 0].sum(axis=0), steps, ahead
 
 
-def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds: int = 6, window: int = 128) -> Model:
+def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 4, window: int = 128) -> Model:
     """Baum-Welch on ``sequences`` (symbols): each round sums expected counts over all partitions.
 
     For training, texts are cut into windows of at most ``window`` tokens. The
@@ -156,7 +156,8 @@ def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds:
                         for k in range(states):
                             counts[:n_symbols, k] += np.bincount(block.ravel(), where[:, :, k].ravel(), minlength=n_symbols)
             used = np.flatnonzero(counts.sum(axis=1))
-            yield pd.DataFrame({"row": used, "counts": list(counts[used])})
+            if len(used):
+                yield pd.DataFrame({"row": used, "counts": list(counts[used])})
 
         sums = (sequences.select("symbols").mapInPandas(expect, "row int, counts array<double>").groupBy("row")
                 .agg(*[F.sum(F.col("counts")[k]).alias(f"s{k}") for k in range(states)]).toPandas())
@@ -167,7 +168,7 @@ def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds:
     return model
 
 
-def score_documents(docs: DataFrame, training: str = "not held_out", states: int = 8) -> DataFrame:
+def score_documents(docs: DataFrame, training: str = "not held_out", states: int = 6) -> DataFrame:
     """Score the whole texts of ``docs`` (doc_id, held_out, text); rows that fit ``training`` teach the model.
 
     Returns doc_id, held_out, the text's tokens and how many of them are known,
@@ -179,20 +180,22 @@ def score_documents(docs: DataFrame, training: str = "not held_out", states: int
     vocabulary = build_vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("symbols array<int>, rare array<string>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for batch in texts:
-            symbols, rare = [], []
-            for text in batch:
-                words = _words(text)
-                found = np.fromiter(map(known, words), dtype=np.int32, count=len(words))
-                symbols.append(found)
-                rare.append([words[i] for i in np.flatnonzero(found >= len(known.symbol))])
-            yield pd.DataFrame({"symbols": symbols, "rare": rare})
-
-    coded = stored(docs.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row_id"),
-                               encode(F.col("text").cast("string")).alias("c")).select("doc_id", "held_out", "row_id", "c.*"), "coded-texts")
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                part, symbols, rare = batch.iloc[i:i + 1000], [], []
+                for text in part["text"]:
+                    words = _words(text)
+                    found = np.fromiter(map(known, words), dtype=np.int32, count=len(words))
+                    symbols.append(found)
+                    rare.append(" ".join([words[k] for k in np.flatnonzero(found >= len(known.symbol))]))
+                yield part.drop(columns="text").assign(symbols=symbols, rare=np.array(rare, dtype=object))
+
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "held_out", F.monotonically_increasing_id().alias("row_id"),
+                       F.col("text").cast("string").alias("text"))
+    coded = stored(rows.mapInPandas(encode, "doc_id string, held_out boolean, row_id long, symbols array<int>, rare string")
+                   .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "coded-texts")
     model = docs.sparkSession.sparkContext.broadcast(train(coded.where(training), vocabulary, states))
 
     @F.pandas_udf("log_counts double, log_totals double, likelihood double")
@@ -205,10 +208,11 @@ def score_documents(docs: DataFrame, training: str = "not held_out", states: int
         return pd.DataFrame({"log_counts": [log_counts[t].sum() for t in texts], "log_totals": [log_totals[t].sum() for t in texts],
                              "likelihood": model.value.log10_likelihood(texts) if texts else []}, dtype="float64")
 
-    rare = (coded.select("row_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("row_id")
+    rare = (coded.where("rare <> ''").select("row_id", F.explode(F.split("rare", " ")).alias("word")).join(counts, "word").groupBy("row_id")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))
     n_tokens = F.size("symbols").cast("long")
-    scored = (coded.select("doc_id", "held_out", "row_id", n_tokens.alias("n_tokens"), (n_tokens - F.size("rare")).alias("frequent"),
+    n_rare = F.when(F.col("rare") == "", 0).otherwise(F.size(F.split("rare", " ")))
+    scored = (coded.select("doc_id", "held_out", "row_id", n_tokens.alias("n_tokens"), (n_tokens - n_rare).alias("frequent"),
                            sequence("symbols").alias("s"))
               .join(rare, "row_id", "left").fillna({"known": 0, "log_rare": 0.0}))
     counted = F.col("s.log_counts") + F.col("log_rare")
