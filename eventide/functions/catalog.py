@@ -15,10 +15,11 @@ DELETED_SEQUENCE = '\\""'
 NAME_LIMIT = 200
 
 # One CSV field after the line start or a comma: a quoted field (doubled
-# quotes inside) or a run of characters without commas or quotes.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
-_WELL_FORMED = r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$'
-_INT32 = r"^[+-]?[0-9]+$"
+# quotes inside) or a run of characters without commas or quotes. Repeats are
+# possessive: they never give characters back, so long fields need no deep stack.
+_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,"]*+)'
+_WELL_FORMED = r'^(?:"(?:[^"]|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]|"")*+"|[^,"]*+))*+\z'
+_INT32 = r"^-?[0-9]+\z"
 
 
 def strip_cr(value: Column) -> Column:
@@ -45,7 +46,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def int32(text: Column) -> Column:
-    """A 32-bit integer written with digits only (optional sign), else null."""
+    """A 32-bit integer written with digits only (optional minus), else null."""
     return F.when(text.rlike(_INT32), text.try_cast("int"))
 
 

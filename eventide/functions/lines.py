@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+# The last millisecond that a timestamp can hold.
+LAST_MS = 9_223_372_036_854_775
 
 
 def _field(value: Column, sep: str, index: int) -> Column:
@@ -40,12 +42,13 @@ def timed_fields(value: Column) -> tuple[Column, Column, Column]:
     """(event_ms, key, ok) of a timed line.
 
     The line is split at every single space. Token 0 must be an unsigned
-    base-10 integer that fits in 64 bits and token 1 must be non-empty.
+    base-10 integer within the range of timestamps and token 1 must be
+    non-empty.
     """
     t0 = _field(value, " ", 0)
     key = F.when(F.instr(value, " ") > 0, _field(value, " ", 1))
     event_ms = F.when(t0.rlike(_DIGITS), t0.try_cast("bigint"))
-    ok = event_ms.isNotNull() & (F.length(key) > 0)
+    ok = (event_ms <= LAST_MS) & (F.length(key) > 0)
     return event_ms, key, F.coalesce(ok, F.lit(False))
 
 
@@ -55,5 +58,5 @@ def decimal_int(text: Column) -> Column:
     Lets a digits-only field be joined to an integer key on the integer
     (cheap to hash and compare) while "013" still matches no id 13.
     """
-    canonical = text.rlike(r"^(0|[1-9][0-9]{0,9})$")
+    canonical = text.rlike(r"^(0|[1-9][0-9]{0,9})\z")
     return F.when(canonical, text.try_cast("int"))

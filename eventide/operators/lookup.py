@@ -1,11 +1,8 @@
-"""Dimension snapshots and lookups."""
+"""Dimension snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-# Largest dimension (rows) that a lookup ships to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+from pyspark.sql import DataFrame, functions as F
 
 
 def one_row_per_key(df: DataFrame, key: str, prefer: list[str]) -> DataFrame:
@@ -18,20 +15,3 @@ def one_row_per_key(df: DataFrame, key: str, prefer: list[str]) -> DataFrame:
     best = F.max(F.struct(*prefer, *rest)).alias("_best")
     return df.groupBy(key).agg(best).select(
         key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key])
-
-
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``dim`` for broadcast when it has at most ``limit`` rows.
-
-    The size is counted, not estimated. A larger dimension is joined with a
-    shuffle instead, where adaptive execution splits skewed keys.
-    """
-    small = dim.limit(limit + 1).count() <= limit
-    return (F.broadcast(dim) if small else dim), small
-
-
-def lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,
-           how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Enrich ``facts`` from ``dim`` on ``fact_key == dim[dim_key]``."""
-    side, _ = bounded_broadcast(dim, limit)
-    return facts.join(side, fact_key == side[dim_key], how)

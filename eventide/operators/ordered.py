@@ -31,14 +31,15 @@ def bucket_column(df: DataFrame, bucket_on, buckets: int | None = None,
                   min_width: int = 1) -> Column:
     """Bucket number of each row: equal-width ranges of ``bucket_on``.
 
-    The range of ``bucket_on`` is read once (two numbers come back to the
-    driver) and cut into ``buckets`` pieces, each at least ``min_width``
-    wide. By default there are as many buckets as shuffle partitions, and at
+    The range that holds all but the lowest and highest hundredth of the rows
+    is read once (two numbers come back to the driver) and cut into
+    ``buckets`` pieces, each at least ``min_width`` wide. Rows outside it go to
+    one more bucket on either side, so far-off values do not widen the others. By default there are as many buckets as shuffle partitions, and at
     least four per core, so bucket size follows the partition size the
     session is tuned for.
     """
     col = _as_col(bucket_on)
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    row = df.agg(F.percentile_approx(col, 0.01, 1000).alias("lo"), F.percentile_approx(col, 0.99, 1000).alias("hi")).first()
     lo, hi = row["lo"], row["hi"]
     if lo is None:
         return F.lit(0).cast("long")
@@ -47,7 +48,8 @@ def bucket_column(df: DataFrame, bucket_on, buckets: int | None = None,
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(partitions, 4 * spark.sparkContext.defaultParallelism)
     width = max(int(min_width), int(math.ceil((hi - lo + 1) / max(1, buckets))), 1)
-    return F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
+    inside = F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.greatest(F.lit(-1), F.least(inside, F.lit(buckets)))
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:

@@ -38,13 +38,14 @@ def nest_profiles(long: DataFrame, snapshot: str) -> DataFrame:
 def publish_profiles(merged: DataFrame, snapshot: str, table_path: str, store, batch_id: int) -> None:
     """Write merged profiles as a new snapshot and publish one feature string per user.
 
-    The snapshot is appended to the profile table folder; the features go to
+    The snapshot replaces what the same ``batch_id`` wrote to the profile
+    table's folder before, if anything; the features go to
     a keyed store (``eventide.streaming.store.KeyedStore``), replacing each
     user's previous value. ``batch_id`` identifies this publication, so
     repeating it rewrites the same values.
     """
     nested = nest_profiles(merged, snapshot)
-    nested.write.mode("append").parquet(table_path)
+    nested.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
     features = nested.select("user_id", F.lit(snapshot).alias("snapshot"),
                              encode_histogram(F.col("prefs")).alias("features"))
     store.upsert(features, batch_id)

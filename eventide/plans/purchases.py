@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.features import encode_histogram
 from eventide.functions.lines import decimal_int, purchase_fields
 from eventide.operators.histograms import attribute_histogram
-from eventide.operators.lookup import bounded_broadcast, one_row_per_key
+from eventide.operators.lookup import one_row_per_key
 from eventide.sources.tables import read_table
 
 PRODUCT_ATTRS = ["aisle_id", "department_id"]
@@ -65,9 +65,7 @@ def bad_purchases(lines: DataFrame) -> DataFrame:
 
 def _dimension_side(dim: DataFrame, as_text: bool) -> DataFrame:
     attrs = [F.col(a).cast("string").alias(a) if as_text else F.col(a) for a in PRODUCT_ATTRS]
-    side = dim.select(F.col("product_id").alias("_pid"), *attrs)
-    side, _ = bounded_broadcast(side)
-    return side
+    return dim.select(F.col("product_id").alias("_pid"), *attrs)
 
 
 MISSING_POLICIES = ("drop", "keep", "error")
@@ -78,8 +76,8 @@ def enrich(purchases: DataFrame, dim: DataFrame, as_text: bool = True,
     """Join parsed purchases to the dimension.
 
     The product field is matched as canonical decimal text of the id, turned
-    into an int on the fact side so the join hashes integers. The dimension
-    is broadcast only after its row count is checked. With ``as_text`` the
+    into an int on the fact side so the join hashes integers. Spark
+    broadcasts the dimension if its size allows. With ``as_text`` the
     attributes come back as text, otherwise in their stored type.
 
     ``on_missing`` decides what happens to a purchase of an unknown product:
@@ -104,7 +102,7 @@ def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:
     The id list is broadcast after a size check, so a product that a third
     of all lines name causes no skewed shuffle partition.
     """
-    ids, _ = bounded_broadcast(dim.select(F.col("product_id").alias("_pid")))
+    ids = dim.select(F.col("product_id").alias("_pid"))
     facts = purchases.withColumn("_pid", decimal_int(F.col("product_id")))
     return facts.join(ids, "_pid", "left_anti").select("seq", "user_id", "product_id")
 

@@ -21,17 +21,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Present a stored table as a stream.
 
-    Streaming file sources read folders, so the table's folder is read with a
-    file-name filter. With ``trigger(availableNow=True)`` the stream processes
-    everything present and stops, which lets batch and streaming jobs share
-    one source.
+    A table stored as a folder of part files is streamed as that folder, a
+    single file by its name within the folder that holds it. With
+    ``trigger(availableNow=True)`` the stream processes everything present and
+    stops, which lets batch and streaming jobs share one source.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(data_dir, name)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if any(file.endswith(f"/{name}.parquet") for file in stored.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,

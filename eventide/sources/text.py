@@ -46,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, mode: str = "FAILFAST"
     return (spark.read.schema(schema)
             .option("header", "false").option("mode", mode)
             .option("enforceSchema", "true")
+            .option("columnPruning", "false")  # else short lines pass when few columns are read
             .csv(path))
 
 
@@ -56,4 +57,6 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv_lines(df: DataFrame, path: str) -> None:
     """Write rows as headerless CSV text files; a null becomes an empty field."""
-    df.write.mode("errorifexists").option("header", "false").option("lineSep", "\n").csv(path)
+    (df.write.mode("errorifexists").option("header", "false").option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))

@@ -12,16 +12,18 @@ def run_available(query: StreamingQuery) -> dict:
     Returns totals over the run's progress reports: input rows and rows
     dropped by the watermark.
     """
-    query.awaitTermination()
+    reports: dict[int, dict] = {}
+    ended = False
+    while not ended:
+        # Spark keeps only the latest reports, so they are gathered as they come.
+        ended = query.awaitTermination(0.5)
+        reports.update((p["batchId"], p) for p in query.recentProgress)
     if query.exception():
         raise query.exception()
-    totals = {"input_rows": 0, "rows_dropped_by_watermark": 0, "batches": 0}
-    for p in query.recentProgress:
-        totals["batches"] += 1
-        totals["input_rows"] += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            totals["rows_dropped_by_watermark"] += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return totals
+    dropped = [int(op.get("numRowsDroppedByWatermark", 0) or 0)
+               for p in reports.values() for op in p.get("stateOperators", []) or []]
+    return {"input_rows": sum(int(p.get("numInputRows", 0) or 0) for p in reports.values()),
+            "rows_dropped_by_watermark": sum(dropped), "batches": len(reports)}
 
 
 def to_folder(stream: DataFrame, folder: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:

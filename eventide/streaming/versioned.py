@@ -1,6 +1,6 @@
 """State carried between micro-batches as versioned Parquet folders.
 
-Batch ``n`` reads the newest version below ``n`` and writes version ``n``,
+Batch ``n`` reads version ``n - 1`` and writes version ``n``,
 replacing any earlier attempt, so a replayed batch sees the same state and
 writes the same result.
 """
@@ -13,18 +13,27 @@ from pyspark.sql.utils import AnalysisException
 
 def latest_version(spark: SparkSession, folder: str, schema: str,
                    before: int | None = None) -> DataFrame | None:
-    """Rows of the newest version (below ``before`` if given), or None."""
-    try:
-        stored = spark.read.schema(schema + ", version long").parquet(folder)
-    except AnalysisException:
+    """Rows of the newest version, or of the one just below ``before``.
+
+    Every micro-batch writes a version, so batch ``n`` needs version ``n - 1``
+    and reads no other. Only the first batch, or a job that never ran, has no
+    state (None); state that should be there and is not stops the job.
+    """
+    if before == 0:
         return None
-    versions = stored.select("version").distinct()
+    path = folder if before is None else f"{folder}/version={before - 1}"
+    try:
+        stored = spark.read.schema(schema + (", version long" if before is None else "")).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if before is None:
+            return None
+        raise RuntimeError(f"the state of batch {before - 1} is missing: {path}") from e
     if before is not None:
-        versions = versions.where(F.col("version") < before)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col("version") == latest).drop("version")
+        return stored
+    latest = stored.agg(F.max("version")).first()[0]
+    return None if latest is None else stored.where(F.col("version") == latest).drop("version")
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> None:

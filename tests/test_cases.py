@@ -24,31 +24,28 @@ def _purchases(spark, rows):
     return spark.createDataFrame(data, "seq long, arrived_at timestamp, value string")
 
 
-# Made-up products whose aisles and departments give four users known counts.
-STAND_IN = {
-    "99623": "11266/117/19 196/77/7 19660/115/7",
-    "189408": "21616/123/4 24799/120/16 28465/120/16 508/50/19 10246/83/4 21903/123/4 432/91/16 24852/24/4",
-    "19376": "46676/120/16 35842/31/7 5646/106/12 47209/24/4 24382/89/13",
-    "111036": "24838/91/16 37067/24/4 11520/86/16",
+# Made up for the test: per user, (product, aisle, department) of each purchase.
+BASKETS = {
+    "ann": [(1, 10, 3), (2, 10, 3), (3, 11, 4)],
+    "ben": [(4, 12, 4), (5, 10, 3), (6, 13, 5), (7, 13, 5)],
 }
 
 
 def test_known_preferences(spark):
     lines, products = [], []
-    for user, items in STAND_IN.items():
-        for item in items.split():
-            pid, aisle, dept = item.split("/")
+    for user, items in BASKETS.items():
+        for pid, aisle, dept in items:
             lines.append(f"{user},{pid}")
-            products.append((int(pid), f"p{pid}", int(aisle), int(dept)))
+            products.append((pid, f"p{pid}", aisle, dept))
     dim = purchases.product_dimension(spark.createDataFrame(
         products, "product_id int, product_name string, aisle_id int, department_id int"))
     enriched = purchases.enrich(purchases.good_purchases(_purchases(spark, lines)), dim)
     got = {r.user_id: (r.n_purchases, r.features)
            for r in purchases.window_features(enriched).collect()}
-    assert got["99623"] == (3, f"aisle_id|115_1,117_1,77_1{SOH}department_id|19_1,7_2")
-    assert got["189408"][0] == 8
-    assert got["189408"][1].endswith("department_id|16_3,19_1,4_4")
-    assert got["111036"] == (3, f"aisle_id|24_1,86_1,91_1{SOH}department_id|16_2,4_1")
+    assert got == {
+        "ann": (3, f"aisle_id|10_2,11_1{SOH}department_id|3_2,4_1"),
+        "ben": (4, f"aisle_id|10_1,12_1,13_2{SOH}department_id|3_1,4_1,5_2"),
+    }
 
 
 def test_preference_edge_rows(spark):
@@ -212,11 +209,13 @@ def test_orders_csv_fails_fast(spark, scratch):
         .coalesce(1).write.text(path)
     with pytest.raises(Exception):
         read_orders_csv(spark, path).collect()
+    with pytest.raises(Exception):
+        read_orders_csv(spark, path).groupBy("user_id").count().collect()
 
 
 def test_orders_csv_keeps_text(spark, scratch):
     path = f"{scratch}/orders"
-    spark.createDataFrame([("2539329,1,prior,1,2,08,1.0",), ("2,1,prior,2,3,07,",)], "value string") \
+    spark.createDataFrame([("17,1,prior,1,2,08,1.0",), ("2,1,prior,2,3,07,",)], "value string") \
         .coalesce(1).write.text(path)
     rows = read_orders_csv(spark, path).collect()
     assert rows[0].order_hour_of_day == "08" and rows[0].days_since_prior_order == "1.0"
@@ -254,10 +253,10 @@ def test_publish_profiles(spark, scratch):
                                     ("v", "aisle_id", "4", 5)], "user_id string, attr string, value string, cnt long")
     store = KeyedStore(f"{scratch}/store", ["user_id"])
     publish_profiles(merged, "2026-03-03", f"{scratch}/profiles", store, batch_id=1)
-    publish_profiles(merged, "2026-03-03", f"{scratch}/again", store, batch_id=1)
+    publish_profiles(merged, "2026-03-03", f"{scratch}/profiles", store, batch_id=1)
     got = {r.user_id: r.features for r in store.read(spark).collect()}
     assert got == {"u": f"aisle_id|3_2{SOH}department_id|9_1", "v": "aisle_id|4_5"}
-    back = profile_entries(spark.read.parquet(f"{scratch}/profiles"))
+    back = profile_entries(spark.read.parquet(f"{scratch}/profiles").drop("batch"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in merged.collect())
 
 
