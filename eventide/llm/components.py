@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b`` of one orderable type; direction,
     repeats and self-links do not matter. Returns ``node`` and ``component``
-    for every node with a link to another one.
+    for every node that can reach a smaller one.
 
     Each round hangs the larger neighbours of a node on its least neighbour,
     then the smaller ones. Stars merge until every node hangs on its
