@@ -36,26 +36,36 @@ def sliding(df: DataFrame, keys: list[str], time_col: str, size: str, slide: str
     return _flat(grouped, keys)
 
 
-def horizon_counts(df: DataFrame, keys: list[str], time_col: str,
-                   horizons: dict[str, int], slide: str = "1 second") -> DataFrame:
-    """Counts over several trailing horizons at every window end, in one pass.
-
-    ``horizons`` maps an output column to a horizon in seconds. For each key
-    and window end ``e`` (a multiple of ``slide``), the column counts rows with
-    time in ``[e - h, e)``. One sliding window of the longest horizon carries
-    all counts, so the data is expanded and shuffled once, not once per
-    horizon. Rows exist for every end with at least one row in the longest
-    horizon.
+def step_counts(df: DataFrame, keys: list[str], time_col: str, slide: str = "1 second") -> DataFrame:
+    """Rows per key and ``slide`` long step, as ``(keys..., step_start, n)``."""
+    counted = df.groupBy(*keys, F.window(time_col, slide)).agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(*keys, F.col("window.start").alias("step_start"), "n")
+
+
+def horizon_sums(steps: DataFrame, keys: list[str], horizons: dict[str, int],
+                 slide: str = "1 second") -> DataFrame:
+    """Counts over several trailing horizons at every window end, from :func:`step_counts`.
+
+    ``horizons`` maps an output column to a horizon in seconds, a multiple of
+    ``slide``. For each key and window end ``e`` (a multiple of ``slide``), the
+    column counts rows with time in ``[e - h, e)``. One sliding window of the
+    longest horizon carries all counts. Rows exist for every end with at least
+    one row in the longest horizon.
     """
     longest = max(horizons.values())
-    end = F.col("window.end")
-    t = F.col(time_col)
-    aggs = [F.count_if(t >= end - F.make_dt_interval(secs=F.lit(h))).alias(name)
-            for name, h in horizons.items()]
-    grouped = df.groupBy(*keys, F.window(time_col, f"{longest} seconds", slide)).agg(*aggs)
+    end, t = F.col("window.end"), F.col("step_start")
+    aggs = [F.sum(F.when(t >= end - F.make_dt_interval(secs=F.lit(h)), F.col("n")).otherwise(0))
+            .cast("long").alias(name) for name, h in horizons.items()]
+    grouped = steps.groupBy(*keys, F.window("step_start", f"{longest} seconds", slide)).agg(*aggs)
     return grouped.select(*keys, F.col("window.end").alias("window_end"), *horizons.keys())
 
 
+def horizon_counts(df: DataFrame, keys: list[str], time_col: str,
+                   horizons: dict[str, int], slide: str = "1 second") -> DataFrame:
+    """:func:`horizon_sums` of the rows of ``df``: counted per step first, so only counts are copied."""
+    return horizon_sums(step_counts(df, keys, time_col, slide), keys, horizons, slide)
+
+
 def stream_tumbling(df: DataFrame, keys: list[str], time_col: str, size: str, delay: str,
                     aggs: list[Column]) -> DataFrame:
     """Tumbling windows under Spark's watermark, for append output on streams.

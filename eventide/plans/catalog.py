@@ -35,15 +35,18 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("skip") & F.col("reason").isNotNull()).select("line_no", "value", "reason")
 
 
-def load_catalog(csv_lines: DataFrame, table_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+def load_catalog(csv_lines: DataFrame, table_path: str, rejects_path: str,
+                 columns: list[str] = PRODUCT_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Append valid catalog rows to a products table and write the rejects.
 
+    With ``line_no`` among ``columns`` the table also tells which row came last.
+
     The checked lines are computed once per write; both outputs are Parquet
     folders, so the work is split over tasks and a failed task is retried
     without duplicates.
     """
     checked = checked_lines(csv_lines)
-    append_table(valid_rows(checked).select(*PRODUCT_COLUMNS), table_path)
+    append_table(valid_rows(checked).select(*columns), table_path)
     rejected_rows(checked).write.mode("append").parquet(rejects_path)
     return valid_rows(checked), rejected_rows(checked)
 
@@ -174,6 +177,11 @@ WITH l AS (
 
 CATALOG_LOAD_SQL = _CHECKED_CTE + "SELECT * FROM loaded"
 
+CATALOG_LATEST_SQL = _CHECKED_CTE + """
+SELECT DISTINCT ON (product_id) product_id, product_name, aisle_id, department_id FROM loaded
+ORDER BY product_id, line_no DESC
+"""
+
 CATALOG_REJECTED_LINES_SQL = _CHECKED_CTE + "SELECT line_no, value FROM checked WHERE NOT ok"
 
 CATALOG_APPEND_DB_SQL = _CHECKED_CTE + """

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.features import encode_histogram
 from eventide.operators.histograms import merge_histograms
 from eventide.plans import purchases
+from eventide.session import fresh_dir
 from eventide.sources.tables import read_table
+from eventide.streaming.store import KeyedStore
 
 
 def profile_entries(profiles: DataFrame) -> DataFrame:
@@ -51,6 +53,18 @@ def publish_profiles(merged: DataFrame, snapshot: str, table_path: str, store, b
     store.upsert(features, batch_id)
 
 
+def refresh_and_publish(bought: DataFrame, table_path: str, snapshot: str, store, batch_id: int) -> None:
+    """Add new purchases to each user's latest stored profile; store and publish the result.
+
+    ``bought`` is the long-form histogram of the new purchases. Only what
+    earlier batches wrote to the profile table counts as stored, so a
+    repeated batch adds its purchases to the same profiles as before.
+    """
+    earlier = bought.sparkSession.read.parquet(table_path).where(F.col("batch") < batch_id)
+    old = profile_entries(latest_snapshot_rows(earlier))
+    publish_profiles(merge_histograms(old, bought, keys=["user_id"]), snapshot, table_path, store, batch_id)
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profile_store", ["user_id", "snapshot", "prefs", "updated_at"])
 
@@ -74,6 +88,17 @@ def profile_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_histograms(old, new, keys=["user_id"])
 
 
+def profile_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature store after refreshing and publishing all profiles, the batch run twice."""
+    base = fresh_dir(spark, "profile-refresh")
+    _profiles(spark, data_dir).write.parquet(f"{base}/profiles/batch=0")
+    store = KeyedStore(f"{base}/features", ["user_id"])
+    bought = purchases.user_attribute_histogram(spark, data_dir)
+    for _ in range(2):  # as after a failure
+        refresh_and_publish(bought, f"{base}/profiles", "refreshed", store, batch_id=1)
+    return store.read(spark).select("user_id", "features")
+
+
 MERGE_SNAPSHOTS_SQL = """
 SELECT user_id, e.attr AS attr, e.value AS value, sum(e.cnt)::BIGINT AS cnt
 FROM (SELECT user_id, unnest(prefs) AS e FROM profile_store)
@@ -117,3 +142,13 @@ FROM (SELECT * FROM old UNION ALL SELECT * FROM new) GROUP BY ALL
 """
 
 PROFILE_REFRESH_SQL = purchases._ENRICHED_CTE + PROFILE_REFRESH_SQL_TAIL
+
+PROFILE_PUBLISH_SQL = "WITH merged AS (" + PROFILE_REFRESH_SQL + """), parts AS (
+  SELECT user_id, attr, attr || '|' || string_agg(value || '_' || cnt, ',' ORDER BY value) AS part
+  FROM merged WHERE attr IS NOT NULL AND value IS NOT NULL GROUP BY user_id, attr
+), features AS (
+  SELECT user_id, string_agg(part, chr(1) ORDER BY attr) AS features FROM parts GROUP BY user_id
+)
+SELECT user_id, coalesce(features, '') AS features
+FROM (SELECT DISTINCT user_id FROM merged) LEFT JOIN features USING (user_id)
+"""

@@ -107,6 +107,19 @@ def unknown_products(purchases: DataFrame, dim: DataFrame) -> DataFrame:
     return facts.join(ids, "_pid", "left_anti").select("seq", "user_id", "product_id")
 
 
+def set_aside(lines: DataFrame, dim: DataFrame) -> DataFrame:
+    """Lines the preference job cannot use, unchanged, with the reason.
+
+    The reason is ``bad`` for lines that cannot be parsed and
+    ``unknown_product`` for those whose product is not in the dimension.
+    """
+    ids = dim.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_known"))
+    parsed = parse_purchases(lines).withColumn("_pid", F.when(F.col("ok"), decimal_int(F.col("product_id"))))
+    return (parsed.join(ids, "_pid", "left").where(~F.col("ok") | F.col("_known").isNull())
+            .select("seq", "arrived_at", "value",
+                    F.when(F.col("ok"), "unknown_product").otherwise("bad").alias("reason")))
+
+
 def window_counts(enriched: DataFrame, keys: list[str] | None = None,
                   window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
     """Long-form counts per (keys, window_start, a, v).

@@ -103,7 +103,7 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     PreferenceState`), and the changed users' feature strings are upserted
     into ``store``. With ``side_target`` a second query sends the enriched
     rows to a console or log sink; with ``quarantine`` (a folder) unparsable
-    lines and lines naming an unknown product are appended below it.
+    lines and lines naming an unknown product are appended there, with the reason.
     Restarting from ``checkpoint`` resumes after the last committed batch;
     replaying a batch rewrites the same state and store values.
     """
@@ -122,10 +122,7 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
         queries.append(stream_rows(enriched, side_target, f"{checkpoint}/side",
                                    trigger={"availableNow": True}))
     if quarantine:
-        bad = purchases.bad_purchases(lines)
-        unknown = purchases.unknown_products(purchases.good_purchases(lines), dimension)
-        queries.append(to_folder(bad, f"{quarantine}/bad_lines", f"{checkpoint}/bad"))
-        queries.append(to_folder(unknown, f"{quarantine}/unknown_products", f"{checkpoint}/unknown"))
+        queries.append(to_folder(purchases.set_aside(lines, dimension), quarantine, f"{checkpoint}/quarantine"))
     return queries
 
 

@@ -63,6 +63,13 @@ class WatermarkedTumbling:
                   .agg(F.count(F.lit(1)).alias("n")))
         merged = (open_windows.select("key", "start_ms", "n").unionByName(counts)
                   .groupBy("key", "start_ms").agg(F.sum("n").alias("n")))
+        self._close(merged, carried, batch_max, batch_id)
+        marked.unpersist()
+        good.unpersist()
+
+    def _close(self, merged: DataFrame, carried: int | None, batch_max: int | None, batch_id: int) -> None:
+        """Emit the windows that the watermark has reached after this batch; carry the others."""
+        spark = merged.sparkSession
         maxima = [v for v in (carried, batch_max) if v is not None]
         new_max = max(maxima) if maxima else None
         if new_max is None:
@@ -75,8 +82,6 @@ class WatermarkedTumbling:
                                   F.lit(None).cast("long").alias("max_ms"))
         marker = spark.createDataFrame([("max", None, None, None, new_max)], _STATE_SCHEMA)
         write_version(state.unionByName(marker), f"{self.folder}/state", batch_id)
-        marked.unpersist()
-        good.unpersist()
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start over a stream of timed lines delivered in line order."""

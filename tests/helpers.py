@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["purchase_lines", "product_rows", "product_csv", "order_log", "timed_lines",
-          "session_ticks", "word_tally", "word_codes", "topic_records", "profile_store"]
+          "session_ticks", "word_tally", "word_codes", "topic_records", "profile_store",
+          "orders", "lineitem", "part"]
 
 
 def data_root() -> str:

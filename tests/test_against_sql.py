@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import catalog, orders, profiles, purchases, streams, ticks, timed, words
+from eventide.plans import backfill, catalog, orders, profiles, purchases, streams, ticks, timed, words
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -52,6 +52,9 @@ CASES = [
     (ticks.tick_event_time, ticks.TICK_EVENT_TIME_SQL),
     (ticks.tick_tumbling_sum, ticks.TICK_TUMBLING_SUM_SQL),
     (ticks.ms_session_sums, ticks.MS_SESSION_SUMS_SQL),
+    (profiles.profile_refresh_publish, profiles.PROFILE_PUBLISH_SQL),
+    (backfill.order_history_preferences, backfill.ORDER_HISTORY_SQL),
+    (backfill.catalog_to_preferences, backfill.CATALOG_TO_PREFERENCES_SQL),
     (streams.table_as_stream, words.TABLE_AS_STREAM_SQL),
     (streams.stream_word_join, words.WORD_JOIN_SQL),
     (streams.word_join_append_folder, words.WORD_JOIN_APPEND_SQL),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from eventide.plans import purchases, timed, topic
 from eventide.sources.tables import read_table, stream_folder
-from eventide.streaming import jobs
+from eventide.streaming import additions, jobs
 from eventide.streaming.runs import run_available
 from eventide.streaming.sessions import EventTimeSessions
+from eventide.streaming.sliding import WatermarkedSliding
 from eventide.streaming.store import KeyedStore
 from tests.helpers import spark_rows
 
@@ -198,10 +199,10 @@ def test_preference_quarantine(spark, small_dir, scratch):
     for q in jobs.preference_stream(stream, dim, store, f"{scratch}/ckpt", side_target=None,
                                     quarantine=f"{scratch}/q"):
         run_available(q)
-    bad = spark.read.parquet(f"{scratch}/q/bad_lines")
-    unknown = spark.read.parquet(f"{scratch}/q/unknown_products")
-    assert spark_rows(bad) == spark_rows(purchases.bad_purchase_lines(spark, small_dir))
-    assert spark_rows(unknown) == spark_rows(purchases.unknown_product_lines(spark, small_dir))
+    aside = spark.read.parquet(f"{scratch}/q")
+    bad, unknown = aside.where("reason = 'bad'"), aside.where("reason = 'unknown_product'")
+    assert spark_rows(bad.drop("reason")) == spark_rows(purchases.bad_purchase_lines(spark, small_dir))
+    assert spark_rows(unknown.select("seq")) == spark_rows(purchases.unknown_product_lines(spark, small_dir).select("seq"))
 
 
 def test_word_join_folder_restart(spark, small_dir, scratch):
@@ -264,3 +265,53 @@ def test_line_ingest_restart(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     assert got.where("received_at IS NULL").count() == 0
     assert spark_rows(got.select("value")) == spark_rows(lines.select("value"))
+
+
+def test_streams_of_additions_restart(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "timed_lines", ["line_no", "arrived_at", "value"])
+    job = WatermarkedSliding(f"{scratch}/sliding", f"{scratch}/ckpt-s")
+
+    def start():
+        stream = stream_folder(spark, f"{scratch}/landing/chunk-*", lines.schema, max_files_per_trigger=1)
+        return [additions.horizon_stream(stream, f"{scratch}/h", f"{scratch}/ckpt-h"),
+                additions.running_count_stream(stream, f"{scratch}/r", f"{scratch}/ckpt-r"), job.start(stream)]
+
+    _restart_twice(spark, lines, "line_no", scratch, start)
+    assert spark_rows(additions.horizons(spark, f"{scratch}/h")) == spark_rows(timed.multi_horizon_counts(spark, small_dir))
+    counted = spark.read.parquet(f"{scratch}/r/lines").select("line_no", "value", "running_count")
+    assert spark_rows(counted) == spark_rows(timed.running_line_count(spark, small_dir))
+    job.flush(spark)
+    report = job.report(spark)
+    assert report.count() == report.select("key", "window_start", "dropped").distinct().count()
+    both = report.groupBy("key", "window_start", "window_end").agg(F.sum("n").alias("n"))
+    assert spark_rows(both) == spark_rows(timed.timed_sliding_counts(spark, small_dir))
+
+
+def test_totals_before_a_batch_cover_folded_ones(spark, scratch):
+    sums = additions.Additions(scratch, fold=2)
+    for i in range(5):
+        before = sums.total_before(spark, i)
+        assert (before.first()["n"] if i else before) == (i or None)
+        sums.add(spark.createDataFrame([("a", 1)], "k string, n long"), i)
+    assert sums.total(spark).first()["n"] == 5
+
+
+def test_sessions_join_across_batches(spark, scratch):
+    # Times are made up: the second batch closes the gap between two sessions of the first.
+    for i, rows in enumerate([[("a", 1, 1), ("a", 7, 1), ("a", 20, 1)], [("a", 4, 5), ("b", 4, 0)]]):
+        spark.createDataFrame(rows, "key string, ts_ms long, v int").coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        stream = stream_folder(spark, f"{scratch}/in/*", "key string, ts_ms long, v int", max_files_per_trigger=1)
+        run_available(additions.tick_session_stream(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert spark_rows(additions.tick_sessions(spark, f"{scratch}/out")) == [
+        ("a", 1, 10, 7, 3), ("a", 20, 23, 1, 1), ("b", 4, 7, 0, 1)]
+
+
+def test_sliding_windows_drop_only_where_closed(spark, scratch):
+    # Made-up lines: after 10 s the watermark stands at 5 s, so 3.5 s still counts in the window that ends at 6 s.
+    job = WatermarkedSliding(f"{scratch}/job", f"{scratch}/ckpt")
+    for i, values in enumerate([["3200 a x", "10000 b x"], ["3500 a x", "bad"]]):
+        rows = spark.createDataFrame([(10 * i + k, v) for k, v in enumerate(values)], "line_no long, value string")
+        job.process(rows.withColumn("arrived_at", F.current_timestamp()), i)
+    job.flush(spark)
+    found = {(r.window_start.second, r.dropped): r.n for r in job.report(spark).where("key = 'a'").collect()}
+    assert found == {(1, False): 1, (2, False): 1, (3, False): 2, (1, True): 1, (2, True): 1}
