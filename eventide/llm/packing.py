@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -23,50 +24,70 @@ from eventide.llm.storage import stored
 from eventide.sources.tables import read_table
 
 KNOWN_WORDS = 400_000
+TOGETHER = 64  # texts whose new words are encoded in one go
 MARKS = b".,;:!?#$%&*|"
+LAST_LATIN = "\u024f"
+# Byte-level tokenizers write printable bytes as themselves and the others as the letters from U+0100 on.
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    For tokenizers that lower-case and never join characters across white
-    space, nor letters with marks after them: each word is encoded once,
-    without its closing marks, and then remembered. Of the words seen, the
-    recent ones are kept.
+    For byte-pair tokenizers that lower-case, never join characters across white
+    space, nor letters with marks after them, and keep runs of letters whole as
+    byte-level letters: each word is encoded once, without its closing marks,
+    and then remembered. Of the words seen, the recent ones are kept.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self._normalize = self._tokenizer.normalizer.normalize_str
+        self._tokenize = self._tokenizer.model.tokenize
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
-    def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode().lower().split()
-        new = {w for w in words if w not in self._recent}
-        if new:
-            if len(self._recent) + len(new) > KNOWN_WORDS:
-                self._older, self._recent = self._recent, {}
-                new = set(words)
-            self._learn(new)
-        return b"".join(map(self._recent.__getitem__, words))
+    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
+        split = [(text or "").encode().lower().split() for text in texts]
+        new = set().union(*split).difference(self._recent)
+        if len(self._recent) + len(new) > KNOWN_WORDS:
+            self._older, self._recent = self._recent, {}
+            new = set().union(*split)
+        self._learn(new)
+        return [b"".join(map(self._recent.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+        recent, older, marked, parts = self._recent, self._older, [], set()
         for word in words:
-            if word in self._older:
-                self._recent[word] = self._older[word]
+            if word in older:
+                recent[word] = older[word]
                 continue
             core = word.rstrip(MARKS)
             # Only after an ASCII letter or digit is it certain that the marks stand alone.
-            parts[word] = (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
-        missing = [p for p in {p for pair in parts.values() for p in pair} if p and p not in self._recent]
-        found = self._tokenizer.encode_batch([p.decode() for p in missing], add_special_tokens=False)
-        self._recent.update((p, np.array(f.ids, dtype="<u4").tobytes()) for p, f in zip(missing, found))
-        for word, (core, marks) in parts.items():
-            if marks:
-                self._recent[word] = self._recent[core] + self._recent[marks]
+            if len(core) < len(word) and core[-1:].isalnum():
+                marked.append((word, core, word[len(core):]))
+                parts.update(marked[-1][1:])
+            else:
+                parts.add(word)
+        others, normalize, tokenize = [], self._normalize, self._tokenize
+        for part in parts.difference(recent):
+            if part.isalpha():  # a to z only
+                letters = part.decode()
+            else:
+                letters = normalize(part.decode())
+                if not letters.isalpha() or max(letters) > LAST_LATIN:
+                    others.append(part)
+                    continue
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in tokenize(letters)]
+            recent[part] = pack(f"<{len(ids)}I", *ids)
+        for part, found in zip(others, self._tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)):
+            recent[part] = pack(f"<{len(found.ids)}I", *found.ids)
+        for word, core, marks in marked:
+            recent[word] = recent[core] + recent[marks]
 
 
 def cut_pieces(docs: DataFrame, keep: list[str], tokenizer_json: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -83,11 +104,12 @@ def cut_pieces(docs: DataFrame, keep: list[str], tokenizer_json: str, max_tokens
         ids_of = WordIds(tokenizer_json)
         for batch in texts:
             out = []
-            for text in batch:
-                ids = ids_of(text) + end
-                parts = [ids[i:i + size] for i in range(0, len(ids), size)]
-                out.append([{"piece": k, "start": k * max_tokens, "length": len(p) // 4, "ids_crc32": crc32(p)}
-                            for k, p in enumerate(parts)])
+            for i in range(0, len(batch), TOGETHER):
+                for ids in ids_of(batch.iloc[i:i + TOGETHER]):
+                    ids += end
+                    parts = [ids[i:i + size] for i in range(0, len(ids), size)]
+                    out.append([{"piece": k, "start": k * max_tokens, "length": len(p) // 4, "ids_crc32": crc32(p)}
+                                for k, p in enumerate(parts)])
             yield pd.Series(out)
 
     return docs.select(row, pieces(F.col("text").cast("string")).alias("p")).select("row", F.inline("p"))
