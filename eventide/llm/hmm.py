@@ -53,26 +53,29 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class Symbols(dict[str, int]):
+    """Frequent words with symbols of their own; other words get that of their ending."""
+
+    def __missing__(self, word: str) -> int:
+        return len(self) + crc32(word[-3:].encode()) % ENDINGS
+
+
 @dataclass
 class Vocabulary:
     """Frequent words with their counts; the totals of each symbol; sizes of the whole vocabulary."""
 
-    symbol: dict[str, int]
+    symbol: Symbols
     counts: np.ndarray
     tokens_of: np.ndarray
     words_of: np.ndarray
     n_tokens: int
     n_words: int
 
-    def __call__(self, word: str) -> int:
-        found = self.symbol.get(word)
-        return len(self.symbol) + crc32(word[-3:].encode()) % ENDINGS if found is None else found
-
 
 def build_vocabulary(counts: DataFrame, own: int = 1 << 15) -> Vocabulary:
     """Give the ``own`` most frequent words symbols; sum up the rest by ending."""
     top = counts.orderBy(F.col("n").desc(), "word").limit(own).collect()
-    symbol = {r["word"]: i for i, r in enumerate(top)}
+    symbol = Symbols((r["word"], i) for i, r in enumerate(top))
     total = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     ending = F.crc32(F.encode(F.substring("word", -3, 3), "utf-8")) % ENDINGS
     tokens, words = np.zeros(len(symbol) + ENDINGS), np.zeros(len(symbol) + ENDINGS)
@@ -110,21 +113,21 @@ class Model:
         return out
 
     def expected_counts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over equally long symbol sequences: expected starts, steps, and states by position."""
-        n, length = texts.shape
-        emit = self.emit[texts]
-        ahead, scale = np.empty(emit.shape), np.empty((n, length, 1))
+        """Forward-backward over equally long symbol sequences, the columns of ``texts``: expected starts, steps, and states by position."""
+        length, n = texts.shape
+        emit, ones = self.emit[texts], np.ones((len(self.start), 1))
+        ahead, back, steps = np.empty(emit.shape), np.ones(emit.shape[1:]), np.zeros_like(self.step)
         for t in range(length):
-            now = (ahead[:, t - 1] @ self.step if t else self.start) * emit[:, t]
-            scale[:, t] = now.sum(axis=1, keepdims=True)
-            ahead[:, t] = now / scale[:, t]
-        back, steps = np.ones((n, emit.shape[2])), np.zeros_like(self.step)
+            now = (ahead[t - 1] @ self.step if t else self.start) * emit[t]
+            scale = 1 / (now @ ones)
+            np.multiply(now, scale, out=ahead[t])
+            emit[t] *= scale
         for t in range(length - 2, -1, -1):
-            following = emit[:, t + 1] * back / scale[:, t + 1]
-            steps += self.step * (ahead[:, t].T @ following)
+            following = emit[t + 1] * back
+            steps += ahead[t].T @ following
             back = following @ self.step.T
-            ahead[:, t] *= back
-        return ahead[:, 0].sum(axis=0), steps, ahead
+            ahead[t] *= back
+        return ahead[0].sum(axis=0), steps * self.step, ahead
 
 
 def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 4, window: int = 128) -> Model:
@@ -149,7 +152,7 @@ def train(sequences: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds:
                         by_size.setdefault(len(text[i:i + window]), []).append(text[i:i + window])
                 for parts in by_size.values():
                     for i in range(0, len(parts), 2048):
-                        block = np.stack(parts[i:i + 2048])
+                        block = np.stack(parts[i:i + 2048], axis=1)
                         start, steps, where = now.expected_counts(block)
                         counts[n_symbols] += start
                         counts[n_symbols + 1:] += steps
@@ -187,7 +190,7 @@ def score_documents(docs: DataFrame, training: str = "not held_out", states: int
                 part, symbols, rare = batch.iloc[i:i + 1000], [], []
                 for text in part["text"]:
                     words = _words(text)
-                    found = np.fromiter(map(known, words), dtype=np.int32, count=len(words))
+                    found = np.fromiter(map(known.symbol.__getitem__, words), dtype=np.int32, count=len(words))
                     symbols.append(found)
                     rare.append(" ".join([words[k] for k in np.flatnonzero(found >= len(known.symbol))]))
                 yield part.drop(columns="text").assign(symbols=symbols, rare=np.array(rare, dtype=object))
