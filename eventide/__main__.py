@@ -13,10 +13,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from eventide.plans import catalog, orders, profiles, purchases, streams, ticks, timed, topic, words
+from eventide.plans import backfill, catalog, orders, profiles, purchases, streams, ticks, timed, topic, words
 from eventide.session import build_session
 
-MODULES = (purchases, timed, orders, words, topic, profiles, catalog, ticks, streams)
+MODULES = (purchases, timed, orders, words, topic, profiles, catalog, ticks, streams, backfill)
 
 
 def available_jobs() -> dict:
