@@ -10,13 +10,16 @@ then look up their place by their number among the documents of their length.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from struct import pack
+from itertools import accumulate, chain, pairwise
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -25,69 +28,68 @@ from eventide.sources.tables import read_table
 
 KNOWN_WORDS = 400_000
 TOGETHER = 64  # texts whose new words are encoded in one go
-MARKS = b".,;:!?#$%&*|"
-LAST_LATIN = "\u024f"
 # Byte-level tokenizers write printable bytes as themselves and the others as the letters from U+0100 on.
 UNPRINTED = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
+LETTER_BYTES = {chr(256 + i): byte for i, byte in enumerate(UNPRINTED)}
+WORD_END = "</w>"
+# Contractions, runs of letters, single digits and runs of marks, in lower-cased text up to U+017F; line breaks part words.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ſ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-z0-9ªµºß-öø-ſ²³¹¼½¾]+|\n").findall
+BEYOND_LATIN = re.compile("[^\0-ſ]").search
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    For byte-pair tokenizers that lower-case, never join characters across white
-    space, nor letters with marks after them, and keep runs of letters whole as
-    byte-level letters: each word is encoded once, without its closing marks,
-    and then remembered. Of the words seen, the recent ones are kept.
+    For byte-level tokenizers that lower-case, drop white space and mark the
+    ends of words. Their merges come in the order of their ids, so new Latin
+    words are encoded by rank, many at once, with a space as the mark of an
+    end; words with other letters go through the tokenizer itself. Each word is
+    encoded once and then remembered. Of the words seen, the recent ones are kept.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._normalize = self._tokenizer.normalizer.normalize_str
-        self._tokenize = self._tokenizer.model.tokenize
+        ranks = {}
+        for token, i in json.loads(tokenizer_json)["model"]["vocab"].items():
+            letters = token.removesuffix(WORD_END)
+            ranks[bytes(LETTER_BYTES.get(c, ord(c)) for c in letters) + b" " * (letters != token)] = i
+        self._ranked = tiktoken.Encoding("words", pat_str="[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self._line_break = ranks[b"\n"]
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
         split = [(text or "").encode().lower().split() for text in texts]
-        new = set().union(*split).difference(self._recent)
-        if len(self._recent) + len(new) > KNOWN_WORDS:
+        words = list(chain.from_iterable(split))
+        ids = list(map(self._recent.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        if missing:
+            self._learn({words[i] for i in missing})
+            for i in missing:
+                ids[i] = self._recent[words[i]]
+        if len(self._recent) > KNOWN_WORDS:
             self._older, self._recent = self._recent, {}
-            new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self._recent.__getitem__, words)) for words in split]
+        ends = list(accumulate(map(len, split), initial=0))
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
 
     def _learn(self, words: set[bytes]) -> None:
-        recent, older, marked, parts = self._recent, self._older, [], set()
-        for word in words:
-            if word in older:
-                recent[word] = older[word]
-                continue
-            core = word.rstrip(MARKS)
-            # Only after an ASCII letter or digit is it certain that the marks stand alone.
-            if len(core) < len(word) and core[-1:].isalnum():
-                marked.append((word, core, word[len(core):]))
-                parts.update(marked[-1][1:])
-            else:
-                parts.add(word)
-        others, normalize, tokenize = [], self._normalize, self._tokenize
-        for part in parts.difference(recent):
-            if part.isalpha():  # a to z only
-                letters = part.decode()
-            else:
-                letters = normalize(part.decode())
-                if not letters.isalpha() or max(letters) > LAST_LATIN:
-                    others.append(part)
-                    continue
-                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = [token.id for token in tokenize(letters)]
-            recent[part] = pack(f"<{len(ids)}I", *ids)
-        for part, found in zip(others, self._tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)):
-            recent[part] = pack(f"<{len(found.ids)}I", *found.ids)
-        for word, core, marks in marked:
-            recent[word] = recent[core] + recent[marks]
+        recent, older = self._recent, self._older
+        again = words & older.keys()
+        recent.update((word, older[word]) for word in again)
+        latin, others = [], []
+        for word in words - again:
+            (others if not word.isascii() and BEYOND_LATIN(word.decode()) else latin).append(word)
+        # The line break after each word stays a token of its own.
+        text = (b"\n".join(latin) + b"\n").decode().lower()
+        found = self._ranked.encode_to_numpy(" ".join(PARTS(text))).astype("<u4")
+        data, start = found.tobytes(), 0
+        for word, end in zip(latin, (4 * np.flatnonzero(found == self._line_break)).tolist()):
+            recent[word] = data[start:end]
+            start = end + 4
+        for word, encoded in zip(others, self._tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
+            recent[word] = np.array(encoded.ids, dtype="<u4").tobytes()
 
 
 def cut_pieces(docs: DataFrame, keep: list[str], tokenizer_json: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:

@@ -84,11 +84,17 @@ def test_packing_leaves_little_space():
 
 
 def test_word_ids_equal_those_of_whole_texts():
-    text = "Don't stop!! café, naïve... x#y 12,5% ###…. é, A B c <|endoftext|> \U0001f600! 'tis |"
+    letters = "abdstrevmlABİıŉſßéÉ'012²½ \n\t\r\x1c\x85\xa0\xad.,!?_#<|>αΣς你\u0301ﬁ\U0001f600\0"
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(list(letters), size=n)) for n in random.integers(0, 30, 3000)]
+    texts += ["Don't stop!! café, naïve... x#y 12,5% ###…. é, A B c <|endoftext|> \U0001f600! 'tis |", "", None, " \n "]
+    texts += [f"a{chr(i)}b {chr(i)}1 x{chr(i)}" for i in range(1, 0x250)]
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
     tokenizer.encode_special_tokens = True
-    expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.WordIds(packing.read_tokenizer())(text), dtype="<u4").tolist() == expected
+    expected = [found.ids for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    ids_of = packing.WordIds(packing.read_tokenizer())
+    for _ in range(2):  # the second time from memory
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in ids_of(texts)] == expected
 
 
 def test_targets_stop_at_the_limit():
