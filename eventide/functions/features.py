@@ -21,21 +21,15 @@ def encode_histogram(entries: Column) -> Column:
     """Feature string of an ``array<struct<attr, value, cnt>>`` column.
 
     Entries with a null attr, value or cnt are left out, and so is an attr
-    with no remaining entry; when nothing remains the result is "". The array
-    is sorted once (attr, then value, as text) and folded into the string in
-    one pass, so the cost is linear in the number of distinct values.
+    with no remaining entry; when nothing remains the result is "". Each
+    attr's pairs are sorted once and joined in one go.
     """
-    kept = F.array_sort(F.filter(
-        entries,
-        lambda e: e["attr"].isNotNull() & e["value"].isNotNull() & e["cnt"].isNotNull()))
-    start = F.struct(F.lit("").alias("s"), F.lit(None).cast("string").alias("a"))
-
-    def step(acc, e):
-        lead = (F.when(acc["a"].isNull(), F.concat(e["attr"], F.lit(ATTR_SEPARATOR)))
-                .when(acc["a"] == e["attr"], F.lit(PAIR_SEPARATOR))
-                .otherwise(F.concat(F.lit(PART_SEPARATOR), e["attr"], F.lit(ATTR_SEPARATOR))))
-        text = F.concat(acc["s"], lead, e["value"], F.lit(COUNT_SEPARATOR),
-                        e["cnt"].cast("string"))
-        return F.struct(text.alias("s"), e["attr"].alias("a"))
-
-    return F.aggregate(kept, start, step, lambda acc: acc["s"])
+    kept = F.filter(entries, lambda e: e["attr"].isNotNull() & e["value"].isNotNull() & e["cnt"].isNotNull())
+
+    def part(attr: Column) -> Column:
+        own = F.sort_array(F.filter(kept, lambda e: e["attr"] == attr))
+        pairs = F.transform(own, lambda e: F.concat(e["value"], F.lit(COUNT_SEPARATOR), e["cnt"].cast("string")))
+        return F.concat(attr, F.lit(ATTR_SEPARATOR), F.array_join(pairs, PAIR_SEPARATOR))
+
+    attrs = F.sort_array(F.array_distinct(F.transform(kept, lambda e: e["attr"])))
+    return F.array_join(F.transform(attrs, part), PART_SEPARATOR)
