@@ -1,0 +1,18 @@
+"""The language model's latent states and their training."""
+
+import numpy as np
+
+from eventide.llm.hmm import _words, build_vocabulary, count_words, train
+
+
+def test_usual_training_is_as_good_as_eight_states_and_six_rounds(spark):
+    # Made-up languages: eight sets of words that never share a text.
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"{'abcdefgh'[i % 8]}{k}" for k in random.integers(0, 12, 40)) for i in range(160)]
+    vocabulary = build_vocabulary(count_words(spark.createDataFrame([(t,) for t in texts], "text string")))
+    coded = [[vocabulary.symbol[w] for w in _words(t)] for t in texts]
+    sequences = spark.createDataFrame([(c,) for c in coded], "symbols array<int>").coalesce(2).cache()
+    usual, full = train(sequences, vocabulary), train(sequences, vocabulary, states=8, rounds=6)
+    score = [m.log10_likelihood([np.array(c) for c in coded]).sum() for m in (usual, full)]
+    assert len(usual.start) >= 8
+    assert score[0] >= score[1] - 1e-6 * abs(score[1])
