@@ -2,7 +2,7 @@
 
 Pages of one site share a template. Each page becomes a stream of element and
 text tokens, in which adjacent repeats are folded into repeated groups. The
-streams of a host are aligned one after another: tokens that only some pages
+streams of a host are aligned one after another: elements that only some pages
 have become optional, and texts become slots. The result is a regular expression
 without alternatives, the host's wrapper. Its slots are marked once as article or
 as surroundings, and each page's texts follow the marks of the slots they fill.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -97,15 +97,29 @@ def page_tokens(html: str | None) -> tuple[list[str], list[str]]:
     return tokens, texts
 
 
+def _whole(tokens: list[str]) -> bool:
+    """Whether every element that ``tokens`` open or close is both opened and closed in them."""
+    depth = 0
+    for token in tokens:
+        if token != TEXT:
+            depth += -1 if token.startswith("/") else 1
+            if depth < 0:
+                return False
+    return depth == 0
+
+
 def fold(tokens: list[str]) -> list[tuple[tuple[str, ...], int]]:
-    """Split tokens into groups with the number of times each comes in a row."""
+    """Split tokens into groups with the number of times each comes in a row.
+
+    A group is a single token or holds whole elements only.
+    """
     out: list[tuple[tuple[str, ...], int]] = []
     i = 0
     while i < len(tokens):
         size, times = 1, 1
         if not tokens[i].startswith("/") and tokens[i] != TEXT:
             for n in range(2, min(LONGEST_GROUP, (len(tokens) - i) // 2) + 1):
-                if tokens[i + n] == tokens[i] and tokens[i:i + n] == tokens[i + n:i + 2 * n]:
+                if tokens[i + n] == tokens[i] and tokens[i:i + n] == tokens[i + n:i + 2 * n] and _whole(tokens[i:i + n]):
                     size, times = n, 2
                     while tokens[i + times * n:i + (times + 1) * n] == tokens[i:i + n]:
                         times += 1
@@ -119,18 +133,67 @@ def fold(tokens: list[str]) -> list[tuple[tuple[str, ...], int]]:
     return out
 
 
+def _ends(items: list[list]) -> list[int]:
+    """For each item that opens an element, the index of the one that closes it; for others, their own."""
+    ends, opened = list(range(len(items))), []
+    for i, (group, *_) in enumerate(items):
+        if len(group) == 1 and group[0] != TEXT:
+            if group[0].startswith("/"):
+                ends[opened.pop()] = i
+            else:
+                opened.append(i)
+    return ends
+
+
 def align(wrapper: list[list], other: list[list]) -> list[list]:
-    """Merge two wrappers; each item is [tokens, repeated, optional]."""
-    a, b = [tuple(x[0]) for x in wrapper], [tuple(x[0]) for x in other]
-    merged = []
-    for kind, i, j, k, m in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += [[x[0], x[1] or y[1], x[2] or y[2]] for x, y in zip(wrapper[i:j], other[k:m])]
-        else:
-            merged += [[x[0], x[1], True] for x in wrapper[i:j] + other[k:m]]
+    """Merge two wrappers; each item is [tokens, repeated, optional].
+
+    Siblings are aligned with siblings, then the contents of those that match.
+    So only whole elements become optional, and every item keeps its ancestors.
+    """
+    sides = (wrapper, _ends(wrapper)), (other, _ends(other))
+    merged: list[list] = []
+    todo: list = [((0, len(wrapper)), (0, len(other)))]
+    while todo:
+        task = todo.pop()
+        if isinstance(task, list):
+            merged += task
+            continue
+        starts: list[list[int]] = []
+        for (items, ends), (i, stop) in zip(sides, task):
+            starts.append([])
+            while i < stop:
+                starts[-1].append(i)
+                i = ends[i] + 1
+        a, b = starts
+        steps: list = []
+        for kind, i, j, k, m in SequenceMatcher(None, [tuple(wrapper[x][0]) for x in a], [tuple(other[y][0]) for y in b], autojunk=False).get_opcodes():
+            if kind != "equal":
+                for (items, ends), some in zip(sides, (a[i:j], b[k:m])):
+                    steps += [[[group, repeated, True] for group, repeated, _ in items[x:ends[x] + 1]] for x in some]
+                continue
+            for x, y in zip(a[i:j], b[k:m]):
+                both = [wrapper[x][0], wrapper[x][1] or other[y][1], wrapper[x][2] or other[y][2]]
+                steps.append([both])
+                if sides[0][1][x] > x:
+                    steps += [((x + 1, sides[0][1][x]), (y + 1, sides[1][1][y])), [[wrapper[sides[0][1][x]][0], *both[1:]]]]
+        todo += reversed(steps)
     return merged
 
 
+def places(groups: Iterable[Sequence[str]], known: dict[tuple[int, str], int]) -> list[int]:
+    """The elements open before each group, as numbers; ``known`` numbers each element below its parent."""
+    opened, out = [0], []
+    for group in groups:
+        out.append(opened[-1])
+        if len(group) == 1 and group[0] != TEXT:
+            if group[0].startswith("/"):
+                opened.pop()
+            else:
+                opened.append(known.setdefault((opened[-1], group[0]), len(known) + 1))
+    return out
+
+
 def slot_marks(wrapper: list[list]) -> list[list[bool]]:
     """For each item's text slots, whether they are part of the article.
 
@@ -158,20 +221,33 @@ def slot_marks(wrapper: list[list]) -> list[list[bool]]:
     return marks
 
 
-def extract(html: str | None, wrapper: list[list], marks: list[list[bool]]) -> str:
-    """The page's article texts, one block per line, read through its host's wrapper."""
-    tokens, texts = page_tokens(html)
-    blocks, at, place = [], 0, 0
-    for group, times in fold(tokens):
-        while tuple(wrapper[place][0]) != group:
-            place += 1
-        slots = marks[place]
-        for k in range(times * len(slots)):
-            if slots[k % len(slots)]:
-                blocks.append(texts[at])
-            at += 1
-        place += 1
-    return "\n".join(blocks)
+class Reader:
+    """Reads the article texts of pages through their host's wrapper."""
+
+    def __init__(self, wrapper: list[list]) -> None:
+        self._known: dict[tuple[int, str], int] = {}
+        groups = [tuple(item[0]) for item in wrapper]
+        self._items = list(zip(places(groups, self._known), groups))
+        self._marks = slot_marks(wrapper)
+
+    def __call__(self, html: str | None) -> str:
+        """The page's article texts, one block per line.
+
+        A group fills the next equal item that lies in the same open elements.
+        """
+        tokens, texts = page_tokens(html)
+        groups = fold(tokens)
+        blocks, at, item = [], 0, 0
+        for place, (group, times) in zip(places([g for g, _ in groups], self._known), groups):
+            while self._items[item] != (place, group):
+                item += 1
+            slots = self._marks[item]
+            for k in range(times * len(slots)):
+                if slots[k % len(slots)]:
+                    blocks.append(texts[at])
+                at += 1
+            item += 1
+        return "\n".join(blocks)
 
 
 def infer_wrappers(pages: DataFrame, slices: int = 32) -> DataFrame:
@@ -203,16 +279,15 @@ def extract_texts(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        ready: dict[str, tuple[list[list], list[list[bool]]]] = {}
+        ready: dict[str, Reader] = {}
         for html, wrappers in batches:
             out = []
             for page, text in zip(html, wrappers):
                 if text not in ready:
                     if len(ready) >= 1000:
                         ready.clear()
-                    wrapper = json.loads(text)
-                    ready[text] = wrapper, slot_marks(wrapper)
-                out.append(extract(page, *ready[text]))
+                    ready[text] = Reader(json.loads(text))
+                out.append(ready[text](page))
             yield pd.Series(out, dtype="object")
 
     joined = known.join(infer_wrappers(known), "host")
