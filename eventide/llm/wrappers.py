@@ -33,7 +33,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track".split())
 ARTICLE = {"article", "main"}
 AROUND = set("nav aside footer form menu button dialog".split())
-# Words in class, id and role that mark what surrounds an article.
+# Names in class, id and role that mark what surrounds an article, alone or joined, such as "social-share".
 AROUND_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
                    "footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
                    "reply replies respond share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -42,12 +42,23 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "
 LONGEST_GROUP = 12
 
 
+def _around_words(attributes: str) -> list[str]:
+    """The words of those class, id and role names that consist of ``AROUND_WORDS`` only."""
+    found: set[str] = set()
+    for label in LABEL.finditer(attributes):
+        for name in "".join(x or "" for x in label.groups()).lower().split():
+            words = {w for w in re.split(r"[\W_\d]+", name) if w}
+            if words <= AROUND_WORDS:
+                found |= words
+    return sorted(found)
+
+
 def page_tokens(html: str | None) -> tuple[list[str], list[str]]:
     """Element and text tokens of a page, and the text of each text token.
 
     Elements left open are closed where HTML closes them; inline markup does
-    not break a text. An element's class, id and role words belong to its
-    token if they tell what it is for.
+    not break a text. An element's class, id and role names belong to its
+    token if they mark surroundings.
     """
     tokens: list[str] = []
     texts: list[str] = []
@@ -75,8 +86,7 @@ def page_tokens(html: str | None) -> tuple[list[str], list[str]]:
             if name in {"br", "hr"}:
                 run.append(" ")
             continue
-        words = set() if slash else {w for m in LABEL.finditer(rest or "") for w in re.split(r"[\W_\d]+", "".join(x or "" for x in m.groups()).lower())}
-        around = sorted(words & AROUND_WORDS)
+        around = [] if slash or name in {"html", "body"} else _around_words(rest or "")
         if name in INLINE and not around and not (slash and any(n == name for n, _ in stack)):
             continue
         if slash:
@@ -194,23 +204,27 @@ def places(groups: Iterable[Sequence[str]], known: dict[tuple[int, str], int]) -
     return out
 
 
-def slot_marks(wrapper: list[list]) -> list[list[bool]]:
-    """For each item's text slots, whether they are part of the article.
+def slot_marks(wrapper: list[list]) -> list[list[int | None]]:
+    """For each item's text slots, None for surroundings; for others, how many elements named as surroundings hold their article.
 
-    An article element wins if the wrapper has one; surroundings, such as
-    menus, notices and comments, never count.
+    An article element wins if the wrapper has one; menus, notices and comments
+    in or beside it never count. An element that holds an article may have such
+    a name too, as a page's layout or as a list of comments.
     """
     has_article = any(t.split(".")[0] in ARTICLE for item in wrapper for t in item[0])
     stack: list[str] = []
     marks = []
     for item in wrapper:
-        own = []
+        own: list[int | None] = []
         for token in item[0]:
             if token == TEXT:
                 names = [t.split(".") for t in stack]
                 inside = [i for i, n in enumerate(names) if n[0] in ARTICLE]
-                around = any(n[0] in AROUND or len(n) > 1 or n[0] == "header" and not (inside and inside[0] < i) for i, n in enumerate(names))
-                own.append(not around and (bool(inside) or not has_article))
+                last = inside[-1] if inside else -1
+                # A header in an article holds its title.
+                around = any(n[0] in AROUND or n[0] == "header" and not (inside and inside[0] < i)
+                             or i > last and set(n[1:]) - ({"header"} if inside else set()) for i, n in enumerate(names))
+                own.append(None if around or has_article and not inside else sum(len(n) > 1 for n in names[:last + 1]))
             elif token.startswith("/"):
                 if token[1:] in stack:
                     while stack.pop() != token[1:]:
@@ -234,20 +248,23 @@ class Reader:
         """The page's article texts, one block per line.
 
         A group fills the next equal item that lies in the same open elements.
+        Of articles, those in the fewest elements named as surroundings count.
         """
         tokens, texts = page_tokens(html)
         groups = fold(tokens)
-        blocks, at, item = [], 0, 0
+        blocks: list[tuple[int, str]] = []
+        at = item = 0
         for place, (group, times) in zip(places([g for g, _ in groups], self._known), groups):
             while self._items[item] != (place, group):
                 item += 1
             slots = self._marks[item]
             for k in range(times * len(slots)):
-                if slots[k % len(slots)]:
-                    blocks.append(texts[at])
+                if (named := slots[k % len(slots)]) is not None:
+                    blocks.append((named, texts[at]))
                 at += 1
             item += 1
-        return "\n".join(blocks)
+        least = min((named for named, _ in blocks), default=0)
+        return "\n".join(text for named, text in blocks if named == least)
 
 
 def infer_wrappers(pages: DataFrame, slices: int = 32) -> DataFrame:

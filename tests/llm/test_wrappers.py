@@ -17,3 +17,14 @@ def test_elements_of_some_pages_do_not_take_the_texts_of_others(spark):
         "<article><div class=notice><p>closed today</p></div><p>third</p><p>more</p></article>",
         "<article><div><p>fourth</p></div></article>",
     ) == ["first", "second", "third\nmore", "fourth"]
+
+
+def test_names_of_layouts_do_not_hide_the_article(spark):
+    comments = "<div class=comments><article class=comment><p>me too</p></article></div>"
+    assert _texts(
+        spark,
+        f"<body class='has-sidebar'><article><h1 class='article-header'>one</h1><p>text</p></article>{comments}</body>",
+        f"<body class=sidebar><div class='content with-comments'><article><p>two</p>{comments}</article></div></body>",
+        f"<div id=widget><article><div class=header><h1>three</h1></div><p class=share>share</p></article>{comments}</div>",
+        "<article><p>four</p><div class='social-share'><p>share</p></div></article>",
+    ) == ["one\ntext", "two", "three", "four"]
