@@ -2,10 +2,11 @@
 
 Vectors go to the shards of their nearest centres, so shards overlap. In each
 shard every vector is joined to a few neighbours, pruned so that the edges lead
-in different directions; a vector's edges from all its shards are united. A
+in different directions; a vector's edges from all its shards are united. More
+edges join groups that have a pair within range but no edge between them. A
 greedy search over the graph, started from the shard's medoid and from the
-vector's own place, widens for as long as it finds vectors within range. What
-it finds is verified in double precision, and the recall is measured against
+vector's own place, finds which vectors belong together. All pairs of such a
+group are verified in double precision, and the recall is measured against
 brute force for a sample; if it is too low, the shards are made to overlap more.
 """
 
@@ -83,12 +84,36 @@ def _neighbours(units: np.ndarray, rows: int = 1024) -> np.ndarray:
     return chosen
 
 
+def _joining_edges(units: np.ndarray, edges: np.ndarray, least: float, rows: int = 1024) -> np.ndarray:
+    """More columns of edges, until no pair within range lies in groups that edges within range leave apart."""
+    a, k = np.nonzero(edges >= 0)
+    b = edges[a, k]
+    near = np.concatenate([np.einsum("nd,nd->n", units[a[i:i + rows * DEGREE]], units[b[i:i + rows * DEGREE]]) >= least
+                           for i in range(0, len(a), rows * DEGREE)])
+    a, b, more = a[near], b[near], []
+    while True:
+        label = np.arange(len(units))
+        node, root = spanning_links(a, b)
+        label[node] = root
+        closest = np.full(len(units), -1)
+        for i in range(0, len(units), rows):
+            close = units[i:i + rows] @ units.T
+            close[label[i:i + rows, None] == label] = -2
+            best = close.argmax(axis=1)
+            closest[i:i + rows] = np.where(close[np.arange(len(best)), best] >= least, best, -1)
+        apart = np.flatnonzero(closest >= 0)
+        if not len(apart):
+            return np.stack(more, axis=1) if more else np.zeros((len(units), 0), dtype=np.int64)
+        more.append(closest)
+        a, b = np.concatenate([a, apart]), np.concatenate([b, closest[apart]])
+
+
 def greedy_search(units: np.ndarray, edges: np.ndarray, queries: np.ndarray, start: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, found) within range, by best-first search for all ``queries`` side by side.
 
     ``edges`` pads with -1. The search of a query goes on while its best
-    unvisited candidate is among the closest ``BEAM``; candidates in range are
-    always visited next, which widens the search through dense groups.
+    unvisited candidate is among the closest ``BEAM``. All its own edges are
+    followed, so groups that edges within range connect are found whole.
     """
     n, rows = len(queries), np.arange(len(queries))[:, None]
     wanted = units[queries]
@@ -96,7 +121,8 @@ def greedy_search(units: np.ndarray, edges: np.ndarray, queries: np.ndarray, sta
     beam[:, 0], beam[:, 1] = queries, np.where(queries == start, -1, start)
     score = np.where(beam >= 0, np.einsum("qbd,qd->qb", units[beam], wanted), -2.0)
     open_ = beam >= 0
-    found_q, found = [], []
+    met = (beam[:, 1] >= 0) & (score[:, 1] >= least)
+    found_q, found = [queries[met]], [beam[met, 1]]
     while (live := np.flatnonzero(open_.any(axis=1))).size:
         best = np.where(open_[live], score[live], -3).argmax(axis=1)
         open_[live, best] = False
@@ -176,7 +202,9 @@ def find_links(points: DataFrame, centres: dict[int, np.ndarray], overlap: int,
         names = shard["point"].to_numpy()
         if len(names) < 2:
             return pd.DataFrame({"point": names, "edges": [names[:0]] * len(names)})
-        chosen = _neighbours(np.stack(shard["unit"]).astype(np.float32))
+        units = np.stack(shard["unit"]).astype(np.float32)
+        chosen = _neighbours(units)
+        chosen = np.concatenate([chosen, _joining_edges(units, chosen, least - 1e-4)], axis=1)
         return pd.DataFrame({"point": names, "edges": [names[c[c >= 0]] for c in chosen]})
 
     placed = stored(points.withColumn("shards", nearest("unit"))

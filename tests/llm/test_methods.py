@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm import components, hmm, mixing, packing, quality, simhash, toxicity, warc, wrappers
+from eventide.llm import components, hmm, mixing, packing, quality, simhash, toxicity, vectors, warc, wrappers
 
 
 def test_fingerprints_within_the_threshold_share_an_anchor():
@@ -133,3 +133,12 @@ def test_wrappers_mark_repeats_and_options():
     assert [(item[0][0], item[1], item[2]) for item in merged] == [
         ("ul", False, False), ("li", True, False), ("/ul", False, False), ("article", False, False),
         ("h1", False, True), ("p", True, False), ("/article", False, False)]
+
+
+def test_two_tight_groups_within_range_are_linked(spark):
+    rng = np.random.default_rng(8)
+    middle = np.zeros((2, 16))
+    middle[0, 0], middle[1, :2] = 1, (0.95, 0.3122)
+    rows = [(i, (middle[i % 2] + rng.normal(0, 0.003, 16)).tolist()) for i in range(140)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(139, 0)}
