@@ -215,14 +215,14 @@ def find_links(points: DataFrame, centres: dict[int, np.ndarray], overlap: int,
                   .applyInPandas(lambda shard: _shard_links(shard, least), "point long, other long, linked long"), "vector-links")
 
 
-def measured_recall(points: DataFrame, counts: DataFrame, least: float, sample: int = 200) -> float:
-    """The share of true links that ``counts`` holds, for ``sample`` linked and ``sample`` other points against all."""
-    linked = counts.orderBy(F.xxhash64("point")).limit(sample).select("point")
-    chosen = (points.join(linked, "point", "left_semi")
-              .unionByName(points.orderBy(F.xxhash64("digest")).limit(sample))
-              .select("point", "unit").distinct().join(counts, "point", "left").fillna({"linked": 0}).collect())
-    if not chosen:
-        return 1.0
+def measured_recall(points: DataFrame, counts: DataFrame, least: float, sample: int = 1000, few: int = 10) -> float:
+    """The mean share of a vector's true links that ``counts`` holds, for ``sample`` random points against all.
+
+    Vectors with at most ``few`` links and those with more are averaged apart,
+    and the lower mean counts, so large groups do not hide what small ones miss.
+    """
+    chosen = (points.orderBy(F.xxhash64("digest"), "digest").limit(sample).select("point", "unit")
+              .join(counts, "point", "left").fillna({"linked": 0}).collect())
     by_size: dict[int, list] = {}
     for r in chosen:
         by_size.setdefault(len(r["unit"]), []).append(r)
@@ -233,10 +233,15 @@ def measured_recall(points: DataFrame, counts: DataFrame, least: float, sample:
             for d, rows in batch.groupby(batch["unit"].map(len)):
                 names, units = queries.get(d, (np.zeros(0, dtype=np.int64), np.zeros((0, d))))
                 near = (units @ np.stack(rows["unit"]).T >= least) & (names[:, None] != rows["point"].to_numpy())
-                yield pd.DataFrame({"true": [int((near @ rows["copies"].to_numpy()).sum())]})
+                yield pd.DataFrame({"point": names, "true": near @ rows["copies"].to_numpy()})
 
-    true = points.select("point", "unit", "copies").mapInPandas(compare, "true long").agg(F.sum("true")).first()[0]
-    return sum(r["linked"] for r in chosen) / true if true else 1.0
+    true = (points.select("point", "unit", "copies").mapInPandas(compare, "point long, true long")
+            .groupBy("point").agg(F.sum("true").alias("true")).where(F.col("true") > 0).collect())
+    linked = {r["point"]: r["linked"] for r in chosen}
+    shares: tuple[list[float], list[float]] = [], []
+    for r in true:
+        shares[r["true"] > few].append(linked[r["point"]] / r["true"])
+    return min((sum(x) / len(x) for x in shares if x), default=1.0)
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, shard_rows: int = 1500, max_centres: int = 16_384,
@@ -251,10 +256,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, shard_rows: i
     units = stored(unit_vectors(vectors), "unit-vectors")
     points = stored(units.groupBy("digest").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "vector-points")
     centres, overlap = choose_centres(points, shard_rows, max_centres), 2
+    most = max([1, *map(len, centres.values())])
     while True:
         found = find_links(points, centres, overlap, least)
         counts = found.where("linked > 0").groupBy("point").agg(F.sum("linked").alias("linked"))
-        if measured_recall(points, counts, least) >= min_recall or overlap >= max([1, *map(len, centres.values())]):
+        # With every vector in every shard, no pair is left out.
+        if overlap >= most or measured_recall(points, counts, least) >= min_recall:
             break
         overlap *= 2
     components = connected_components(found.where("point <> other").select(F.col("point").alias("a"), F.col("other").alias("b")))

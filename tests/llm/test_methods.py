@@ -142,3 +142,12 @@ def test_two_tight_groups_within_range_are_linked(spark):
     rows = [(i, (middle[i % 2] + rng.normal(0, 0.003, 16)).tolist()) for i in range(140)]
     found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {(r.n_links, r.component_id) for r in found} == {(139, 0)}
+
+
+def test_large_groups_do_not_hide_missed_pairs(spark):
+    # Sixty vectors that all link, found; twenty pairs, none of them found.
+    unit = np.eye(21)
+    rows = [(i, f"{i}", 1, unit[0].tolist()) for i in range(60)] + [(60 + i, f"{60 + i}", 1, unit[1 + i // 2].tolist()) for i in range(40)]
+    points = spark.createDataFrame(rows, "point long, digest string, copies long, unit array<double>")
+    counts = spark.createDataFrame([(i, 59) for i in range(60)], "point long, linked long")
+    assert vectors.measured_recall(points, counts, 0.9) == 0
