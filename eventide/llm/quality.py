@@ -194,8 +194,10 @@ def quality_verdicts(docs: DataFrame, keep: list[str], min_words: int = 50, max_
     Returns the kept columns as the struct ``row``, the counts, ``base_failed``
     (too short, or mostly repeated windows) and ``kept``. Sources with fewer
     than ``min_rows`` documents of a language are judged together; where even
-    those are fewer, only the fixed limits apply. Null and empty texts fail the
-    limits. Repeated rows get the same verdict.
+    those are fewer, by an estimate over the documents of all languages. An
+    estimate needs five documents for each statistic; a whole input with fewer
+    has no outliers. Null and empty texts fail the limits. Repeated rows get
+    the same verdict.
     """
     base = ((F.col("n_words") < min_words)
             | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
@@ -205,10 +207,15 @@ def quality_verdicts(docs: DataFrame, keep: list[str], min_words: int = 50, max_
     own = F.to_json(F.struct("lang", "source"))
     pools = (sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                           F.when(F.col("n") >= min_rows, own).otherwise(F.to_json(F.struct("lang"))).alias("pool"), "n"))
-    full = pools.groupBy("pool").agg(F.sum("n").alias("n")).where(F.col("n") >= min_rows).select("pool")
-    pools = stored(pools.join(full, "pool").select("_lang", "_source", "pool"), "source-pools")
+    totals = pools.groupBy("pool").agg(F.sum("n").alias("total"))
+    every = F.lit("every language")
+    pools = stored(pools.join(totals, "pool").select("_lang", "_source", F.when(F.col("total") >= min_rows, F.col("pool")).otherwise(every).alias("pool")), "source-pools")
+    members = pools.where(F.col("pool") != every)
+    enough = (sizes.agg(F.sum("n")).first()[0] or 0) >= 5 * len(VECTOR)
+    if enough and not pools.where(F.col("pool") == every).isEmpty():
+        members = members.unionByName(pools.withColumn("pool", every))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    estimates = outlier_estimates(vectors.where("not base_failed").join(pools, same).drop("_lang", "_source", "lang", "source"))
+    estimates = outlier_estimates(vectors.where("not base_failed").join(members, same).drop("_lang", "_source", "lang", "source"))
     names = list(VECTOR)
     judged = stats.join(pools, same, "left").drop("_lang", "_source").join(estimates, "pool", "left")
     for name, column in _vector().items():

@@ -151,3 +151,13 @@ def test_large_groups_do_not_hide_missed_pairs(spark):
     points = spark.createDataFrame(rows, "point long, digest string, copies long, unit array<double>")
     counts = spark.createDataFrame([(i, 59) for i in range(60)], "point long, linked long")
     assert vectors.measured_recall(points, counts, 0.9) == 0
+
+
+def test_outliers_of_a_rare_language_are_rejected(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeioulnrst", k=rng.randint(3, 7))) for _ in range(5000)]
+    clean = [(i, " ".join(rng.choices(words, k=150)), "en" if i < 300 else "es") for i in range(320)]
+    junk = [(1000 + i, " ".join(w + "###" for w in rng.choices(words, k=150)), "es") for i in range(5)]
+    df = spark.createDataFrame(clean + junk, "doc_id long, text string, lang string").withColumn("source", F.lit("a"))
+    kept = {r.row.doc_id for r in quality.quality_verdicts(df, ["doc_id"]).where("kept").collect()}
+    assert kept == {i for i, *_ in clean}
