@@ -36,12 +36,6 @@ def word_counts(text: str | None) -> Counter:
     return found
 
 
-def letter_groups(word: str, size: int) -> list[str]:
-    """All groups of ``size`` letters of a word, with a space before and after it."""
-    padded = f" {word} "
-    return [padded[i:i + size] for i in range(len(padded) - size + 1)]
-
-
 @dataclass
 class LanguageModel:
     """What each language knows: costs by word (size 0) and by letter group (its size)."""
@@ -66,24 +60,26 @@ class Reader:
             self.known[size][unit] = row
         self.met: dict[str, int] = {}
 
-    def row(self, word: str) -> int:
-        """Where the costs of a word stand; :meth:`predict` sees to it that there is room."""
-        at = self.known[0].get(word)
-        if at is None:
-            at = self.met.get(word)
-        if at is None:
-            at = self.met[word] = self.rows
-            self.rows += 1
-            self.costs[at] = self._by_groups(word)
-        return at
-
-    def _by_groups(self, word: str) -> np.ndarray | float:
-        for size in range(self.longest, 0, -1):
-            known = self.known[size]
-            rows = [known[g] for g in letter_groups(word, size) if g in known]
-            if rows:
-                return self.costs[rows].mean(axis=0)
-        return 0.0
+    def _meet(self, words: list[str]) -> None:
+        """Work out the costs of new words; :meth:`predict` sees to it that there is room for them."""
+        rows, sizes = [], []
+        for word in words:
+            padded, found = f" {word} ", []
+            for size in range(self.longest, 0, -1):
+                known = self.known[size]
+                found = [known[g] for i in range(len(padded) - size + 1) if (g := padded[i:i + size]) in known]
+                if found:
+                    break
+            rows += found
+            sizes.append(len(found))
+        size = np.array(sizes)
+        costs = np.zeros((len(words), len(self.languages)), dtype=np.float32)
+        if rows:
+            starts = np.concatenate([[0], np.cumsum(size[size > 0])[:-1]])
+            costs[size > 0] = np.add.reduceat(self.costs[rows], starts, axis=0) / size[size > 0, None]
+        self.costs[self.rows:self.rows + len(words)] = costs
+        self.met.update(zip(words, range(self.rows, self.rows + len(words))))
+        self.rows += len(words)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and its share of 1 when each language weighs its mean probability of a word."""
@@ -92,13 +88,14 @@ class Reader:
             return UNKNOWN, 0.0
         weights = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
         total = np.zeros(len(self.languages))
-        words = list(counts)
+        words, known = list(counts), self.known[0]
         for i in range(0, len(words), self.remembered):
             part = words[i:i + self.remembered]
             if self.rows + len(part) > len(self.costs):
                 self.met.clear()
                 self.rows = self.model_rows
-            total += weights[i:i + self.remembered] @ self.costs[[self.row(w) for w in part]]
+            self._meet([w for w in part if w not in known and w not in self.met])
+            total += weights[i:i + self.remembered] @ self.costs[[known[w] if w in known else self.met[w] for w in part]]
         mean = total / weights.sum()
         share = 10 ** (mean.min() - mean)
         best = int(mean.argmin())
@@ -118,18 +115,15 @@ def learn(docs: DataFrame, least_share: float = 1e-5, longest: int = 5) -> Langu
                  for batch in batches for lang, text in zip(batch["lang"], batch["text"]))
         return partial_counts(found, ["lang", "unit"])
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def counts(lang: str, word: str, n: int) -> dict:
-            found = Counter((lang, size, g) for size in range(1, longest + 1) for g in letter_groups(word, size))
-            return {key: n * times for key, times in found.items()}
-
-        return partial_counts((counts(*row) for batch in batches for row in zip(batch["lang"], batch["unit"], batch["n"])),
-                              ["lang", "size", "unit"])
-
     texts = docs.where("lang is not null").select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     whole = stored(texts.mapInPandas(words, "lang string, unit string, n long").groupBy("lang", "unit").agg(F.sum("n").alias("n")),
                    "language-words")
-    parts = whole.mapInPandas(groups, "lang string, size int, unit string, n long").groupBy("lang", "size", "unit").agg(F.sum("n").alias("n"))
+    # A word's letter groups include a space before and after it.
+    padded = F.concat(F.lit(" "), "unit", F.lit(" "))
+    groups = whole.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(longest)))).where(F.char_length(padded) >= F.col("size"))
+    groups = groups.select("lang", "size", "n", F.explode(F.transform(
+        F.sequence(F.lit(1), F.char_length(padded) - F.col("size") + 1), lambda i: F.substring(padded, i, F.col("size")))).alias("unit"))
+    parts = groups.groupBy("lang", "size", "unit").agg(F.sum("n").alias("n"))
     units = stored(whole.select("lang", F.lit(0).alias("size"), "unit", "n").unionByName(parts), "language-units")
     totals = units.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     share = F.col("n") / F.col("total")
