@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,12 +34,14 @@ def count_words(docs: DataFrame, least_length: int = 6, least_count: int = 5) ->
     """
     run = re.compile(f"[a-zÀ-ÿ]{{{least_length},}}")
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # On bytes, lower() changes nothing but A to Z.
-        return partial_counts((Counter(run.findall(t.encode().lower().decode())) for batch in batches for t in batch["text"]), ["word"])
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One text at a time is made a string; on bytes, lower() changes nothing but A to Z.
+        found = (Counter(run.findall(t.as_buffer().to_pybytes().lower().decode())) for batch in batches for t in batch.column(0))
+        for counts in partial_counts(found, ["word"], most=100_000):
+            yield pa.RecordBatch.from_pandas(counts, pa.schema([("word", pa.string()), ("n", pa.int64())]), preserve_index=False)
 
     texts = docs.where("text is not null").select(F.col("text").cast("string").alias("text"))
-    return (texts.mapInPandas(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least_count))
 
 
