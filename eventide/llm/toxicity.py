@@ -3,15 +3,15 @@
 A document's terms are its distinct words and their five-letter beginnings,
 hashed into buckets. The model adds a weight for each term present and a
 product of two short vectors for each pair of terms, so that it can learn
-combinations which separate weights miss. Terms that tell the classes apart
-are chosen from counts over all labelled documents; the weights are then fitted
-on a bounded sample of them.
+combinations which separate weights miss. It is fitted on a bounded sample of
+the labelled documents, with the terms that tell the classes apart there, alone
+or together with another term.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventide.llm.storage import stored
 from eventide.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -80,56 +79,76 @@ def terms_column(text: Column) -> Column:
     return terms_of(text.cast("string"))
 
 
-def telling_terms(labelled: DataFrame, count: int, least: float = 5.0) -> np.ndarray:
-    """The buckets whose presence tells toxic from other documents best.
+def _z(toxic: np.ndarray, clean: np.ndarray, totals: tuple[int, int]) -> np.ndarray:
+    """How far the shares of toxic and of clean documents with something differ, in standard errors."""
+    rate = (toxic + clean) / sum(totals)
+    return np.abs(toxic / totals[0] - clean / totals[1]) / np.sqrt(rate * (1 - rate) * (1 / totals[0] + 1 / totals[1]) + 1e-9)
 
-    Counts documents per bucket and class over all rows of ``labelled``, and
-    ranks buckets by the z-score of the difference of the two rates, which must
-    be ``least`` or more.
-    """
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, BUCKETS), dtype=np.int64)
-        for batch in batches:
-            for terms, label in zip(batch["terms"], batch["label"]):
-                seen[int(label), terms] += 1
-        used = np.flatnonzero(seen.sum(axis=0))
-        yield pd.DataFrame({"bucket": used, "clean": seen[0, used], "toxic": seen[1, used]})
-
-    totals = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = max(totals.get(0, 0), 1), max(totals.get(1, 0), 1)
-    rate = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    z = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean) + 1e-9)
-    ranked = (labelled.select("label", "terms").mapInPandas(counts, "bucket long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where("clean + toxic >= 3").where(z >= least).orderBy(z.desc(), "bucket").limit(count).select("bucket"))
-    return np.sort(np.array([r["bucket"] for r in ranked.collect()], dtype=np.int64))
-
-
-def fit(labelled: DataFrame, max_terms: int = 4096, max_rows: int = 50_000, factors: int = 4,
-        rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit on ``labelled`` (doc_id, label 0 or 1, terms).
-
-    All rows decide which ``max_terms`` terms count. The weights are fitted by
-    gradient descent (Adam) on the ``max_rows`` documents with the lowest hash
-    of their id. Without both classes the model gives every text the rate of
-    toxic documents seen (0 for none).
-    """
-    buckets = telling_terms(labelled, max_terms)
 
-    @F.pandas_udf("array<int>")
-    def chosen(terms: pd.Series) -> pd.Series:
-        return pd.Series([np.flatnonzero(np.isin(buckets, t)) for t in terms])
+def _places(buckets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives, for a document's terms, their places among ``buckets``."""
+    table = np.full(BUCKETS, -1)
+    table[buckets] = np.arange(len(buckets))
+
+    def places(terms: np.ndarray) -> np.ndarray:
+        at = table[terms]
+        return at[at >= 0]
+
+    return places
+
 
-    rows = (labelled.select("label", chosen("terms").alias("terms"), F.xxhash64("doc_id").alias("order"), "doc_id")
-            .orderBy("order", "doc_id").limit(max_rows).select("label", "terms").toPandas())
-    y = rows["label"].to_numpy(dtype=float)
+def telling_terms(terms: list[np.ndarray], toxic: np.ndarray, count: int = 4096, paired: int = 2048) -> np.ndarray:
+    """The buckets whose presence tells toxic from other documents, alone or in a pair.
+
+    At most ``count`` buckets are chosen alone. Of the others, the ``paired``
+    most frequent are also counted two by two, since words that mean nothing
+    alone can be toxic together. Pairs are many, so they must differ more clearly.
+    """
+    totals = int(toxic.sum()), int((~toxic).sum())
+    if not min(totals):
+        return np.zeros(0, dtype=np.int64)
+    seen = [np.bincount(np.concatenate([t for t, is_toxic in zip(terms, toxic) if is_toxic == side]), minlength=BUCKETS)
+            for side in (True, False)]
+    often = seen[0] + seen[1]
+    z = np.where(often >= 3, _z(*seen, totals), 0)
+    alone = np.argsort(-z, kind="stable")[:count]
+    alone = alone[z[alone] >= 5]
+    often[alone] = 0
+    frequent = np.sort(np.argsort(-often, kind="stable")[:paired])
+    frequent = frequent[often[frequent] >= 10]
+    column = _places(frequent)
+    together = np.zeros((2, len(frequent), len(frequent)), dtype=np.float32)
+    for side, of_class in enumerate((toxic, ~toxic)):
+        rows = np.flatnonzero(of_class)
+        for i in range(0, len(rows), 2000):
+            found = [column(terms[r]) for r in rows[i:i + 2000]]
+            present = np.zeros((len(found), len(frequent)), dtype=np.float32)
+            present[np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)] = 1
+            together[side] += present.T @ present
+    np.einsum("kii->ki", together)[:] = 0
+    pairs = _z(together[0], together[1], totals) >= 8
+    return np.union1d(alone, frequent[pairs.any(axis=0)])
+
+
+def fit(labelled: DataFrame, factors: int = 4, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+    """Fit on all rows of ``labelled`` (label 0 or 1, terms), which :func:`labelled_documents` bounds.
+
+    The weights are fitted by gradient descent (Adam). Without both classes the
+    model gives every text the rate of toxic documents seen (0 for none).
+    """
+    rows = labelled.select("label", "terms").toPandas()
+    # Copies of a document count once; otherwise all of their words would seem to tell something.
+    distinct = {(label, np.sort(t).tobytes()): (label, t) for label, t in zip(rows["label"], rows["terms"])}
+    y = np.array([label for label, _ in distinct.values()], dtype=float)
+    terms = [np.asarray(t, dtype=np.int64) for _, t in distinct.values()]
+    buckets = telling_terms(terms, y == 1)
     share = float(y.mean()) if len(y) else 0.0
     bias = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
     random = np.random.default_rng(7)
     w, v = np.zeros(len(buckets)), random.normal(0, 0.01, (len(buckets), factors))
-    if 0 < share < 1 and len(buckets):
-        at = np.concatenate([np.asarray(t, dtype=np.int64) for t in rows["terms"]])
-        doc = np.repeat(np.arange(len(rows)), [len(t) for t in rows["terms"]])
+    if len(buckets):
+        found = list(map(_places(buckets), terms))
+        at, doc = np.concatenate(found), np.repeat(np.arange(len(found)), [len(t) for t in found])
         known = [np.array([bias]), w, v]
         first, second = [np.zeros_like(x) for x in known], [np.zeros_like(x) for x in known]
         for step in range(1, rounds + 1):
@@ -160,12 +179,15 @@ def toxicity_score(model: FactorizationMachine, text: Column) -> Column:
     return score(text.cast("string"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows: documents with a label, except a fifth held out by the id's checksum."""
-    marks = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
-             .agg(F.max("toxic").cast("int").alias("label")))
-    terms = docs.where(~held_out(5, 0)).select("doc_id", terms_column(F.col("text")).alias("terms"))
-    return stored(terms.join(marks, "doc_id"), "labelled-terms")
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """Training rows (label, terms): documents with a label, except a fifth held out by the id's checksum.
+
+    Of the labels, the ``max_rows`` with the lowest hash of their id are used, so
+    only that many documents are looked up, whatever the corpus holds.
+    """
+    marks = (labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(5, 0)).groupBy("doc_id")
+             .agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("label", terms_column(F.col("text")).alias("terms"))
 
 
 def held_out(parts: int, part: int) -> Column:

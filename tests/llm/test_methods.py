@@ -54,6 +54,18 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert kept == {i for i, _ in clean}
 
 
+def test_words_that_are_toxic_only_together(spark):
+    # Each of the four words is as common in toxic as in other texts.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeiouklmn", k=5)) for _ in range(400)]
+    pairs = [(("bora", "tuvi"), 1), (("zenk", "gulp"), 1), (("bora", "gulp"), 0), (("zenk", "tuvi"), 0)]
+    rows = [(i, " ".join(rng.sample([*rng.choices(words, k=40), *pairs[i % 4][0]], 42)), pairs[i % 4][1]) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(toxicity.labelled_documents(df, df))
+    scored = df.where(toxicity.held_out(5, 0)).select("toxic", (toxicity.toxicity_score(model, F.col("text")) >= 0.5).cast("int").alias("p"))
+    assert scored.where("toxic <> p").count() <= 0.02 * scored.count()
+
+
 def test_toxic_terms_are_learnt(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("aeiouklmn", k=5)) for _ in range(400)]
