@@ -25,11 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the least doc_id."""
-    found = stored(simhash.near_duplicates(docs, docs.columns), "grouped-documents")
+    """Of each group of near-duplicates, keep the document with the least doc_id.
+
+    ``docs`` is read from files, as every stage's input. Documents are told apart
+    by their place there, so texts are neither stored again nor joined with themselves.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    found = stored(simhash.near_duplicates(docs.select("doc_id", "text", place.alias("place")), ["doc_id", "place"]), "grouped-documents")
     first = F.min(F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("row_id")))
-    kept = found.groupBy("group").agg(first["row_id"].alias("row_id")).select("row_id")
-    return found.join(kept, "row_id", "left_semi").select("row.*")
+    kept = found.groupBy("group").agg(first["row_id"].alias("row_id"))
+    others = found.join(kept, "row_id", "left_anti").select(F.col("row.place").alias("_place"))
+    return docs.join(others, place == F.col("_place"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
