@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha1
 from zlib import crc32
 
 import numpy as np
@@ -107,8 +108,9 @@ def telling_terms(terms: list[np.ndarray], toxic: np.ndarray, count: int = 4096,
     totals = int(toxic.sum()), int((~toxic).sum())
     if not min(totals):
         return np.zeros(0, dtype=np.int64)
-    seen = [np.bincount(np.concatenate([t for t, is_toxic in zip(terms, toxic) if is_toxic == side]), minlength=BUCKETS)
-            for side in (True, False)]
+    seen = np.zeros((2, BUCKETS), dtype=np.int32)
+    for t, is_toxic in zip(terms, toxic):
+        seen[0 if is_toxic else 1, t] += 1
     often = seen[0] + seen[1]
     z = np.where(often >= 3, _z(*seen, totals), 0)
     alone = np.argsort(-z, kind="stable")[:count]
@@ -120,27 +122,30 @@ def telling_terms(terms: list[np.ndarray], toxic: np.ndarray, count: int = 4096,
     together = np.zeros((2, len(frequent), len(frequent)), dtype=np.float32)
     for side, of_class in enumerate((toxic, ~toxic)):
         rows = np.flatnonzero(of_class)
-        for i in range(0, len(rows), 2000):
-            found = [column(terms[r]) for r in rows[i:i + 2000]]
+        for i in range(0, len(rows), 1000):
+            found = [column(terms[r]) for r in rows[i:i + 1000]]
             present = np.zeros((len(found), len(frequent)), dtype=np.float32)
             present[np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)] = 1
             together[side] += present.T @ present
     np.einsum("kii->ki", together)[:] = 0
-    pairs = _z(together[0], together[1], totals) >= 8
-    return np.union1d(alone, frequent[pairs.any(axis=0)])
+    telling = [(_z(together[0, i], together[1, i], totals) >= 8).any() for i in range(len(frequent))]
+    return np.union1d(alone, frequent[np.array(telling, dtype=bool)])
 
 
 def fit(labelled: DataFrame, factors: int = 4, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit on all rows of ``labelled`` (label 0 or 1, terms), which :func:`labelled_documents` bounds.
+    """Fit on all rows of ``labelled``, as :func:`labelled_documents` chooses them.
 
-    The weights are fitted by gradient descent (Adam). Without both classes the
-    model gives every text the rate of toxic documents seen (0 for none).
+    The weights are fitted by gradient descent (Adam), and the bias is then moved
+    to the classes' shares among all labels. Without both classes the model gives
+    every text the rate of toxic documents seen (0 for none).
     """
-    rows = labelled.select("label", "terms").toPandas()
+    rows = labelled.select("label", "of_class", "terms").toPandas()
+    every = rows.groupby("label")["of_class"].max()
     # Copies of a document count once; otherwise all of their words would seem to tell something.
-    distinct = {(label, np.sort(t).tobytes()): (label, t) for label, t in zip(rows["label"], rows["terms"])}
+    distinct = {(label, sha1(np.sort(t)).digest()): (label, t) for label, t in zip(rows["label"], rows["terms"])}
     y = np.array([label for label, _ in distinct.values()], dtype=float)
-    terms = [np.asarray(t, dtype=np.int64) for _, t in distinct.values()]
+    terms = [t for _, t in distinct.values()]
+    del rows, distinct
     buckets = telling_terms(terms, y == 1)
     share = float(y.mean()) if len(y) else 0.0
     bias = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
@@ -164,7 +169,8 @@ def fit(labelled: DataFrame, factors: int = 4, rounds: int = 300, rate: float =
                 first[i] = 0.9 * first[i] + 0.1 * g
                 second[i] = 0.99 * second[i] + 0.01 * g ** 2
                 known[i] = known[i] - rate * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-8)
-        bias, w, v = float(known[0][0]), known[1], known[2]
+        prior = np.log(every[1] / every[0]) - np.log(share / (1 - share))
+        bias, w, v = float(known[0][0] + prior), known[1], known[2]
     return FactorizationMachine(buckets, w, v, bias)
 
 
@@ -179,15 +185,18 @@ def toxicity_score(model: FactorizationMachine, text: Column) -> Column:
     return score(text.cast("string"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """Training rows (label, terms): documents with a label, except a fifth held out by the id's checksum.
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> DataFrame:
+    """Training rows (label, of_class, terms): documents with a label, except a fifth held out by the id's checksum.
 
-    Of the labels, the ``max_rows`` with the lowest hash of their id are used, so
-    only that many documents are looked up, whatever the corpus holds.
+    Of each class, the ``max_rows`` labels with the lowest hash of their id are
+    used, so only that many documents are looked up, whatever the corpus holds.
+    ``of_class`` is the number of labels of the class.
     """
     marks = (labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(5, 0)).groupBy("doc_id")
-             .agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    return docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("label", terms_column(F.col("text")).alias("terms"))
+             .agg(F.max("toxic").cast("int").alias("label")))
+    clean, toxic = (marks.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for label in (0, 1))
+    chosen = clean.unionByName(toxic).join(F.broadcast(marks.groupBy("label").agg(F.count("*").alias("of_class"))), "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "of_class", terms_column(F.col("text")).alias("terms"))
 
 
 def held_out(parts: int, part: int) -> Column:
