@@ -20,6 +20,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from eventide.session import shared_dir
+
 BUCKET = "_bucket"
 
 
@@ -98,22 +100,23 @@ def ordinal(df: DataFrame, order_by: list, bucket_on, by: list[str] | None = Non
 
 
 def max_before(df: DataFrame, order_by: list, bucket_on, value, name: str,
-               buckets: int | None = None) -> DataFrame:
-    """Add the largest ``value`` over all rows strictly earlier in ``order_by``.
+               buckets: int | None = None, by: list[str] | None = None) -> DataFrame:
+    """Add the largest ``value`` over all rows of ``by`` strictly earlier in ``order_by``.
 
     Null for the first row. This is the running maximum a per-record
     watermark is built from.
     """
+    by = list(by or [])
     order = [_as_col(c) for c in order_by]
     val = _as_col(value)
     b = bucket_column(df, bucket_on, buckets)
     with_b = df.withColumn(BUCKET, b).withColumn("__mb_v", val)
-    inside = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*by, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_b.withColumn("__mb_inner", F.max("__mb_v").over(inside))
-    maxima = with_b.groupBy(BUCKET).agg(F.max("__mb_v").alias("__mb_bmax"))
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = maxima.select(BUCKET, F.max("__mb_bmax").over(earlier).alias("__mb_prior"))
-    out = _join_small(local, prior, [], broadcast=True)
+    maxima = with_b.groupBy(*by, BUCKET).agg(F.max("__mb_v").alias("__mb_bmax"))
+    earlier = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = maxima.select(*by, BUCKET, F.max("__mb_bmax").over(earlier).alias("__mb_prior"))
+    out = _join_small(local, prior, by, broadcast=not by)
     best = F.greatest(F.col("__mb_inner"), F.col("__mb_prior"))
     return out.withColumn(name, best).drop("__mb_inner", "__mb_prior", "__mb_v", BUCKET)
 
@@ -156,3 +159,17 @@ def gap_runs(df: DataFrame, by: list[str], time_col: str, gap: int,
     run = F.col("_offset") + F.col("_inner")
     return out.withColumn(name, run.cast("long")).drop(
         "_offset", "_inner", "_start", "_prior", "__gr_end", BUCKET)
+
+
+def merge_spans(spans: DataFrame, by: list[str], first: str, last: str, gap: int, sums: list[str]) -> DataFrame:
+    """Join each key's spans ``[first, last]`` that are at most ``gap`` apart, adding up the columns ``sums``.
+
+    Spans that start within the same ``gap`` long slot belong together in any
+    case, so they are added up before anything is shuffled. Only one row per key
+    and slot is then put in order and written once to the checkpoint folder.
+    """
+    ends = [F.min(first).alias(first), F.max(last).alias(last), *[F.sum(c).alias(c) for c in sums]]
+    shared_dir(spans.sparkSession)
+    slot = F.floor(F.col(first) / max(gap, 1)).alias("_slot")
+    slots = spans.groupBy(*by, slot).agg(*ends).drop("_slot").checkpoint(eager=True)
+    return gap_runs(slots, by, first, gap, name="_run", end_col=last).groupBy(*by, "_run").agg(*ends).drop("_run")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.operators.ordered import gap_runs, ordinal
+from eventide.operators.ordered import merge_spans, ordinal
 
 
 def _flat(grouped: DataFrame, keys: list[str]) -> DataFrame:
@@ -92,20 +92,19 @@ def stream_sliding(df: DataFrame, keys: list[str], time_col: str, size: str, sli
     return _flat(grouped, keys)
 
 
-def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int,
-             aggs: list[Column]) -> DataFrame:
-    """Aggregate per key and gap session over an epoch-millisecond column.
+def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, sums: dict[str, Column]) -> DataFrame:
+    """Sums per key and gap session over an epoch-millisecond column.
 
     A key's rows sorted by time form a session until the gap to the previous
     row exceeds ``gap_ms``; rows exactly ``gap_ms`` apart share a session.
     Output has ``session_first_ms`` and ``session_last_ms`` (first and last
-    time) and the aggregates. Batch input; the work is spread over time
-    ranges so that one busy key does not land in one task.
+    time) and, for each entry of ``sums``, the sum of its value over the rows.
+    Batch input. Single rows are never shuffled, only their sums per key and
+    ``gap_ms`` long slot (see :func:`eventide.operators.ordered.merge_spans`).
     """
-    runs = gap_runs(df, keys, time_ms, gap_ms, name="_session")
-    return runs.groupBy(*keys, "_session").agg(
-        F.min(time_ms).alias("session_first_ms"), F.max(time_ms).alias("session_last_ms"),
-        *aggs).drop("_session")
+    points = df.select(*keys, F.col(time_ms).alias("session_first_ms"), F.col(time_ms).alias("session_last_ms"),
+                       *[value.cast("long").alias(name) for name, value in sums.items()])
+    return merge_spans(points, keys, "session_first_ms", "session_last_ms", gap_ms, list(sums))
 
 
 def stream_sessions(df: DataFrame, keys: list[str], time_col: str, gap: str,

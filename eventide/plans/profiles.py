@@ -141,7 +141,7 @@ SELECT user_id, attr, value, sum(cnt)::BIGINT AS cnt
 FROM (SELECT * FROM old UNION ALL SELECT * FROM new) GROUP BY ALL
 """
 
-PROFILE_REFRESH_SQL = purchases._ENRICHED_CTE + PROFILE_REFRESH_SQL_TAIL
+PROFILE_REFRESH_SQL = purchases.ENRICHED_CTE + PROFILE_REFRESH_SQL_TAIL
 
 PROFILE_PUBLISH_SQL = "WITH merged AS (" + PROFILE_REFRESH_SQL + """), parts AS (
   SELECT user_id, attr, attr || '|' || string_agg(value || '_' || cnt, ',' ORDER BY value) AS part

@@ -254,7 +254,7 @@ def user_preference_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results in SQL
 
-_ENRICHED_CTE = """
+ENRICHED_CTE = """
 WITH parsed AS (
   SELECT seq, arrived_at, string_split(value, ',') AS f FROM purchase_lines
 ), good AS (
@@ -272,7 +272,7 @@ WITH parsed AS (
 )
 """
 
-_FEATURES_CTE = _ENRICHED_CTE + """
+_FEATURES_CTE = ENRICHED_CTE + """
 , win AS (
   SELECT user_id, make_timestamp(epoch_us(arrived_at) // 2000000 * 2000000) AS window_start,
          aisle_id, department_id FROM enriched
@@ -310,14 +310,14 @@ SELECT seq, make_timestamp(epoch_us(arrived_at)) AS arrived_at, value FROM parse
 WHERE NOT (len(f) >= 2 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+'))
 """
 
-UNKNOWN_PRODUCTS_SQL = _ENRICHED_CTE + """
+UNKNOWN_PRODUCTS_SQL = ENRICHED_CTE + """
 SELECT seq, user_id, product_id FROM good
 WHERE product_id NOT IN (SELECT CAST(product_id AS VARCHAR) FROM product_rows)
 """
 
-ENRICHED_PURCHASES_SQL = _ENRICHED_CTE + "SELECT * FROM enriched"
+ENRICHED_PURCHASES_SQL = ENRICHED_CTE + "SELECT * FROM enriched"
 
-USER_ATTRIBUTE_HISTOGRAM_SQL = _ENRICHED_CTE + """
+USER_ATTRIBUTE_HISTOGRAM_SQL = ENRICHED_CTE + """
 SELECT user_id, attr, value, count(*) AS cnt FROM (
   SELECT user_id, 'aisle_id' AS attr, aisle_id AS value FROM enriched WHERE aisle_id IS NOT NULL
   UNION ALL
@@ -325,7 +325,7 @@ SELECT user_id, attr, value, count(*) AS cnt FROM (
 ) GROUP BY ALL
 """
 
-ARRIVAL_WINDOW_COUNTS_SQL = _ENRICHED_CTE + """
+ARRIVAL_WINDOW_COUNTS_SQL = ENRICHED_CTE + """
 SELECT user_id, make_timestamp(epoch_us(arrived_at) // 2000000 * 2000000) AS window_start,
        make_timestamp(epoch_us(arrived_at) // 2000000 * 2000000 + 2000000) AS window_end,
        count(*) AS n

@@ -33,8 +33,7 @@ def tick_tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ms_session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 3 ms-gap session: first time, end, sum of v and record count."""
-    out = W.sessions(_ticks(spark, data_dir), ["key"], "ts_ms", TICK_GAP_MS,
-                     [F.sum("v").cast("long").alias("v_sum"), F.count(F.lit(1)).alias("n")])
+    out = W.sessions(_ticks(spark, data_dir), ["key"], "ts_ms", TICK_GAP_MS, {"v_sum": F.col("v"), "n": F.lit(1)})
     return out.select("key", F.col("session_first_ms").alias("first_ts_ms"),
                       (F.col("session_last_ms") + TICK_GAP_MS).alias("session_end_ms"),
                       "v_sum", "n")

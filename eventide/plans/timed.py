@@ -80,7 +80,7 @@ def session_lateness(good: DataFrame, gap_ms: int = SESSION_GAP_MS,
 
 
 def session_counts(good: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    out = W.sessions(good, ["key"], "event_ms", gap_ms, [F.count(F.lit(1)).alias("n")])
+    out = W.sessions(good, ["key"], "event_ms", gap_ms, {"n": F.lit(1)})
     return out.select("key", F.timestamp_millis("session_first_ms").alias("session_start"),
                       F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"),
                       "n")

@@ -15,14 +15,20 @@ def _sql(tally: DataFrame, query: str) -> DataFrame:
     return tally.sparkSession.sql(query)
 
 
-def word_join(tally: DataFrame, codes: DataFrame) -> DataFrame:
+def word_join(tally: DataFrame, codes: DataFrame, spread: int = 1) -> DataFrame:
     """Inner equi-join of tallies and codes on the exact word; nulls never match.
 
     Works for two batch or two streaming inputs. On streams, Spark keeps both
     sides in state so rows arriving in different micro-batches still match.
+    With ``spread``, a word's tallies are dealt over so many keys at random, and
+    its codes are copied to each.
     """
-    return tally.join(codes, tally["word"] == codes["words"], "inner").select(
-        tally["word"], tally["count"], codes["name"])
+    matches = F.col("word") == F.col("words")
+    if spread > 1:
+        tally = tally.withColumn("_deal", F.floor(F.rand(1) * spread).cast("int"))
+        codes = codes.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        matches &= F.col("_deal") == F.col("_copy")
+    return tally.join(codes, matches, "inner").select("word", "count", "name")
 
 
 def as_changelog(df: DataFrame) -> DataFrame:

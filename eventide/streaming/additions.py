@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import windows as W
-from eventide.operators.ordered import gap_runs, ordinal
+from eventide.operators.ordered import merge_spans, ordinal
 from eventide.plans import purchases, ticks, timed
 
+TREND_WINDOW, TREND_STEP = "1 hour", "5 minutes"
+
 
 class Additions:
     """Counts by key in the column ``value``, summed over micro-batches.
@@ -107,8 +109,7 @@ def tick_session_stream(records: DataFrame, folder: str, checkpoint: str,
                         gap_ms: int = ticks.TICK_GAP_MS) -> StreamingQuery:
     """Reduce each batch of device records to its sessions; see :func:`tick_sessions`."""
     def work(batch: DataFrame, batch_id: int) -> None:
-        spans = W.sessions(batch, ["key"], "ts_ms", gap_ms,
-                           [F.sum("v").cast("long").alias("v_sum"), F.count(F.lit(1)).alias("n")])
+        spans = W.sessions(batch, ["key"], "ts_ms", gap_ms, {"v_sum": F.col("v"), "n": F.lit(1)})
         spans.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     return _each_batch(records, work, checkpoint)
@@ -116,7 +117,39 @@ def tick_session_stream(records: DataFrame, folder: str, checkpoint: str,
 
 def tick_sessions(spark: SparkSession, folder: str, gap_ms: int = ticks.TICK_GAP_MS) -> DataFrame:
     """All sessions so far: those of different batches are joined where they touch."""
-    spans = gap_runs(spark.read.parquet(folder), ["key"], "session_first_ms", gap_ms, name="_run", end_col="session_last_ms")
-    return spans.groupBy("key", "_run").agg(
-        F.min("session_first_ms").alias("first_ts_ms"), (F.max("session_last_ms") + gap_ms).alias("session_end_ms"),
-        F.sum("v_sum").alias("v_sum"), F.sum("n").alias("n")).drop("_run")
+    spans = merge_spans(spark.read.parquet(folder), ["key"], "session_first_ms", "session_last_ms", gap_ms, ["v_sum", "n"])
+    return spans.select("key", F.col("session_first_ms").alias("first_ts_ms"),
+                        (F.col("session_last_ms") + gap_ms).alias("session_end_ms"), "v_sum", "n")
+
+
+def trend_stream(lines: DataFrame, dimension: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Count purchases per product and five minutes of arrival; see :func:`hot_lists`."""
+    sums = Additions(folder)
+    return _each_batch(lines, lambda batch, i: sums.add(W.step_counts(
+        purchases.enrich(purchases.good_purchases(batch), dimension), ["product_id"], "arrived_at", TREND_STEP), i), checkpoint)
+
+
+def hot_lists(spark: SparkSession, folder: str, dimension: DataFrame, most: int = 10) -> DataFrame:
+    """The most bought products of every hour that starts on a multiple of five minutes, over all lines so far.
+
+    Purchases are counted per step first, so only counts are copied into the twelve windows of each.
+    """
+    window = F.window("step_start", TREND_WINDOW, TREND_STEP).alias("w")
+    counts = Additions(folder).total(spark).groupBy("product_id", window).agg(F.sum("n").alias("n_purchases"))
+    order = Window.partitionBy("w").orderBy(F.desc("n_purchases"), F.col("product_id").cast("long"))
+    names = dimension.select(F.col("product_id").cast("string").alias("product_id"), "product_name")
+    listed = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return listed.join(names, "product_id", "left").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rank", "product_id", "product_name", "n_purchases")
+
+
+HOT_LISTS_SQL = purchases.ENRICHED_CTE + """
+, counts AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // 300000000 - k) * 300000000) AS window_start, product_id, count(*) AS n_purchases
+  FROM enriched, range(0, 12) t(k) GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_purchases DESC, CAST(product_id AS BIGINT))::INT AS rank FROM counts
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, rank, r.product_id, d.product_name, n_purchases
+FROM ranked r JOIN dim d ON r.product_id = CAST(d.product_id AS VARCHAR) WHERE rank <= 10
+"""

@@ -22,14 +22,16 @@ def drain_table(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQue
 
 
 def word_join_stream(tally: DataFrame, codes: DataFrame, folder: str, checkpoint: str,
-                     changelog: bool = True) -> StreamingQuery:
+                     changelog: bool = True, spread: int = 1) -> StreamingQuery:
     """Stream-stream inner join of words and codes, appended to a folder.
 
     Both sides stay in state, so rows arriving in different micro-batches
     match. With ``changelog`` each row carries ``is_add`` (always true: the
-    inputs only insert).
+    inputs only insert). With ``spread`` the rows of each word are dealt over so
+    many keys, and its codes copied to each, so a word that makes up much of
+    the stream is joined by several tasks.
     """
-    joined = words.word_join(tally, codes)
+    joined = words.word_join(tally, codes, spread)
     if changelog:
         joined = words.as_changelog(joined)
     return to_folder(joined, folder, checkpoint)

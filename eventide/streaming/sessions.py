@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from eventide.operators.ordered import gap_runs, max_before
+from eventide.operators.ordered import max_before, merge_spans
 from eventide.plans import timed
 from eventide.streaming.versioned import latest_version, write_version
 
@@ -60,10 +60,7 @@ class EventTimeSessions:
         Items are spans ``[first_ms, last_ms]``; runs are found over time
         ranges, so a busy key is spread over many tasks.
         """
-        runs = gap_runs(items, ["key"], "first_ms", self.gap, name="_sid", end_col="last_ms")
-        return runs.groupBy("key", "_sid").agg(
-            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
-            F.sum("n").alias("n")).drop("_sid")
+        return merge_spans(items, ["key"], "first_ms", "last_ms", self.gap, ["n"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -2,7 +2,8 @@
 
 Batch ``n`` reads version ``n - 1`` and writes version ``n``,
 replacing any earlier attempt, so a replayed batch sees the same state and
-writes the same result.
+writes the same result. Versions that no replay can need are removed, so the
+number of folders stays the same however long a job runs.
 """
 
 from __future__ import annotations
@@ -36,5 +37,20 @@ def latest_version(spark: SparkSession, folder: str, schema: str,
     return None if latest is None else stored.where(F.col("version") == latest).drop("version")
 
 
+# The versions that this process wrote, by folder. No others are ever removed.
+_written: dict[str, list[int]] = {}
+
+
 def write_version(df: DataFrame, folder: str, version: int) -> None:
+    """Write the state after batch ``version``; a replay of that batch still finds the version before it."""
     df.write.mode("overwrite").parquet(f"{folder}/version={int(version)}")
+    old = [v for v in _written.get(folder, []) if v < version - 1]
+    for v in old:
+        _remove(df.sparkSession, f"{folder}/version={v}")
+    _written[folder] = sorted({*_written.get(folder, []), int(version)} - set(old))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that it lies on."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import backfill, catalog, orders, profiles, purchases, streams, ticks, timed, words
+from eventide.plans import backfill, baskets, catalog, orders, profiles, purchases, streams, ticks, timed, words
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -55,6 +55,9 @@ CASES = [
     (profiles.profile_refresh_publish, profiles.PROFILE_PUBLISH_SQL),
     (backfill.order_history_preferences, backfill.ORDER_HISTORY_SQL),
     (backfill.catalog_to_preferences, backfill.CATALOG_TO_PREFERENCES_SQL),
+    (baskets.aisle_recommendations, baskets.AISLE_RECOMMENDATIONS_SQL),
+    (baskets.brands_bought_together, baskets.BRANDS_TOGETHER_SQL),
+    (streams.stream_intake_report, streams.INTAKE_REPORT_SQL),
     (streams.table_as_stream, words.TABLE_AS_STREAM_SQL),
     (streams.stream_word_join, words.WORD_JOIN_SQL),
     (streams.word_join_append_folder, words.WORD_JOIN_APPEND_SQL),

@@ -147,7 +147,7 @@ def test_ms_sessions(spark):
     ticks = spark.createDataFrame([("A", t, 1) for t in (1, 3, 5, 9, 10)] +
                                   [("B", t, 1) for t in (0, 3, 7)], "key string, ts_ms long, v int")
     got = sorted((r.key, r.session_first_ms, r.session_last_ms + 3, r.n) for r in W.sessions(
-        ticks, ["key"], "ts_ms", 3, [F.count(F.lit(1)).alias("n")]).collect())
+        ticks, ["key"], "ts_ms", 3, {"n": F.lit(1)}).collect())
     assert got == [("A", 1, 8, 3), ("A", 9, 13, 2), ("B", 0, 6, 2), ("B", 7, 10, 1)]
 
 
