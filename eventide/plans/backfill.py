@@ -8,6 +8,7 @@ from eventide.functions.features import encode_histogram
 from eventide.plans import catalog, purchases
 from eventide.session import fresh_dir
 from eventide.sources.tables import read_table
+from eventide.streaming.additions import Additions
 from eventide.streaming.store import KeyedStore
 
 PART_ATTRS = ["p_brand", "p_type"]
@@ -54,6 +55,59 @@ def catalog_to_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+class ReplayedPreferences:
+    """A feature store that can be repaired: lines of unknown products are set aside and replayed later.
+
+    Each run leaves the counts of each user's latest window. The store shows the
+    latest window over both runs with the counts of both, so a replayed line can
+    complete a window or open a later one, and an older window never replaces a
+    newer one. Replaying again writes the same counts again.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+        self.counts = Additions(f"{self.folder}/counts", "cnt")
+        self.store = KeyedStore(f"{self.folder}/features", ["user_id"])
+
+    def _count(self, lines: DataFrame, dimension: DataFrame, replayed: bool) -> None:
+        counts = purchases.window_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
+        self.counts.add(self._latest(counts).withColumn("replayed", F.lit(replayed)), int(replayed))
+        latest = self._latest(self.counts.total(lines.sparkSession))
+        again = latest.where("a = 0").groupBy("user_id").agg(F.sum(F.when(F.col("replayed"), F.col("cnt")).otherwise(0)).alias("n_replayed"))
+        both = latest.groupBy("user_id", "window_start", "a", "v").agg(F.sum("cnt").alias("cnt"))
+        self.store.upsert(purchases.encode_counts(both).join(again, "user_id")
+                          .select("user_id", "window_start", "n_purchases", "n_replayed", "features"), int(replayed))
+
+    @staticmethod
+    def _latest(counts: DataFrame) -> DataFrame:
+        last = counts.groupBy("user_id").agg(F.max("window_start").alias("window_start"))
+        return counts.join(last, ["user_id", "window_start"], "left_semi")
+
+    def run(self, lines: DataFrame, dimension: DataFrame) -> None:
+        """Count the lines of known products; set the others aside."""
+        purchases.set_aside(lines, dimension).write.mode("overwrite").parquet(f"{self.folder}/set_aside")
+        self._count(lines, dimension, False)
+
+    def replay(self, spark: SparkSession, dimension: DataFrame) -> None:
+        """Count the lines set aside whose product has turned up; the others stay set aside in ``still_aside``."""
+        aside = spark.read.parquet(f"{self.folder}/set_aside").select("seq", "arrived_at", "value")
+        purchases.set_aside(aside, dimension).write.mode("overwrite").parquet(f"{self.folder}/still_aside")
+        self._count(aside, dimension, True)
+
+
+def preference_replay_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature store after products missing from the catalog turned up and their purchases were replayed."""
+    base = fresh_dir(spark, "preference-replay")
+    catalog.load_catalog(read_table(spark, data_dir, "product_csv", ["line_no", "value"]), f"{base}/products",
+                         f"{base}/rejects", ["line_no", *catalog.PRODUCT_COLUMNS])
+    loaded = purchases.product_dimension(spark.read.parquet(f"{base}/products"), version="line_no")
+    job = ReplayedPreferences(f"{base}/job")
+    job.run(read_table(spark, data_dir, "purchase_lines", ["seq", "arrived_at", "value"]), loaded)
+    stored = purchases.product_dimension(read_table(spark, data_dir, "product_rows"))
+    job.replay(spark, loaded.unionByName(stored.join(loaded, "product_id", "left_anti")))
+    return job.store.read(spark)
+
+
 ORDER_HISTORY_SQL = """
 WITH bought AS (
   SELECT o_custkey AS user_id, p_brand, p_type FROM lineitem
@@ -76,3 +130,17 @@ FROM (SELECT user_id, count(*) AS n_purchases FROM bought GROUP BY user_id) LEFT
 # The loaded catalog stands in for the stored products.
 CATALOG_TO_PREFERENCES_SQL = "WITH product_rows AS (" + catalog.CATALOG_LATEST_SQL + ")" + \
     purchases.USER_PREFERENCE_STORE_SQL.replace("WITH", ",", 1)
+
+# Products that only the stored table has are added to the loaded catalog.
+PREFERENCE_REPLAY_SQL = "WITH loaded AS (" + catalog.CATALOG_LATEST_SQL + """), product_rows AS (
+  SELECT product_id, product_name, aisle_id, department_id FROM loaded UNION ALL
+  SELECT product_id, product_name, aisle_id, department_id FROM main.product_rows
+  WHERE product_id NOT IN (SELECT product_id FROM loaded)
+)""" + purchases.FEATURES_CTE.replace("WITH", ",", 1) + """
+, latest AS (SELECT DISTINCT ON (user_id) * FROM features ORDER BY user_id, window_start DESC)
+SELECT l.user_id, l.window_start, l.n_purchases,
+       count(*) FILTER (e.product_id NOT IN (SELECT CAST(product_id AS VARCHAR) FROM loaded)) AS n_replayed, l.features
+FROM latest l JOIN enriched e
+  ON e.user_id = l.user_id AND make_timestamp(epoch_us(e.arrived_at) // 2000000 * 2000000) = l.window_start
+GROUP BY l.user_id, l.window_start, l.n_purchases, l.features
+"""

@@ -272,7 +272,7 @@ WITH parsed AS (
 )
 """
 
-_FEATURES_CTE = ENRICHED_CTE + """
+FEATURES_CTE = ENRICHED_CTE + """
 , win AS (
   SELECT user_id, make_timestamp(epoch_us(arrived_at) // 2000000 * 2000000) AS window_start,
          aisle_id, department_id FROM enriched
@@ -332,12 +332,12 @@ SELECT user_id, make_timestamp(epoch_us(arrived_at) // 2000000 * 2000000) AS win
 FROM enriched GROUP BY ALL
 """
 
-USER_PREFERENCE_FEATURES_SQL = _FEATURES_CTE + "SELECT * FROM features"
+USER_PREFERENCE_FEATURES_SQL = FEATURES_CTE + "SELECT * FROM features"
 
-ANONYMOUS_WINDOW_HISTOGRAMS_SQL = _FEATURES_CTE + \
+ANONYMOUS_WINDOW_HISTOGRAMS_SQL = FEATURES_CTE + \
     "SELECT window_start, window_end, features FROM features"
 
-USER_PREFERENCE_STORE_SQL = _FEATURES_CTE + """
+USER_PREFERENCE_STORE_SQL = FEATURES_CTE + """
 SELECT user_id, max(window_start) AS window_start, arg_max(features, window_start) AS features
 FROM features GROUP BY user_id
 """

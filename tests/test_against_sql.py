@@ -57,6 +57,7 @@ CASES = [
     (backfill.catalog_to_preferences, backfill.CATALOG_TO_PREFERENCES_SQL),
     (baskets.aisle_recommendations, baskets.AISLE_RECOMMENDATIONS_SQL),
     (baskets.brands_bought_together, baskets.BRANDS_TOGETHER_SQL),
+    (backfill.preference_replay_unknown, backfill.PREFERENCE_REPLAY_SQL),
     (streams.stream_intake_report, streams.INTAKE_REPORT_SQL),
     (streams.table_as_stream, words.TABLE_AS_STREAM_SQL),
     (streams.stream_word_join, words.WORD_JOIN_SQL),

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.plans import words
+from eventide.plans.backfill import ReplayedPreferences
 from eventide.sources.tables import read_table
 from eventide.sources.topic import distinct_records
 from eventide.streaming import hits
@@ -93,3 +94,18 @@ def test_profile_join_forgets_old_rows(spark, scratch):
     rows = {r.seq: (r.profile_at.hour, r.aisle_known) for r in hits.profile_hits(spark, f"{scratch}/out").collect()}
     assert rows == {10 * h + i: (10 + h, i == 0) for h in range(6) for i in (0, 1)}
     assert max(kept) <= 15 and kept[-1] <= kept[2]
+
+
+def test_replayed_purchases_complete_or_open_windows(spark, scratch):
+    product = "product_id int, product_name string, aisle_id int, department_id int"
+    known, more = [(1, "a", 5, 2)], [(2, "b", 6, None), (3, "c", 5, 2)]
+    at = {"u,1": 4, "u,2": 5, "v,1": 9, "v,3": 1, "w,2": 0, "w,9": 0, "broken": 0, "x,1": 2, "x,3": 8}
+    lines = spark.createDataFrame([(i, T0 + dt.timedelta(seconds=s), v) for i, (v, s) in enumerate(at.items())], "seq long, arrived_at timestamp, value string")
+    job = ReplayedPreferences(scratch)
+    job.run(lines, spark.createDataFrame(known, product))
+    assert {r.user_id for r in job.store.read(spark).collect()} == {"u", "v", "x"}
+    for _ in range(2):  # a repeated replay changes nothing
+        job.replay(spark, spark.createDataFrame(known + more, product))
+        found = {r.user_id: (r.window_start.second, r.n_purchases, r.n_replayed) for r in job.store.read(spark).collect()}
+        assert found == {"u": (4, 2, 1), "v": (8, 1, 0), "w": (0, 1, 1), "x": (8, 1, 1)}
+    assert {(r.value, r.reason) for r in spark.read.parquet(f"{scratch}/still_aside").collect()} == {("w,9", "unknown_product"), ("broken", "bad")}
