@@ -50,7 +50,9 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Within words, special tokens are plain text; texts that hold one are left to the tokenizer.
         self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         ranks = {}
         for token, i in json.loads(tokenizer_json)["model"]["vocab"].items():
             letters = token.removesuffix(WORD_END)
@@ -61,7 +63,9 @@ class WordIds:
         self._older: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
-        split = [(text or "").encode().lower().split() for text in texts]
+        texts = list(texts)
+        whole = {i: self._with_special(t) for i, t in enumerate(texts) if t and any(s in t for s in self._special)}
+        split = [(text or "").encode().lower().split() if i not in whole else [] for i, text in enumerate(texts)]
         words = list(chain.from_iterable(split))
         ids = list(map(self._recent.get, words))
         missing = [i for i, found in enumerate(ids) if found is None]
@@ -72,7 +76,14 @@ class WordIds:
         if len(self._recent) > KNOWN_WORDS:
             self._older, self._recent = self._recent, {}
         ends = list(accumulate(map(len, split), initial=0))
-        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
+        return [whole.get(i) or b"".join(ids[a:b]) for i, (a, b) in enumerate(pairwise(ends))]
+
+    def _with_special(self, text: str) -> bytes:
+        """The ids of a text in which the tokenizer finds special tokens."""
+        self._tokenizer.encode_special_tokens = False
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._tokenizer.encode_special_tokens = True
+        return np.array(ids, dtype="<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         recent, older = self._recent, self._older

@@ -169,7 +169,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         return found.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, target_uri string"
-    return archives.select("name").repartition("name").mapInPandas(read, schema)
+    # With a number given, Spark doesn't merge these few short rows into one task.
+    return archives.select("name").repartitionByRange(max(archives.count(), 1), "name").mapInPandas(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,10 +99,10 @@ def test_word_ids_equal_those_of_whole_texts():
     letters = "abdstrevmlABİıŉſßéÉ'012²½ \n\t\r\x1c\x85\xa0\xad.,!?_#<|>αΣς你\u0301ﬁ\U0001f600\0"
     random = np.random.default_rng(5)
     texts = ["".join(random.choice(list(letters), size=n)) for n in random.integers(0, 30, 3000)]
+    texts += ["a <|endoftext|> b", "<|startoftext|>", "x<|endoftext|><|endoftext|>Y <|ENDOFTEXT|>"]
     texts += ["Don't stop!! café, naïve... x#y 12,5% ###…. é, A B c <|endoftext|> \U0001f600! 'tis |", "", None, " \n "]
     texts += [f"a{chr(i)}b {chr(i)}1 x{chr(i)}" for i in range(1, 0x250)]
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
-    tokenizer.encode_special_tokens = True
     expected = [found.ids for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     ids_of = packing.WordIds(packing.read_tokenizer())
     for _ in range(2):  # the second time from memory
@@ -125,6 +125,13 @@ def test_forward_recursion_against_all_paths():
         assert abs(score - np.log10(total)) < 1e-9
 
 
+def test_archives_are_read_side_by_side(spark, scratch):
+    pages = spark.createDataFrame([(i, "http://a.org", f"<p>{i}</p>") for i in range(60)], "page_id long, url string, html string")
+    archives = warc.write_archives(pages.repartition(3), scratch, max_bytes=1500)
+    found = warc.read_archives(archives, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert archives.count() >= 15 and len(found) >= 0.8 * archives.count() and sum(r["count"] for r in found) == 60
+
+
 def test_archive_round_trip_and_damage():
     pages = [(1, "http://a.org/é x", b"<p>one</p>\r\n\r\n"), (2, None, b""), (3, "http://a.org", b"x" * 200_000)]
     data = b"".join(warc.record_bytes(i, url, body, None, "2026-01-01T00:00:00Z") for i, url, body in pages)
