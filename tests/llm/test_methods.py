@@ -127,9 +127,9 @@ def test_forward_recursion_against_all_paths():
 
 def test_archives_are_read_side_by_side(spark, scratch):
     pages = spark.createDataFrame([(i, "http://a.org", f"<p>{i}</p>") for i in range(60)], "page_id long, url string, html string")
-    archives = warc.write_archives(pages.repartition(3), scratch, max_bytes=1500)
+    archives = warc.write_archives(pages.repartition(3), scratch, max_bytes=1)
     found = warc.read_archives(archives, scratch).groupBy(F.spark_partition_id()).count().collect()
-    assert archives.count() >= 15 and len(found) >= 0.8 * archives.count() and sum(r["count"] for r in found) == 60
+    assert archives.count() == 60 and len(found) >= 0.8 * archives.count() and sum(r["count"] for r in found) == 60
 
 
 def test_archive_round_trip_and_damage():
