@@ -7,7 +7,6 @@ import pytest
 import corpus_pipeline
 
 
-
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
     """The rows that each stage returns, the stored documents first."""
