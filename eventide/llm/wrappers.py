@@ -6,6 +6,9 @@ streams of a host are aligned one after another: elements that only some pages
 have become optional, and texts become slots. The result is a regular expression
 without alternatives, the host's wrapper. Its slots are marked once as article or
 as surroundings, and each page's texts follow the marks of the slots they fill.
+
+A text that nearly all pages of a host hold in the same elements is part of the
+template too, whatever its elements are called, and not of any article.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from difflib import SequenceMatcher
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.storage import stored
@@ -40,6 +44,9 @@ AROUND_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadc
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 LONGEST_GROUP = 12
+# A host with fewer pages shows no fixed texts; one with more may miss a fixed text on a tenth of them.
+FEWEST_PAGES = 5
+MERGED_AT_ONCE = 64
 
 
 def _around_words(attributes: str) -> list[str]:
@@ -107,6 +114,20 @@ def page_tokens(html: str | None) -> tuple[list[str], list[str]]:
     return tokens, texts
 
 
+def text_keys(tokens: list[str], texts: list[str]) -> list[int]:
+    """For each text, a number that equal texts in equally named open elements share."""
+    opened: list[str] = []
+    keys: list[int] = []
+    for token in tokens:
+        if token == TEXT:
+            keys.append(xxhash.xxh64_intdigest("\n".join([*opened, texts[len(keys)]])) - 2 ** 63)
+        elif token.startswith("/"):
+            opened.pop()
+        else:
+            opened.append(token)
+    return keys
+
+
 def _whole(tokens: list[str]) -> bool:
     """Whether every element that ``tokens`` open or close is both opened and closed in them."""
     depth = 0
@@ -236,9 +257,10 @@ def slot_marks(wrapper: list[list]) -> list[list[int | None]]:
 
 
 class Reader:
-    """Reads the article texts of pages through their host's wrapper."""
+    """Reads the article texts of pages through their host's wrapper and its fixed texts."""
 
-    def __init__(self, wrapper: list[list]) -> None:
+    def __init__(self, wrapper: list[list], fixed: Iterable[int] = ()) -> None:
+        self._fixed = frozenset(fixed)
         self._known: dict[tuple[int, str], int] = {}
         groups = [tuple(item[0]) for item in wrapper]
         self._items = list(zip(places(groups, self._known), groups))
@@ -249,10 +271,12 @@ class Reader:
 
         A group fills the next equal item that lies in the same open elements.
         Of articles, those in the fewest elements named as surroundings count.
+        Fixed texts are left out, unless the page's articles hold nothing else.
         """
         tokens, texts = page_tokens(html)
         groups = fold(tokens)
-        blocks: list[tuple[int, str]] = []
+        fixed = [key in self._fixed for key in text_keys(tokens, texts)] if self._fixed else [False] * len(texts)
+        blocks: list[tuple[int, str, bool]] = []
         at = item = 0
         for place, (group, times) in zip(places([g for g, _ in groups], self._known), groups):
             while self._items[item] != (place, group):
@@ -260,23 +284,42 @@ class Reader:
             slots = self._marks[item]
             for k in range(times * len(slots)):
                 if (named := slots[k % len(slots)]) is not None:
-                    blocks.append((named, texts[at]))
+                    blocks.append((named, texts[at], fixed[at]))
                 at += 1
             item += 1
-        least = min((named for named, _ in blocks), default=0)
-        return "\n".join(text for named, text in blocks if named == least)
+        blocks = [b for b in blocks if not b[2]] or blocks
+        least = min((named for named, *_ in blocks), default=0)
+        return "\n".join(text for named, text, _ in blocks if named == least)
 
 
-def infer_wrappers(pages: DataFrame, slices: int = 32) -> DataFrame:
-    """One wrapper per ``host``, from all its pages (columns host, html).
+def fixed_texts(read: DataFrame) -> DataFrame:
+    """Per ``host``, the keys of the texts that at least nine in ten of its pages hold, as ``fixed``.
 
-    Pages with the same folded stream count once. A host's streams are aligned
-    in ``slices`` parts, and the parts' wrappers with each other, so a host
-    with most of the pages is shared among tasks.
+    ``read`` has a row per page that differs from the host's others (host, texts).
+    A page has few texts beside the number of pages, so the list stays short.
     """
-    @F.pandas_udf("string")
-    def stream(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: json.dumps([[group, times > 1, False] for group, times in fold(page_tokens(h)[0])]))
+    pages = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= FEWEST_PAGES)
+    held = (read.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("held"))
+            .where(F.col("held") >= FEWEST_PAGES))
+    return (held.join(pages, "host").where(F.col("held") * 10 >= F.col("pages") * 9)
+            .groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("fixed")))
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One wrapper and its fixed texts per ``host``, from all its pages (columns host, html).
+
+    Pages with the same folded stream are aligned once. A host's streams are
+    aligned in groups of about ``MERGED_AT_ONCE``, then the groups' wrappers in
+    the same way until one is left, so a host with most of the pages is shared
+    among as many tasks as it needs.
+    """
+    @F.pandas_udf("wrapper string, texts array<long>")
+    def stream(html: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page in html:
+            tokens, texts = page_tokens(page)
+            rows.append((json.dumps([[group, times > 1, False] for group, times in fold(tokens)]), sorted(set(text_keys(tokens, texts)))))
+        return pd.DataFrame(rows, columns=["wrapper", "texts"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = None
@@ -284,31 +327,39 @@ def infer_wrappers(pages: DataFrame, slices: int = 32) -> DataFrame:
             wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(wrapper)]})
 
-    streams = (pages.select("host", stream("html").alias("wrapper")).distinct()
-               .withColumn("slice", F.pmod(F.xxhash64("wrapper"), F.lit(slices))))
-    parts = streams.groupBy("host", "slice").applyInPandas(merge, "host string, wrapper string")
-    return stored(parts.groupBy("host").applyInPandas(merge, "host string, wrapper string"), "wrappers")
+    read = stored(pages.select("host", stream("html").alias("page")).select("host", "page.*").distinct(), "page-streams")
+    wrappers = read.select("host", "wrapper").distinct()
+    groups = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    while groups > 1:
+        groups = -(-groups // MERGED_AT_ONCE)
+        wrappers = (wrappers.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(groups)))
+                    .groupBy("host", "part").applyInPandas(merge, "host string, wrapper string"))
+    return stored(wrappers.join(fixed_texts(read), "host", "left"), "wrappers")
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
-    """The main text of each of ``pages`` (page_id, url, html); null and empty pages give an empty text."""
+    """The main text of each of ``pages`` (page_id, url, html); null and empty pages give an empty text.
+
+    Where nine in ten of a host's pages hold the same text, it counts as template
+    even inside an article.
+    """
     known = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_and_path(F.col("url"))[0].alias("host"))
 
     @F.pandas_udf("string")
-    def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def text_of(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         ready: dict[str, Reader] = {}
-        for html, wrappers in batches:
+        for columns in batches:
             out = []
-            for page, text in zip(html, wrappers):
-                if text not in ready:
+            for host, html, wrapper, fixed in zip(*columns):
+                if host not in ready:
                     if len(ready) >= 1000:
                         ready.clear()
-                    ready[text] = Reader(json.loads(text))
-                out.append(ready[text](page))
+                    ready[host] = Reader(json.loads(wrapper), () if fixed is None else fixed)
+                out.append(ready[host](html))
             yield pd.Series(out, dtype="object")
 
     joined = known.join(infer_wrappers(known), "host")
-    return (joined.select("page_id", "url", text_of("html", "wrapper").alias("text"))
+    return (joined.select("page_id", "url", text_of("host", "html", "wrapper", "fixed").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

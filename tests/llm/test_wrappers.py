@@ -1,6 +1,8 @@
 """Main texts of made-up pages that share a host."""
 
-from eventide.llm.wrappers import extract_texts
+import json
+
+from eventide.llm.wrappers import Reader, extract_texts, fold, page_tokens
 
 
 def _texts(spark, *pages):
@@ -28,3 +30,33 @@ def test_names_of_layouts_do_not_hide_the_article(spark):
         f"<div id=widget><article><div class=header><h1>three</h1></div><p class=share>share</p></article>{comments}</div>",
         "<article><p>four</p><div class='social-share'><p>share</p></div></article>",
     ) == ["one\ntext", "two", "three", "four"]
+
+
+def _alone(html):
+    """The text of a page read through a wrapper made from that page only."""
+    return Reader(json.loads(json.dumps([[group, times > 1, False] for group, times in fold(page_tokens(html)[0])])))(html)
+
+
+def test_texts_that_the_pages_of_a_host_share_are_template(spark):
+    # Made-up pages whose elements have no telling names.
+    topics = ["rice", "salt", "corn", "figs", "dill", "kale"]
+    pages = [f"<div><div>Start</div><div>Shop</div></div><div><h1>On {t}</h1><p>Call our hotline now</p><p>All about {t}.</p>"
+             + "<p>It keeps well.</p>" * (i % 2) + f"<p>{'Shop' if i == 3 else 'Buy it fresh.' * (i % 3)}</p></div><p>All rights reserved</p>"
+             for i, t in enumerate(topics)]
+    wanted = ["\n".join([f"On {t}", f"All about {t}.", *["It keeps well."] * (i % 2),
+                         *(["Shop"] if i == 3 else ["Buy it fresh." * (i % 3)] if i % 3 else [])]) for i, t in enumerate(topics)]
+    assert _texts(spark, *pages) == wanted
+    assert all("hotline" in _alone(page) and "rights" in _alone(page) for page in pages)
+
+
+def test_copies_of_a_page_do_not_turn_its_article_into_template(spark):
+    page = "<article><h1>One</h1><p>Same text.</p></article>"
+    assert _texts(spark, *[page] * 8, "<article><h1>Two</h1></article>") == ["One\nSame text."] * 8 + ["Two"]
+    # Only the menu differs, so all of the articles is shared and stays.
+    assert _texts(spark, *[f"<nav>{i}</nav>{page}" for i in range(6)]) == ["One\nSame text."] * 6
+
+
+def test_many_layouts_of_one_host_are_merged_in_steps(spark):
+    pages = ["<article>" + "".join(f"<{'h2' if i >> k & 1 else 'p'}>{i} {k}</{'h2' if i >> k & 1 else 'p'}>" for k in range(7)) + "</article>"
+             for i in range(100)]
+    assert _texts(spark, *pages) == ["\n".join(f"{i} {k}" for k in range(7)) for i in range(100)]
