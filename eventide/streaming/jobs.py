@@ -100,24 +100,27 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
 
     Lines are parsed, enriched from a dimension snapshot taken once at start
     (checkpointed, then broadcast after a size check) and counted per user, 2-second arrival window, attribute and
-    value. Each micro-batch is merged with the carried state, which holds
-    every user's latest window (see :class:`eventide.streaming.preferences.
-    PreferenceState`), and the changed users' feature strings are upserted
-    into ``store``. With ``side_target`` a second query sends the enriched
+    value. Spark's state store holds every user's latest window (see
+    :mod:`eventide.streaming.preferences`); a micro-batch touches its own users
+    only, and their feature strings are upserted into ``store``. With ``side_target`` a second query sends the enriched
     rows to a console or log sink; with ``quarantine`` (a folder) unparsable
     lines and lines naming an unknown product are appended there, with the reason.
     Restarting from ``checkpoint`` resumes after the last committed batch;
     replaying a batch rewrites the same state and store values.
     """
     from eventide.session import shared_dir
-    from eventide.streaming.preferences import PreferenceState
+    from eventide.streaming.preferences import latest_windows, rocksdb_state
     # Snapshot the dimension once: every micro-batch (and the side and
     # quarantine queries) reads the same checkpointed copy.
     shared_dir(lines.sparkSession)
     dimension = dimension.checkpoint(eager=True)
-    job = PreferenceState(f"{checkpoint}/state", dimension, store)
-    queries = [lines.writeStream.option("checkpointLocation", f"{checkpoint}/store")
-               .foreachBatch(job.process).trigger(availableNow=True).start()]
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        store.upsert(purchases.encode_counts(changed).drop("window_end"), batch_id)
+
+    with rocksdb_state(lines.sparkSession):
+        queries = [latest_windows(lines, dimension).writeStream.option("checkpointLocation", f"{checkpoint}/store")
+                   .outputMode("update").foreachBatch(upsert).trigger(availableNow=True).start()]
     if side_target:
         from eventide.sinks.rows import stream_rows
         enriched = purchases.enrich(purchases.good_purchases(lines), dimension)

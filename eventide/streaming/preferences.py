@@ -1,55 +1,97 @@
-"""Carried per-user state of the streaming preference job.
-
-The state holds, for every user, the long-form counts of the latest arrival
-window seen: ``(user_id, window_start, a, v, cnt)`` with ``a = 0`` for the
-purchase count. A micro-batch is first aggregated on its own (partial
-aggregation before any shuffle), then merged: a user whose batch brings a
-newer window starts over from it, one whose batch brings the same window
-adds to it, and rows of older windows cannot change what the store shows.
-Every per-user collection after the aggregation is bounded by the attribute
-domains, so a user holding a third of the lines causes no skew. Batch ``n``
-reads state version ``n - 1`` and writes version ``n``, replacing any
-earlier attempt, so a replayed batch writes the same state and store values.
+"""Keyed state of the streaming preference job.
+
+Spark's state store holds, for every user, the counts of the latest arrival
+window seen. A micro-batch reads and writes the state of its own users only:
+a user whose lines bring a newer window starts over from it, lines of the same
+window add to it, and lines of older windows change nothing. Lines are counted
+in their own partitions before the shuffle, so a user with a third of all lines
+costs one row per partition, window and pair of attribute values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.plans import purchases
-from eventide.streaming.store import KeyedStore
-from eventide.streaming.versioned import latest_version, write_version
-
-
-class PreferenceState:
-    def __init__(self, folder: str, dimension: DataFrame, store: KeyedStore):
-        self.folder = folder.rstrip("/")
-        self.dimension = dimension
-        self.store = store
-        value_type = dimension.schema[purchases.PRODUCT_ATTRS[0]].dataType.simpleString()
-        self.schema = f"user_id string, window_start timestamp, a int, v {value_type}, cnt long"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = latest_version(spark, self.folder, self.schema, batch_id)
-        if prior is None:
-            prior = spark.createDataFrame([], self.schema)
-        enriched = purchases.enrich(purchases.good_purchases(batch), self.dimension, as_text=False)
-        counts = purchases.window_counts(enriched).persist()
-        latest = (counts.groupBy("user_id").agg(F.max("window_start").alias("_b"))
-                  .join(prior.groupBy("user_id").agg(F.max("window_start").alias("_p")),
-                        "user_id", "full_outer")
-                  .select("user_id", F.greatest("_b", "_p").alias("_keep"),
-                          (F.col("_b").isNotNull() & (F.col("_p").isNull() | (F.col("_b") >= F.col("_p"))))
-                          .alias("_changed")))
-        merged = (prior.unionByName(counts.select(*prior.columns))
-                  .join(latest, "user_id")
-                  .where(F.col("window_start") == F.col("_keep"))
-                  .groupBy("user_id", "window_start", "a", "v", "_changed")
-                  .agg(F.sum("cnt").alias("cnt"))).persist()
-        write_version(merged.drop("_changed"), self.folder, batch_id)
-        changed = merged.where("_changed").drop("_changed")
-        features = purchases.encode_counts(changed)
-        self.store.upsert(features.select("user_id", "window_start", "n_purchases", "features"), batch_id)
-        merged.unpersist()
-        counts.unpersist()
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which keyed processors need."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
+class LatestWindow(StatefulProcessor):
+    """Keeps a user's counts for the latest window and emits them whenever they change.
+
+    Input rows are (user_id, window_us, n, one value per attribute).
+    """
+
+    def __init__(self, columns: str) -> None:
+        self._columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._latest = handle.getValueState("latest", self._columns)
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        stored = self._latest.get()
+        window, counts = None, Counter()
+        if stored is not None:
+            window, a, v, cnt = stored
+            counts.update(dict(zip(zip(a, v), cnt)))
+        changed = False
+        for _, window_us, n, *values in rows:
+            if window is None or window_us > window:
+                window, counts = window_us, Counter()
+            if window_us == window:
+                changed = True
+                for entry in enumerate([None, *values]):
+                    if entry[0] == 0 or entry[1] is not None:
+                        counts[entry] += n
+        if changed:
+            a, v = ([entry[i] for entry in counts] for i in range(2))
+            latest = Row(window_us=window, a=a, v=v, cnt=list(counts.values()))
+            self._latest.update(tuple(latest))
+            yield Row(user_id=key[0], **latest.asDict())
+
+    def close(self) -> None:
+        pass
+
+
+def latest_windows(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """From a stream of purchase lines, the counts of the latest window of each user that a batch changes.
+
+    Rows have the long form (user_id, window_start, a, v, cnt) of
+    :func:`eventide.plans.purchases.window_counts`.
+    """
+    value_type = dimension.schema[purchases.PRODUCT_ATTRS[0]].dataType.simpleString()
+    attrs = ", ".join(f"{c} {value_type}" for c in purchases.PRODUCT_ATTRS)
+    enriched = purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False)
+    start = F.window("arrived_at", purchases.PREFERENCE_WINDOW).start
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.groupby(list(rows.columns), dropna=False, as_index=False, sort=False).size().rename(columns={"size": "n"})
+
+    counts = (enriched.select("user_id", F.unix_micros(start).alias("window_us"), *purchases.PRODUCT_ATTRS)
+              .mapInPandas(counted, f"user_id string, window_us long, {attrs}, n long")
+              .select("user_id", "window_us", "n", *purchases.PRODUCT_ATTRS))
+    columns = f"window_us long, a array<int>, v array<{value_type}>, cnt array<long>"
+    return (counts.groupBy("user_id")
+            .transformWithState(LatestWindow(columns), f"user_id string, {columns}", "Update", "None")
+            .select("user_id", F.timestamp_micros("window_us").alias("window_start"), F.inline(F.arrays_zip("a", "v", "cnt"))))

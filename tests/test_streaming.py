@@ -315,3 +315,24 @@ def test_sliding_windows_drop_only_where_closed(spark, scratch):
     job.flush(spark)
     found = {(r.window_start.second, r.dropped): r.n for r in job.report(spark).where("key = 'a'").collect()}
     assert found == {(1, False): 1, (2, False): 1, (3, False): 2, (1, True): 1, (2, True): 1}
+
+
+def test_a_batch_touches_only_the_state_of_its_users(spark, scratch):
+    # Made-up purchases: the second batch adds to one user's latest window, the third comes too late for it.
+    dim = spark.createDataFrame([(1, "rice", 5, None), (2, "salt", 6, 7)], "product_id int, product_name string, aisle_id int, department_id int")
+    store = KeyedStore(f"{scratch}/store", ["user_id"])
+    updated = []
+    for i, rows in enumerate([[(f"{u},1", 10) for u in range(30)], [("3,2", 11), ("3,2", 10), ("3,2", 4)], [("3,1", 2)]]):
+        lines = (spark.createDataFrame([(k, s, v) for k, (v, s) in enumerate(rows)], "seq long, second long, value string")
+                 .select("seq", F.timestamp_seconds("second").alias("arrived_at"), "value"))
+        lines.coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        query, = jobs.preference_stream(stream_folder(spark, f"{scratch}/in/*", lines.schema), dim, store, f"{scratch}/ckpt", side_target=None)
+        run_available(query)
+        updated.append(spark.read.parquet(f"{scratch}/store/store_batch={i}").count())
+    assert updated == [30, 1, 0]
+    found = {r.user_id: r for r in store.read(spark).collect()}
+    assert len(found) == 30 and {r.n_purchases for u, r in found.items() if u != "3"} == {1}
+    assert found["3"].n_purchases == 3 and found["3"].window_start.second == 10
+    every = spark.read.parquet(*[f"{scratch}/in/{i}" for i in range(3)])
+    latest = purchases.window_features(purchases.enrich(purchases.good_purchases(every), dim, as_text=False)).where("user_id = '3'")
+    assert latest.orderBy(F.desc("window_start")).first().features == found["3"].features
