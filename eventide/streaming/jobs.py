@@ -95,7 +95,8 @@ def line_ingest(lines: DataFrame, folder: str, checkpoint: str) -> StreamingQuer
 
 def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
                       checkpoint: str, side_target: str | None = "log",
-                      quarantine: str | None = None) -> list[StreamingQuery]:
+                      quarantine: str | None = None,
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """The user preference job on a stream of purchase lines.
 
     Lines are parsed, enriched from a dimension snapshot taken once at start
@@ -106,7 +107,9 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     rows to a console or log sink; with ``quarantine`` (a folder) unparsable
     lines and lines naming an unknown product are appended there, with the reason.
     Restarting from ``checkpoint`` resumes after the last committed batch;
-    replaying a batch rewrites the same state and store values.
+    replaying a batch rewrites the same state and store values. The first start
+    fixes the number of state partitions: ``state_partitions``, or else the
+    session's shuffle partitions. Each costs a batch a task, so few users need few.
     """
     from eventide.session import shared_dir
     from eventide.streaming.preferences import latest_windows, rocksdb_state
@@ -118,7 +121,7 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     def upsert(changed: DataFrame, batch_id: int) -> None:
         store.upsert(purchases.encode_counts(changed).drop("window_end"), batch_id)
 
-    with rocksdb_state(lines.sparkSession):
+    with rocksdb_state(lines.sparkSession, state_partitions):
         queries = [latest_windows(lines, dimension).writeStream.option("checkpointLocation", f"{checkpoint}/store")
                    .outputMode("update").foreachBatch(upsert).trigger(availableNow=True).start()]
     if side_target:

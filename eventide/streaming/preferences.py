@@ -22,18 +22,21 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from eventide.plans import purchases
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, which keyed processors need."""
-    before = spark.conf.get(PROVIDER)
+def rocksdb_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which keyed processors need, in so many partitions."""
+    before = {name: spark.conf.get(name) for name in (PROVIDER, PARTITIONS)}
     spark.conf.set(PROVIDER, ROCKSDB)
+    spark.conf.set(PARTITIONS, str(partitions or before[PARTITIONS]))
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class LatestWindow(StatefulProcessor):
