@@ -96,6 +96,20 @@ def test_profile_join_forgets_old_rows(spark, scratch):
     assert max(kept) <= 15 and kept[-1] <= kept[2]
 
 
+def test_profiles_match_across_periods_in_few_state_partitions(spark, scratch):
+    at = T0.replace(minute=50)
+    spark.createDataFrame([("a", at, None)], "user_id string, updated_at timestamp, prefs array<struct<attr: string, value: string, cnt: long>>"
+                          ).write.parquet(f"{scratch}/profiles")
+    spark.createDataFrame([(i, at + dt.timedelta(seconds=s), "a", "1", "3", None) for i, s in enumerate((-1, 0, 3599, 3600))],
+                          "seq long, arrived_at timestamp, user_id string, product_id string, aisle_id string, department_id string"
+                          ).write.parquet(f"{scratch}/bought")
+    profiles, bought = (spark.readStream.schema(spark.read.parquet(f"{scratch}/{n}").schema).parquet(f"{scratch}/{n}") for n in ("profiles", "bought"))
+    query = hits.profile_matches(profiles, bought, f"{scratch}/out", f"{scratch}/checkpoint", state_partitions=3)
+    run_available(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert sorted(r.seq for r in hits.profile_hits(spark, f"{scratch}/out").collect()) == [1, 2]
+
+
 def test_replayed_purchases_complete_or_open_windows(spark, scratch):
     product = "product_id int, product_name string, aisle_id int, department_id int"
     known, more = [(1, "a", 5, 2)], [(2, "b", 6, None), (3, "c", 5, 2)]
