@@ -47,8 +47,10 @@ def publish_profiles(merged: DataFrame, snapshot: str, table_path: str, store, b
     repeating it rewrites the same values.
     """
     nested = nest_profiles(merged, snapshot)
-    nested.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
-    features = nested.select("user_id", F.lit(snapshot).alias("snapshot"),
+    written = f"{table_path}/batch={int(batch_id)}"
+    nested.write.mode("overwrite").parquet(written)
+    stored = merged.sparkSession.read.schema(nested.schema).parquet(written)  # so profiles are merged once
+    features = stored.select("user_id", F.lit(snapshot).alias("snapshot"),
                              encode_histogram(F.col("prefs")).alias("features"))
     store.upsert(features, batch_id)
 
@@ -93,7 +95,8 @@ def profile_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "profile-refresh")
     _profiles(spark, data_dir).write.parquet(f"{base}/profiles/batch=0")
     store = KeyedStore(f"{base}/features", ["user_id"])
-    bought = purchases.user_attribute_histogram(spark, data_dir)
+    purchases.user_attribute_histogram(spark, data_dir).write.parquet(f"{base}/bought")
+    bought = spark.read.parquet(f"{base}/bought")
     for _ in range(2):  # as after a failure
         refresh_and_publish(bought, f"{base}/profiles", "refreshed", store, batch_id=1)
     return store.read(spark).select("user_id", "features")

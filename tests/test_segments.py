@@ -1,8 +1,9 @@
 """User segments: each user is nearest to the own segment's mean. Small users are made up for the test."""
 
 import numpy as np
+import pytest
 
-from eventide.plans import purchases, segments
+from eventide.plans import profiles, purchases, segments
 
 
 def test_users_are_nearest_to_their_own_mean(spark, small_dir):
@@ -25,3 +26,18 @@ def test_few_different_users(spark):
     described = segments.describe_segments(segments.segment_users(segments.attribute_shares(histogram))).collect()
     assert sorted((r.n_users, r.value, r.mean_share) for r in described) == [(1, "4", 1.0), (2, "3", 1.0)]
     assert segments.segment_users(segments.attribute_shares(histogram.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize("job", [profiles.profile_refresh_publish])
+def test_purchases_are_counted_once(spark, small_dir, monkeypatch, job):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    histogram = purchases.user_attribute_histogram(spark, small_dir)
+    monkeypatch.setattr(purchases, "user_attribute_histogram", lambda *_: histogram.mapInPandas(count, histogram.schema))
+    job(spark, small_dir).collect()
+    assert seen.value == histogram.count()
