@@ -51,7 +51,10 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
 def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of users by department shares; their description is written beside them."""
     base = fresh_dir(spark, "segments")
-    segment_users(attribute_shares(purchases.user_attribute_histogram(spark, data_dir))).write.parquet(f"{base}/users")
+    # Segmenting reads the shares many times; they are counted once.
+    shares = attribute_shares(purchases.user_attribute_histogram(spark, data_dir)).persist()
+    segment_users(shares).write.parquet(f"{base}/users")
+    shares.unpersist()
     found = spark.read.parquet(f"{base}/users")
     describe_segments(found).write.parquet(f"{base}/description")
     return found.select("user_id", "segment")

@@ -28,7 +28,7 @@ def test_few_different_users(spark):
     assert segments.segment_users(segments.attribute_shares(histogram.limit(0))).collect() == []
 
 
-@pytest.mark.parametrize("job", [profiles.profile_refresh_publish])
+@pytest.mark.parametrize("job", [segments.shopper_segments, profiles.profile_refresh_publish])
 def test_purchases_are_counted_once(spark, small_dir, monkeypatch, job):
     seen = spark.sparkContext.accumulator(0)
 
