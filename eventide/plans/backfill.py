@@ -71,18 +71,13 @@ class ReplayedPreferences:
 
     def _count(self, lines: DataFrame, dimension: DataFrame, replayed: bool) -> None:
         counts = purchases.window_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
-        self.counts.add(self._latest(counts).withColumn("replayed", F.lit(replayed)), int(replayed))
-        latest = self._latest(self.counts.total(lines.sparkSession))
+        self.counts.add(purchases.latest_counts(counts).withColumn("replayed", F.lit(replayed)), int(replayed))
+        latest = purchases.latest_counts(self.counts.total(lines.sparkSession))
         again = latest.where("a = 0").groupBy("user_id").agg(F.sum(F.when(F.col("replayed"), F.col("cnt")).otherwise(0)).alias("n_replayed"))
         both = latest.groupBy("user_id", "window_start", "a", "v").agg(F.sum("cnt").alias("cnt"))
         self.store.upsert(purchases.encode_counts(both).join(again, "user_id")
                           .select("user_id", "window_start", "n_purchases", "n_replayed", "features"), int(replayed))
 
-    @staticmethod
-    def _latest(counts: DataFrame) -> DataFrame:
-        last = counts.groupBy("user_id").agg(F.max("window_start").alias("window_start"))
-        return counts.join(last, ["user_id", "window_start"], "left_semi")
-
     def run(self, lines: DataFrame, dimension: DataFrame) -> None:
         """Count the lines of known products; set the others aside."""
         purchases.set_aside(lines, dimension).write.mode("overwrite").parquet(f"{self.folder}/set_aside")

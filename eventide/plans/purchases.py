@@ -126,19 +126,28 @@ def window_counts(enriched: DataFrame, keys: list[str] | None = None,
 
     ``a`` is 0 for the purchase count marker and the 1-based position of the
     attribute otherwise; ``v`` is the attribute value in its stored type.
-    Null attribute values are skipped. A partial aggregation runs before the
-    shuffle, so a busy user costs one row per distinct value.
+    Null attribute values are skipped. Purchases that agree in all attributes
+    are counted first, and only their counts are split into entries: a task that
+    reads lines holds at most one row per line, and a busy user costs one row
+    per combination of values.
     """
     keys = keys or ["user_id"]
     attrs = attrs or PRODUCT_ATTRS
     value_type = enriched.schema[attrs[0]].dataType
-    win = F.window("arrived_at", window)
+    alike = (enriched.groupBy(*keys, F.window("arrived_at", window).start.alias("window_start"), *attrs)
+             .agg(F.count(F.lit(1)).alias("n")))
     marker = F.struct(F.lit(0).alias("a"), F.lit(None).cast(value_type).alias("v"))
     entries = F.array(marker, *[F.struct(F.lit(i + 1).alias("a"), F.col(c).cast(value_type).alias("v"))
                                 for i, c in enumerate(attrs)])
-    long = (enriched.select(*keys, win.start.alias("window_start"), F.inline(entries))
+    long = (alike.select(*keys, "window_start", "n", F.inline(entries))
             .where((F.col("a") == 0) | F.col("v").isNotNull()))
-    return long.groupBy(*keys, "window_start", "a", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    return long.groupBy(*keys, "window_start", "a", "v").agg(F.sum("n").alias("cnt"))
+
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """Of the counts of :func:`window_counts`, those of each user's latest window."""
+    last = counts.groupBy("user_id").agg(F.max("window_start").alias("window_start"))
+    return counts.join(last, ["user_id", "window_start"], "left_semi")
 
 
 def encode_counts(counted: DataFrame, keys: list[str] | None = None,
