@@ -19,9 +19,14 @@ def attribute_entries(df: DataFrame, keys: list[str], attrs: list[str]) -> DataF
 
 
 def attribute_histogram(df: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
-    """Count each attribute value per key; repeat rows count again."""
-    return (attribute_entries(df, keys, attrs)
-            .groupBy(*keys, "attr", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    """Count each attribute value per key; repeat rows count again.
+
+    Rows that agree in all attributes are counted before they are split into
+    entries, so a task that reads rows holds at most one count for each.
+    """
+    alike = df.groupBy(*keys, *attrs).agg(F.count(F.lit(1)).alias("_n"))
+    return (attribute_entries(alike, [*keys, "_n"], attrs)
+            .groupBy(*keys, "attr", "value").agg(F.sum("_n").alias("cnt")))
 
 
 def merge_histograms(*histograms: DataFrame, keys: list[str]) -> DataFrame:

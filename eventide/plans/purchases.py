@@ -232,7 +232,7 @@ def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_attribute_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how often each aisle and department value was bought."""
-    return attribute_histogram(_enriched(spark, data_dir), ["user_id"], PRODUCT_ATTRS)
+    return attribute_histogram(_enriched(spark, data_dir, as_text=False), ["user_id"], PRODUCT_ATTRS)
 
 
 def arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from eventide.operators.histograms import attribute_histogram
 from eventide.plans import purchases
 from tests.helpers import spark_rows
 
+ATTRS = purchases.PRODUCT_ATTRS
+
 
 def _bought(spark):
     rows = [("a", 1, 5, 7), ("a", 1, 5, 7), ("a", 1, 6, 7), ("a", 3, None, 7), ("b", 1, None, None)]
@@ -23,3 +26,9 @@ def test_windows_count_alike_purchases_before_splitting_them(spark):
     assert _splits_after_a_shuffle(counts, "Generate")
     found = [(u, a, v, n) for u, w, a, v, n in spark_rows(counts.where("user_id = 'a' and window_start < timestamp_seconds(2)"))]
     assert sorted(found, key=repr) == [("a", 0, None, 3), ("a", 1, 5, 2), ("a", 1, 6, 1), ("a", 2, 7, 3)]
+
+
+def test_histograms_count_alike_rows_before_splitting_them(spark):
+    counts = attribute_histogram(_bought(spark), ["user_id"], ATTRS)
+    assert _splits_after_a_shuffle(counts, "Expand")
+    assert spark_rows(counts) == [("a", "aisle_id", "5", 2), ("a", "aisle_id", "6", 1), ("a", "department_id", "7", 4)]
