@@ -95,35 +95,34 @@ def line_ingest(lines: DataFrame, folder: str, checkpoint: str) -> StreamingQuer
 
 def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
                       checkpoint: str, side_target: str | None = "log",
-                      quarantine: str | None = None,
-                      state_partitions: int | None = None) -> list[StreamingQuery]:
+                      quarantine: str | None = None) -> list[StreamingQuery]:
     """The user preference job on a stream of purchase lines.
 
     Lines are parsed, enriched from a dimension snapshot taken once at start
     (checkpointed, then broadcast after a size check) and counted per user, 2-second arrival window, attribute and
-    value. Spark's state store holds every user's latest window (see
-    :mod:`eventide.streaming.preferences`); a micro-batch touches its own users
+    value. The counts of every user's latest window lie below ``checkpoint`` (see
+    :mod:`eventide.streaming.preferences`); a micro-batch writes those of its own users
     only, and their feature strings are upserted into ``store``. With ``side_target`` a second query sends the enriched
     rows to a console or log sink; with ``quarantine`` (a folder) unparsable
     lines and lines naming an unknown product are appended there, with the reason.
     Restarting from ``checkpoint`` resumes after the last committed batch;
-    replaying a batch rewrites the same state and store values. The first start
-    fixes the number of state partitions: ``state_partitions``, or else the
-    session's shuffle partitions. Each costs a batch a task, so few users need few.
+    replaying a batch rewrites the same state and store values.
     """
     from eventide.session import shared_dir
-    from eventide.streaming.preferences import latest_windows, rocksdb_state
+    from eventide.streaming.preferences import LatestWindows
     # Snapshot the dimension once: every micro-batch (and the side and
     # quarantine queries) reads the same checkpointed copy.
     shared_dir(lines.sparkSession)
     dimension = dimension.checkpoint(eager=True)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    state = LatestWindows(f"{checkpoint}/windows")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = state.update(batch, dimension, batch_id)
         store.upsert(purchases.encode_counts(changed).drop("window_end"), batch_id)
 
-    with rocksdb_state(lines.sparkSession, state_partitions):
-        queries = [latest_windows(lines, dimension).writeStream.option("checkpointLocation", f"{checkpoint}/store")
-                   .outputMode("update").foreachBatch(upsert).trigger(availableNow=True).start()]
+    queries = [lines.writeStream.option("checkpointLocation", f"{checkpoint}/store")
+               .foreachBatch(upsert).trigger(availableNow=True).start()]
     if side_target:
         from eventide.sinks.rows import stream_rows
         enriched = purchases.enrich(purchases.good_purchases(lines), dimension)

@@ -1,25 +1,20 @@
-"""Keyed state of the streaming preference job.
+"""State of the streaming preference job: the counts of every user's latest arrival window.
 
-Spark's state store holds, for every user, the counts of the latest arrival
-window seen. A micro-batch reads and writes the state of its own users only:
-a user whose lines bring a newer window starts over from it, lines of the same
-window add to it, and lines of older windows change nothing. Lines are counted
-in their own partitions before the shuffle, so a user with a third of all lines
-costs one row per partition, window and pair of attribute values.
+A micro-batch writes the counts of its own users only, to a folder named by its
+id. A user whose lines bring a newer window starts over from it, lines of the
+same window add to it, and lines of older windows change nothing. All of it is
+grouping and joining by Spark, so a user costs no call of their own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.plans import purchases
+from eventide.streaming.additions import Additions
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,62 +34,31 @@ def rocksdb_state(spark: SparkSession, partitions: int | None = None) -> Iterato
             spark.conf.set(name, value)
 
 
-class LatestWindow(StatefulProcessor):
-    """Keeps a user's counts for the latest window and emits them whenever they change.
-
-    Input rows are (user_id, window_us, n, one value per attribute).
-    """
-
-    def __init__(self, columns: str) -> None:
-        self._columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._latest = handle.getValueState("latest", self._columns)
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        stored = self._latest.get()
-        window, counts = None, Counter()
-        if stored is not None:
-            window, a, v, cnt = stored
-            counts.update(dict(zip(zip(a, v), cnt)))
-        changed = False
-        for _, window_us, n, *values in rows:
-            if window is None or window_us > window:
-                window, counts = window_us, Counter()
-            if window_us == window:
-                changed = True
-                for entry in enumerate([None, *values]):
-                    if entry[0] == 0 or entry[1] is not None:
-                        counts[entry] += n
-        if changed:
-            a, v = ([entry[i] for entry in counts] for i in range(2))
-            latest = Row(window_us=window, a=a, v=v, cnt=list(counts.values()))
-            self._latest.update(tuple(latest))
-            yield Row(user_id=key[0], **latest.asDict())
-
-    def close(self) -> None:
-        pass
-
-
-def latest_windows(lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """From a stream of purchase lines, the counts of the latest window of each user that a batch changes.
-
-    Rows have the long form (user_id, window_start, a, v, cnt) of
-    :func:`eventide.plans.purchases.window_counts`.
-    """
-    value_type = dimension.schema[purchases.PRODUCT_ATTRS[0]].dataType.simpleString()
-    attrs = ", ".join(f"{c} {value_type}" for c in purchases.PRODUCT_ATTRS)
-    enriched = purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False)
-    start = F.window("arrived_at", purchases.PREFERENCE_WINDOW).start
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.groupby(list(rows.columns), dropna=False, as_index=False, sort=False).size().rename(columns={"size": "n"})
-
-    counts = (enriched.select("user_id", F.unix_micros(start).alias("window_us"), *purchases.PRODUCT_ATTRS)
-              .mapInPandas(counted, f"user_id string, window_us long, {attrs}, n long")
-              .select("user_id", "window_us", "n", *purchases.PRODUCT_ATTRS))
-    columns = f"window_us long, a array<int>, v array<{value_type}>, cnt array<long>"
-    return (counts.groupBy("user_id")
-            .transformWithState(LatestWindow(columns), f"user_id string, {columns}", "Update", "None")
-            .select("user_id", F.timestamp_micros("window_us").alias("window_start"), F.inline(F.arrays_zip("a", "v", "cnt"))))
+class LatestWindows(Additions):
+    """Counts by user, window, attribute and value, of which only each user's latest window is kept."""
+
+    def __init__(self, folder: str):
+        super().__init__(folder, "cnt")
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return purchases.latest_counts(super()._summed(counts))
+
+    def update(self, lines: DataFrame, dimension: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch of purchase lines; return the new counts of the users whose latest window it changes.
+
+        Rows have the long form (user_id, window_start, a, v, cnt) of
+        :func:`eventide.plans.purchases.window_counts`.
+        """
+        spark = lines.sparkSession
+        counts = purchases.window_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
+        self.add(purchases.latest_counts(counts), batch_id)
+        added = spark.read.parquet(f"{self.folder}/batch/{batch_id}")
+        before = self.total_before(spark, batch_id)
+        if before is None:
+            return added
+        # Every user and window has one row with a = 0.
+        stored = before.where("a = 0").select("user_id", F.col("window_start").alias("_stored"))
+        added = (added.join(stored, "user_id", "left")
+                 .where(F.col("_stored").isNull() | (F.col("_stored") <= F.col("window_start"))).drop("_stored"))
+        same = before.join(added.where("a = 0"), ["user_id", "window_start"], "left_semi")
+        return Additions._summed(self, added.unionByName(same))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.histograms import attribute_histogram
 from eventide.plans import purchases
+from eventide.streaming.preferences import LatestWindows
 from tests.helpers import spark_rows
 
 ATTRS = purchases.PRODUCT_ATTRS
@@ -32,3 +33,18 @@ def test_histograms_count_alike_rows_before_splitting_them(spark):
     counts = attribute_histogram(_bought(spark), ["user_id"], ATTRS)
     assert _splits_after_a_shuffle(counts, "Expand")
     assert spark_rows(counts) == [("a", "aisle_id", "5", 2), ("a", "aisle_id", "6", 1), ("a", "department_id", "7", 4)]
+
+
+def test_latest_windows_over_batches(spark, scratch):
+    dim = spark.createDataFrame([(1, "rice", 5, None), (2, "salt", 6, 7)], "product_id int, product_name string, aisle_id int, department_id int")
+    state, seen, latest = LatestWindows(scratch), None, {}
+    state.fold = 2
+    for i, rows in enumerate([[("a,1", 10), ("b,2", 4), ("b,2", 8)], [("a,2", 11), ("a,2", 4), ("b,1", 5)],
+                              [("a,1", 2)], [("a,1", 10), ("b,1", 20), ("c,1", 1)], [("b,2", 21), ("a,9", 30)]]):
+        lines = (spark.createDataFrame([(k, s, v) for k, (v, s) in enumerate(rows)], "seq long, second long, value string")
+                 .select("seq", F.timestamp_seconds("second").alias("arrived_at"), "value"))
+        seen = lines if seen is None else seen.union(lines)
+        changed = purchases.encode_counts(state.update(lines, dim, i)).drop("window_end", "n_purchases")
+        latest.update((r[0], r) for r in spark_rows(changed))
+    every = purchases.window_features(purchases.enrich(purchases.good_purchases(seen), dim, as_text=False))
+    assert sorted(latest.values()) == spark_rows(purchases.latest_per_user(every))
