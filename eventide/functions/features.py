@@ -33,3 +33,31 @@ def encode_histogram(entries: Column) -> Column:
 
     attrs = F.sort_array(F.array_distinct(F.transform(kept, lambda e: e["attr"])))
     return F.array_join(F.transform(attrs, part), PART_SEPARATOR)
+
+
+def encode_combinations(rows: Column, attrs: list[str]) -> Column:
+    """Feature string of an ``array<struct<attrs..., cnt>>`` column: counted combinations of attribute values.
+
+    Gives the string of :func:`encode_histogram` for the counts of each single
+    value. Per attribute the rows are sorted by value, and neighbours with the
+    same value are added up, so no row per value is needed before.
+    """
+    def pair(s: Column) -> Column:
+        return F.concat(s["value"], F.lit(COUNT_SEPARATOR), s["cnt"].cast("string"))
+
+    def state(text: Column, value: Column, cnt: Column) -> Column:
+        return F.struct(text.alias("text"), value.alias("value"), cnt.alias("cnt"))
+
+    def add(s: Column, e: Column) -> Column:
+        before = F.when(s["value"].isNull(), F.lit("")).otherwise(F.concat(s["text"], pair(s), F.lit(PAIR_SEPARATOR)))
+        return (F.when(s["value"] == e["value"], state(s["text"], e["value"], s["cnt"] + e["cnt"]))
+                .otherwise(state(before, e["value"], e["cnt"])))
+
+    def part(attr: str) -> Column:
+        own = F.sort_array(F.transform(F.filter(rows, lambda e: e[attr].isNotNull()), lambda e: F.struct(
+            e[attr].cast("string").alias("value"), e["cnt"].cast("long").alias("cnt"))))
+        none = state(F.lit(""), F.lit(None).cast("string"), F.lit(0).cast("long"))
+        return F.when(F.size(own) > 0, F.concat(F.lit(attr + ATTR_SEPARATOR), F.aggregate(
+            own, none, add, lambda s: F.concat(s["text"], pair(s)))))
+
+    return F.concat_ws(PART_SEPARATOR, *[part(attr) for attr in sorted(attrs)])

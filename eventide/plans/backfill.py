@@ -70,12 +70,11 @@ class ReplayedPreferences:
         self.store = KeyedStore(f"{self.folder}/features", ["user_id"])
 
     def _count(self, lines: DataFrame, dimension: DataFrame, replayed: bool) -> None:
-        counts = purchases.window_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
+        counts = purchases.combination_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
         self.counts.add(purchases.latest_counts(counts).withColumn("replayed", F.lit(replayed)), int(replayed))
         latest = purchases.latest_counts(self.counts.total(lines.sparkSession))
-        again = latest.where("a = 0").groupBy("user_id").agg(F.sum(F.when(F.col("replayed"), F.col("cnt")).otherwise(0)).alias("n_replayed"))
-        both = latest.groupBy("user_id", "window_start", "a", "v").agg(F.sum("cnt").alias("cnt"))
-        self.store.upsert(purchases.encode_counts(both).join(again, "user_id")
+        again = latest.groupBy("user_id").agg(F.sum(F.when(F.col("replayed"), F.col("cnt")).otherwise(0)).alias("n_replayed"))
+        self.store.upsert(purchases.encode_counts(latest).join(again, "user_id")
                           .select("user_id", "window_start", "n_purchases", "n_replayed", "features"), int(replayed))
 
     def run(self, lines: DataFrame, dimension: DataFrame) -> None:

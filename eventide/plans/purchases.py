@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.features import encode_histogram
+from eventide.functions.features import encode_combinations
 from eventide.functions.lines import decimal_int, purchase_fields
 from eventide.operators.histograms import attribute_histogram
 from eventide.operators.lookup import one_row_per_key
@@ -120,55 +120,60 @@ def set_aside(lines: DataFrame, dim: DataFrame) -> DataFrame:
                     F.when(F.col("ok"), "unknown_product").otherwise("bad").alias("reason")))
 
 
+def combination_counts(enriched: DataFrame, keys: list[str] | None = None,
+                       window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
+    """Purchases per (keys, window_start, attrs): one row per combination of attribute values.
+
+    A task that reads lines holds at most one row per line, and a busy user
+    costs one row per window and combination.
+    """
+    return (enriched.groupBy(*(keys or ["user_id"]), F.window("arrived_at", window).start.alias("window_start"),
+                             *(attrs or PRODUCT_ATTRS))
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
 def window_counts(enriched: DataFrame, keys: list[str] | None = None,
                   window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
     """Long-form counts per (keys, window_start, a, v).
 
     ``a`` is 0 for the purchase count marker and the 1-based position of the
     attribute otherwise; ``v`` is the attribute value in its stored type.
-    Null attribute values are skipped. Purchases that agree in all attributes
-    are counted first, and only their counts are split into entries: a task that
-    reads lines holds at most one row per line, and a busy user costs one row
-    per combination of values.
+    Null attribute values are skipped. Only the counts of
+    :func:`combination_counts` are split into entries, not purchases.
     """
     keys = keys or ["user_id"]
     attrs = attrs or PRODUCT_ATTRS
     value_type = enriched.schema[attrs[0]].dataType
-    alike = (enriched.groupBy(*keys, F.window("arrived_at", window).start.alias("window_start"), *attrs)
-             .agg(F.count(F.lit(1)).alias("n")))
     marker = F.struct(F.lit(0).alias("a"), F.lit(None).cast(value_type).alias("v"))
     entries = F.array(marker, *[F.struct(F.lit(i + 1).alias("a"), F.col(c).cast(value_type).alias("v"))
                                 for i, c in enumerate(attrs)])
-    long = (alike.select(*keys, "window_start", "n", F.inline(entries))
+    long = (combination_counts(enriched, keys, window, attrs).select(*keys, "window_start", "cnt", F.inline(entries))
             .where((F.col("a") == 0) | F.col("v").isNotNull()))
-    return long.groupBy(*keys, "window_start", "a", "v").agg(F.sum("n").alias("cnt"))
+    return long.groupBy(*keys, "window_start", "a", "v").agg(F.sum("cnt").alias("cnt"))
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:
-    """Of the counts of :func:`window_counts`, those of each user's latest window."""
+    """Of counts by user and window, those of each user's latest window."""
     last = counts.groupBy("user_id").agg(F.max("window_start").alias("window_start"))
     return counts.join(last, ["user_id", "window_start"], "left_semi")
 
 
 def encode_counts(counted: DataFrame, keys: list[str] | None = None,
                   window: str = PREFERENCE_WINDOW, attrs: list[str] | None = None) -> DataFrame:
-    """Purchase count and feature string per (keys, window) from long-form counts.
+    """Purchase count and feature string per (keys, window) from :func:`combination_counts`.
 
-    The list handed to the encoder holds at most one entry per distinct
-    attribute value, so its size is bounded by the attribute domains.
-    Values become text only here.
+    A combination may have several rows, such as one per micro-batch; they are
+    added up. The list handed to the encoder holds these rows of one window, so
+    its size is bounded by the combinations, not by the purchases. The rows are
+    brought together once, before they are gathered into lists.
     """
     keys = keys or ["user_id"]
     attrs = attrs or PRODUCT_ATTRS
-    names = F.array(*[F.lit(c) for c in attrs])
-    entry = F.when(F.col("a") > 0, F.struct(F.element_at(names, F.col("a")).alias("attr"),
-                                            F.col("v").cast("string").alias("value"), "cnt"))
     size = F.make_dt_interval(secs=F.lit(_seconds(window)))
-    return counted.groupBy(*keys, "window_start").agg(
-        F.sum(F.when(F.col("a") == 0, F.col("cnt"))).cast("long").alias("n_purchases"),
-        encode_histogram(F.collect_list(entry)).alias("features")).select(
-        *keys, "window_start", (F.col("window_start") + size).alias("window_end"),
-        "n_purchases", "features")
+    gathered = counted.repartition(*keys, "window_start").groupBy(*keys, "window_start").agg(
+        F.sum("cnt").cast("long").alias("n_purchases"), F.collect_list(F.struct(*attrs, "cnt")).alias("_rows"))
+    return gathered.select(*keys, "window_start", (F.col("window_start") + size).alias("window_end"), "n_purchases",
+                           encode_combinations(F.col("_rows"), attrs).alias("features"))
 
 
 def window_features(enriched: DataFrame, keys: list[str] | None = None,
@@ -176,11 +181,10 @@ def window_features(enriched: DataFrame, keys: list[str] | None = None,
                     attrs: list[str] | None = None) -> DataFrame:
     """Per user and arrival window: purchase count and feature string.
 
-    Each purchase becomes one count marker plus one entry per non-null
-    attribute, keyed by the attribute's position and its value in the stored
-    type (cheap to hash); see :func:`window_counts` and :func:`encode_counts`.
+    Purchases that agree in all attributes are counted first; see
+    :func:`combination_counts` and :func:`encode_counts`.
     """
-    return encode_counts(window_counts(enriched, keys, window, attrs), keys, window, attrs)
+    return encode_counts(combination_counts(enriched, keys, window, attrs), keys, window, attrs)
 
 
 def _seconds(duration: str) -> int:

@@ -34,7 +34,11 @@ class Additions:
 
     def total(self, spark: SparkSession) -> DataFrame:
         """The totals over all batches."""
-        return self._summed(spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/batch"))
+        return self._summed(self.parts(spark))
+
+    def parts(self, spark: SparkSession) -> DataFrame:
+        """What each batch added, for steps that add up by themselves."""
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/batch")
 
     def total_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The totals over the batches before ``batch_id``; None before the first."""
@@ -60,15 +64,15 @@ def _each_batch(stream: DataFrame, work: Callable[[DataFrame, int], None], check
 
 
 def window_feature_stream(lines: DataFrame, dimension: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Count purchase lines per user, window and attribute value; see :func:`window_features`."""
+    """Count purchase lines per user, window and combination of attribute values; see :func:`window_features`."""
     sums = Additions(folder, "cnt")
-    return _each_batch(lines, lambda batch, i: sums.add(purchases.window_counts(
+    return _each_batch(lines, lambda batch, i: sums.add(purchases.combination_counts(
         purchases.enrich(purchases.good_purchases(batch), dimension, as_text=False)), i), checkpoint)
 
 
 def window_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features of every user and window, over all lines so far."""
-    return purchases.encode_counts(Additions(folder, "cnt").total(spark))
+    return purchases.encode_counts(Additions(folder, "cnt").parts(spark))
 
 
 def horizon_stream(lines: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:

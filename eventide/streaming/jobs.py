@@ -99,8 +99,8 @@ def preference_stream(lines: DataFrame, dimension: DataFrame, store: KeyedStore,
     """The user preference job on a stream of purchase lines.
 
     Lines are parsed, enriched from a dimension snapshot taken once at start
-    (checkpointed, then broadcast after a size check) and counted per user, 2-second arrival window, attribute and
-    value. The counts of every user's latest window lie below ``checkpoint`` (see
+    (checkpointed, then broadcast after a size check) and counted per user, 2-second arrival window and
+    combination of attribute values. The counts of every user's latest window lie below ``checkpoint`` (see
     :mod:`eventide.streaming.preferences`); a micro-batch writes those of its own users
     only, and their feature strings are upserted into ``store``. With ``side_target`` a second query sends the enriched
     rows to a console or log sink; with ``quarantine`` (a folder) unparsable

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.plans import purchases
 from eventide.streaming.additions import Additions
@@ -35,30 +35,30 @@ def rocksdb_state(spark: SparkSession, partitions: int | None = None) -> Iterato
 
 
 class LatestWindows(Additions):
-    """Counts by user, window, attribute and value, of which only each user's latest window is kept."""
+    """Counts by user, window and combination of attribute values, of which only each user's latest window is kept."""
 
     def __init__(self, folder: str):
         super().__init__(folder, "cnt")
 
     def _summed(self, counts: DataFrame) -> DataFrame:
-        return purchases.latest_counts(super()._summed(counts))
+        """A batch stores one window of a user, so a user's rows are few and meet in one task, by one shuffle."""
+        last = F.max("window_start").over(Window.partitionBy("user_id"))
+        return super()._summed(counts.withColumn("_last", last).where("window_start = _last").drop("_last"))
 
     def update(self, lines: DataFrame, dimension: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch of purchase lines; return the new counts of the users whose latest window it changes.
 
-        Rows have the long form (user_id, window_start, a, v, cnt) of
-        :func:`eventide.plans.purchases.window_counts`.
+        Rows have the form of :func:`eventide.plans.purchases.combination_counts`.
         """
         spark = lines.sparkSession
-        counts = purchases.window_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
+        counts = purchases.combination_counts(purchases.enrich(purchases.good_purchases(lines), dimension, as_text=False))
         self.add(purchases.latest_counts(counts), batch_id)
         added = spark.read.parquet(f"{self.folder}/batch/{batch_id}")
         before = self.total_before(spark, batch_id)
         if before is None:
             return added
-        # Every user and window has one row with a = 0.
-        stored = before.where("a = 0").select("user_id", F.col("window_start").alias("_stored"))
-        added = (added.join(stored, "user_id", "left")
-                 .where(F.col("_stored").isNull() | (F.col("_stored") <= F.col("window_start"))).drop("_stored"))
-        same = before.join(added.where("a = 0"), ["user_id", "window_start"], "left_semi")
-        return Additions._summed(self, added.unionByName(same))
+        both = before.withColumn("_new", F.lit(False)).unionByName(added.withColumn("_new", F.lit(True)))
+        # The latest window of a user, and whether this batch has lines in it.
+        last = F.max(F.struct("window_start", "_new")).over(Window.partitionBy("user_id"))
+        changed = both.withColumn("_last", last).where("_last._new and window_start = _last.window_start")
+        return Additions._summed(self, changed.drop("_last", "_new"))

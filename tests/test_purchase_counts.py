@@ -48,3 +48,18 @@ def test_latest_windows_over_batches(spark, scratch):
         latest.update((r[0], r) for r in spark_rows(changed))
     every = purchases.window_features(purchases.enrich(purchases.good_purchases(seen), dim, as_text=False))
     assert sorted(latest.values()) == spark_rows(purchases.latest_per_user(every))
+
+
+def test_features_need_no_row_per_attribute_value(spark):
+    features = purchases.window_features(_bought(spark))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and plan.count("Exchange") == 2
+    assert [(r[0], *r[3:]) for r in spark_rows(features)] == [
+        ("a", 3, "aisle_id|5_2,6_1\x01department_id|7_3"), ("a", 1, "department_id|7_1"), ("b", 1, "")]
+
+
+def test_counts_of_several_batches_are_added_when_encoded(spark):
+    counts = purchases.combination_counts(_bought(spark))
+    once, twice = (purchases.encode_counts(c).where("user_id = 'a' and n_purchases > 2") for c in (counts, counts.union(counts)))
+    assert [r.features for r in once.collect()] == ["aisle_id|5_2,6_1\x01department_id|7_3"]
+    assert [(r.n_purchases, r.features) for r in twice.collect()] == [(6, "aisle_id|5_4,6_2\x01department_id|7_6")]
