@@ -136,15 +136,33 @@ def trend_stream(lines: DataFrame, dimension: DataFrame, folder: str, checkpoint
 def hot_lists(spark: SparkSession, folder: str, dimension: DataFrame, most: int = 10) -> DataFrame:
     """The most bought products of every hour that starts on a multiple of five minutes, over all lines so far.
 
-    Purchases are counted per step first, so only counts are copied into the twelve windows of each.
+    A product has one row per clock hour, with the totals of the twelve windows
+    that start in it, so a count is copied twice, not twelve times. Products that
+    cannot be listed are left out before any are ranked: the products are dealt into
+    parts, and whatever sells less than the best of ``most`` parts is beaten by as many.
     """
-    window = F.window("step_start", TREND_WINDOW, TREND_STEP).alias("w")
-    counts = Additions(folder).total(spark).groupBy("product_id", window).agg(F.sum("n").alias("n_purchases"))
-    order = Window.partitionBy("w").orderBy(F.desc("n_purchases"), F.col("product_id").cast("long"))
+    step = purchases._seconds(TREND_STEP)
+    starts = range(purchases._seconds(TREND_WINDOW) // step)
+    hour, seconds = F.window("step_start", TREND_WINDOW).start, F.unix_seconds
+    place = F.floor((seconds("step_start") - seconds(hour)) / step)
+    # Windows that start in the hour before reach into this one.
+    hours = F.array(F.struct(seconds(hour).alias("hour"), place.alias("place")),
+                    F.struct((seconds(hour) - len(starts) * step).alias("hour"), (place + len(starts)).alias("place")))
+    totals = (Additions(folder).parts(spark).select("product_id", "n", F.inline(hours)).groupBy("product_id", "hour")
+              .agg(*[F.sum(F.when(F.col("place").between(i, i + len(starts) - 1), F.col("n"))).alias(f"n{i}") for i in starts]))
+    best = (totals.groupBy("hour", (F.crc32("product_id") % (8 * most)).alias("part"))
+            .agg(*[F.max(f"n{i}").alias(f"n{i}") for i in starts]))
+    least = best.groupBy("hour").agg(*[F.get(F.sort_array(F.collect_list(f"n{i}"), False), F.lit(most - 1)).alias(f"least{i}") for i in starts])
+    windows = F.array(*[F.struct(F.timestamp_seconds(F.col("hour") + i * step).alias("window_start"), F.col(f"n{i}").alias("n_purchases"),
+                                 F.coalesce(f"least{i}", F.lit(1)).alias("least")) for i in starts])
+    counts = (totals.join(F.broadcast(least), "hour").select("product_id", F.inline(windows))
+              .where("n_purchases >= least").drop("least"))
+    order = Window.partitionBy("window_start").orderBy(F.desc("n_purchases"), F.col("product_id").cast("long"))
     names = dimension.select(F.col("product_id").cast("string").alias("product_id"), "product_name")
     listed = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return listed.join(names, "product_id", "left").select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rank", "product_id", "product_name", "n_purchases")
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {TREND_WINDOW}")).alias("window_end"),
+        "rank", "product_id", "product_name", "n_purchases")
 
 
 HOT_LISTS_SQL = purchases.ENRICHED_CTE + """

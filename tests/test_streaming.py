@@ -336,3 +336,22 @@ def test_a_batch_touches_only_the_state_of_its_users(spark, scratch):
     every = spark.read.parquet(*[f"{scratch}/in/{i}" for i in range(3)])
     latest = purchases.window_features(purchases.enrich(purchases.good_purchases(every), dim, as_text=False)).where("user_id = '3'")
     assert latest.orderBy(F.desc("window_start")).first().features == found["3"].features
+
+
+def test_hot_lists_rank_every_product_without_twelve_copies(spark, scratch):
+    # Made-up purchases of 200 products over three hours, with many ties.
+    rows = [(str(p), 36_000 + 300 * s, 1 + (p * 7 + s * 3) % 5) for p in range(200) for s in range(36) if (p + s) % 3]
+    counts = spark.createDataFrame(rows, "product_id string, second long, n long")
+    additions.Additions(scratch).add(counts.select("product_id", F.timestamp_seconds("second").alias("step_start"), "n"), 0)
+    dim = spark.createDataFrame([(1, "rice")], "product_id int, product_name string")
+    lists = additions.hot_lists(spark, scratch, dim)
+    assert "Expand" not in lists._jdf.queryExecution().executedPlan().toString()
+    totals = {}
+    for p, second, n in rows:
+        for start in range(second - 3300, second + 1, 300):
+            of = totals.setdefault(start, {})
+            of[int(p)] = of.get(int(p), 0) + n
+    expected = {(start, i + 1): (str(p), n) for start, of in totals.items()
+                for i, (p, n) in enumerate(sorted(of.items(), key=lambda x: (-x[1], x[0]))[:10])}
+    found = lists.select(F.unix_seconds("window_start").alias("start"), "rank", "product_id", "n_purchases").collect()
+    assert len(found) == len(expected) and {(r.start, r["rank"]): (r.product_id, r.n_purchases) for r in found} == expected
