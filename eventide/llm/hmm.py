@@ -9,13 +9,14 @@ probability of its sequence, summed over all paths of states.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.storage import stored
@@ -24,32 +25,28 @@ from eventide.sources.tables import read_table
 
 END = ""  # a text's last token; no word is empty
 ENDINGS = 2048
-FLUSH = 300_000
+
+
+def token_lists(texts: pa.Array) -> pa.ListArray:
+    """Words between ASCII white space, with A to Z lower-cased, then the end token; null texts are empty."""
+    # The space put behind each text leaves an empty string after its last word: the end token.
+    ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", "")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
 
 
 def _words(text: str | None) -> list[str]:
-    """Words between ASCII white space, with A to Z lower-cased, then the end token."""
-    found = [w.decode() for w in (text or "").encode().lower().split()]
-    found.append(END)
-    return found
+    """The tokens of one text."""
+    return token_lists(pa.array([text], pa.string()))[0].as_py()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each token occurs in the column text; partly summed in each task."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(_words(text))
-                if len(seen) > FLUSH:
-                    yield frame(seen)
-                    seen = Counter()
-        yield frame(seen)
-
-    def frame(seen: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": np.fromiter(seen.values(), dtype=np.int64, count=len(seen))})
+            words, n = token_lists(batch.column(0)).flatten().value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([words, n], ["word", "n"])
 
-    partial = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "word string, n long")
+    partial = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -183,21 +180,30 @@ def score_documents(docs: DataFrame, training: str = "not held_out", states: int
     vocabulary = build_vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol = shared.value.symbol
+        frequent = pa.array(list(symbol), pa.string())  # in the order of their symbols
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part, symbols, rare = batch.iloc[i:i + 1000], [], []
-                for text in part["text"]:
-                    words = _words(text)
-                    found = np.fromiter(map(known.symbol.__getitem__, words), dtype=np.int32, count=len(words))
-                    symbols.append(found)
-                    rare.append(" ".join([words[k] for k in np.flatnonzero(found >= len(known.symbol))]))
-                yield part.drop(columns="text").assign(symbols=symbols, rare=np.array(rare, dtype=object))
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                lists = token_lists(part.column("text"))
+                words = lists.flatten()
+                found = pc.index_in(words, value_set=frequent)
+                unusual = pc.is_null(found)
+                others = words.filter(unusual).dictionary_encode()
+                codes = np.array([symbol[w] for w in others.dictionary.to_pylist()], dtype=np.int32)[others.indices.to_numpy()]
+                found = pc.replace_with_mask(found, unusual, pa.array(codes, pa.int32()))
+                starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+                before = np.concatenate([[0], np.cumsum(unusual.to_numpy(zero_copy_only=False))])[starts]
+                rare = pc.binary_join(pa.ListArray.from_arrays(pa.array(before, pa.int32()), others.dictionary_decode()), " ")
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in ("doc_id", "held_out", "row_id")],
+                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found), rare],
+                    ["doc_id", "held_out", "row_id", "symbols", "rare"])
 
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "held_out", F.monotonically_increasing_id().alias("row_id"),
                        F.col("text").cast("string").alias("text"))
-    coded = stored(rows.mapInPandas(encode, "doc_id string, held_out boolean, row_id long, symbols array<int>, rare string")
+    coded = stored(rows.mapInArrow(encode, "doc_id string, held_out boolean, row_id long, symbols array<int>, rare string")
                    .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "coded-texts")
     model = docs.sparkSession.sparkContext.broadcast(train(coded.where(training), vocabulary, states))
 
