@@ -135,16 +135,35 @@ def telling_terms(terms: list[np.ndarray], toxic: np.ndarray, count: int = 4096,
 def fit(labelled: DataFrame, factors: int = 4, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
     """Fit on all rows of ``labelled``, as :func:`labelled_documents` chooses them.
 
+    An executor does the fitting; the driver receives the finished model only.
+    """
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [batch for batch in batches if len(batch)]
+        if rows:
+            model = fit_rows(pd.concat(rows), factors, rounds, rate, decay)
+            yield pd.DataFrame({"buckets": [model.buckets], "weights": [model.weights], "vectors": [model.vectors.ravel()], "bias": [model.bias]})
+
+    found = (labelled.select("label", "of_class", "terms").repartition(1)
+             .mapInPandas(fitted, "buckets array<long>, weights array<double>, vectors array<double>, bias double").first())
+    if found is None:
+        return fit_rows(pd.DataFrame({"label": [], "of_class": [], "terms": []}), factors)
+    return FactorizationMachine(np.array(found.buckets, dtype=np.int64), np.array(found.weights, dtype=float),
+                                np.array(found.vectors, dtype=float).reshape(-1, factors), found.bias)
+
+
+def fit_rows(rows: pd.DataFrame, factors: int = 4, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+    """Fit on rows (label, of_class, terms), whose order does not matter.
+
     The weights are fitted by gradient descent (Adam), and the bias is then moved
     to the classes' shares among all labels. Without both classes the model gives
     every text the rate of toxic documents seen (0 for none).
     """
-    rows = labelled.select("label", "of_class", "terms").toPandas()
     every = rows.groupby("label")["of_class"].max()
     # Copies of a document count once; otherwise all of their words would seem to tell something.
     distinct = {(label, sha1(np.sort(t)).digest()): (label, t) for label, t in zip(rows["label"], rows["terms"])}
-    y = np.array([label for label, _ in distinct.values()], dtype=float)
-    terms = [t for _, t in distinct.values()]
+    distinct = [distinct[key] for key in sorted(distinct)]
+    y = np.array([label for label, _ in distinct], dtype=float)
+    terms = [t for _, t in distinct]
     del rows, distinct
     buckets = telling_terms(terms, y == 1)
     share = float(y.mean()) if len(y) else 0.0

@@ -2,6 +2,7 @@
 
 import io
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -180,3 +181,15 @@ def test_outliers_of_a_rare_language_are_rejected(spark):
     df = spark.createDataFrame(clean + junk, "doc_id long, text string, lang string").withColumn("source", F.lit("a"))
     kept = {r.row.doc_id for r in quality.quality_verdicts(df, ["doc_id"]).where("kept").collect()}
     assert kept == {i for i, *_ in clean}
+
+
+def test_fitting_toxicity_takes_little_memory_of_the_driver(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeiouklmn", k=5)) for _ in range(400)]
+    rows = [(i, " ".join([*rng.choices(words, k=40), *["zorgle"] * (i % 2)]), i % 2) for i in range(800)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tracemalloc.start()
+    model = toxicity.fit(toxicity.labelled_documents(df, df))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.buckets) and most < 8e6
